@@ -51,6 +51,24 @@ def reject_reason(settings: Settings = DEFAULTS) -> Column:
     return expr
 
 
+def valid_row(settings: Settings = DEFAULTS) -> Column:
+    """A raw row is valid when it breaks none of the rules of :func:`reject_reason`.
+
+    Written as a conjunction of null checks and comparisons so that the
+    Parquet scan receives them as pushed filters (row groups whose
+    statistics rule them out are skipped).
+    """
+    list_price, paid, days = F.col("plan_list_price"), F.col("actual_amount_paid"), F.col("payment_plan_days")
+    return (
+        F.col("msno").isNotNull()
+        & F.col("transaction_date").isNotNull()
+        & F.col("membership_expire_date").isNotNull()
+        & list_price.isNotNull() & (list_price >= 0)
+        & paid.isNotNull() & (paid >= 0)
+        & ((list_price != 0) | (days.isNotNull() & (days <= settings.max_free_plan_days)))
+    )
+
+
 def quarantine_invalid_rows(merged: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Merged rows that cleaning rejects, unchanged, with the first rule broken."""
     return (
@@ -63,9 +81,9 @@ def filter_valid(merged: DataFrame, settings: Settings = DEFAULTS, strict: bool
     """Valid merged rows with parsed dates, in the clean columns; no dedup, no repair.
 
     The predicate is a plain conjunction on raw columns, so Catalyst pushes
-    it through the union to the Parquet scans.
+    it through the distinct and the union down to the Parquet scans.
     """
-    return merged.where(reject_reason(settings).isNull()).select(
+    return merged.where(valid_row(settings)).select(
         *[c for c in CLEAN_COLUMNS if c not in ("tran_date", "expire_date")],
         parse_yyyymmdd("transaction_date", strict).alias("tran_date"),
         parse_yyyymmdd("membership_expire_date", strict).alias("expire_date"),
@@ -160,7 +178,11 @@ def repair_expiry(kept: DataFrame) -> DataFrame:
 
 
 def clean_from_merged(merged: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The clean table: valid rows, one per user and day, expiries repaired."""
+    """The clean table: valid rows, one per user and day, expiries repaired.
+
+    Exact repeats cannot change which row of a day ranks first, so ``merged``
+    may also be the plain union of raw logs, saving the distinct's shuffle.
+    """
     return repair_expiry(dedup_closest_term(filter_valid(merged, settings), settings))
 
 

@@ -42,6 +42,21 @@ def with_user_context(months: DataFrame) -> DataFrame:
     )
 
 
+def user_activity(clean: DataFrame) -> DataFrame:
+    """One row per user and active month, with the user's cohort and frequency.
+
+    A single per-user aggregate with a map-side partial step: the set of
+    active months per user is bounded by the months of the data's span, so
+    one shuffle by user yields cohort, frequency and activity together.
+    """
+    users = clean.groupBy("msno").agg(
+        month_start(F.min("tran_date")).alias("cohort_month"),
+        F.count(F.lit(1)).alias("frequency"),
+        F.collect_set(month_start("tran_date")).alias("_months"),
+    )
+    return users.select("msno", "cohort_month", "frequency", F.explode("_months").alias("activity_month"))
+
+
 def user_cohorts(clean: DataFrame) -> DataFrame:
     """Each user's cohort: the first day of the month of their first clean row."""
     return clean.groupBy("msno").agg(month_start(F.min("tran_date")).alias("cohort_month"))
@@ -63,7 +78,7 @@ def _retention_grid(active: DataFrame, keys: list[str]) -> DataFrame:
 
 def cohort_retention(clean: DataFrame) -> DataFrame:
     """Share of each monthly cohort that transacts in each later calendar month."""
-    active = with_user_context(user_months(clean))
+    active = user_activity(clean)
     grid = _retention_grid(active, [])
     return grid.select(
         F.col("cohort_month").alias("first_cohort_month"),
@@ -81,7 +96,7 @@ def segment_cohort_retention(clean: DataFrame, segments: DataFrame | None = None
     ``segments`` (``msno, customer_segment``) defaults to the fixed segments
     of the whole history; it is joined to user-months on the user.
     """
-    active = with_user_context(user_months(clean))
+    active = user_activity(clean)
     if segments is None:
         active = active.withColumn("customer_segment", segment_label("frequency", settings))
     else:

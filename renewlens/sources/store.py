@@ -26,9 +26,16 @@ from pyspark.sql import DataFrame, SparkSession
 _VERSION_PREFIX = "v="
 
 
+STORAGE_ROOT_CONF = "renewlens.storage.root"
+
+
 def storage_root(spark: SparkSession) -> str:
-    """Shared folder for stored tables: the session's checkpoint directory."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """Shared folder for stored tables.
+
+    The session setting ``renewlens.storage.root`` when given (for example a
+    sub-folder per environment), else the session's checkpoint directory.
+    """
+    root = spark.conf.get(STORAGE_ROOT_CONF, None) or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
@@ -140,14 +147,6 @@ class TableStore:
             raise FileNotFoundError(f"table {name!r} has no finished version under {self.root}")
         return self.spark.read.parquet(self.path(name, v))
 
-    def read_versions(self, name: str, upto: int) -> DataFrame:
-        """Union of every finished version up to ``upto``: an append-only table."""
-        paths = [self.path(name, v) for v in self._versions(name) if v <= upto and self.is_complete(name, v)]
-        if not paths:
-            raise FileNotFoundError(f"table {name!r} has no finished version under {self.root}")
-        base = f"{self.root}/{name}"
-        return self.spark.read.option("basePath", base).parquet(*paths).drop("v")
-
     def write(self, df: DataFrame, name: str, version: int | None = None,
               partition_by: tuple[str, ...] = ()) -> DataFrame:
         """Store ``df`` as a new version (or as the given version) and read it back.

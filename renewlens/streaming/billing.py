@@ -28,8 +28,8 @@ from renewlens.sources import LogPaths, TableStore
 from renewlens.sources.store import HadoopFiles
 
 STREAM_CLEAN = "stream_clean_transactions"
-STREAM_RECORDS = "stream_billing_records"
-STREAM_DAILY = "stream_daily_billing"
+STREAM_DAY_RECORDS = "stream_day_records"
+STREAM_DAY_USERS = "stream_day_users"
 STREAM_COHORTS = "stream_cohort_retention"
 
 
@@ -103,7 +103,7 @@ def start_cohort_stream(stream: DataFrame, store: TableStore, checkpoint: str,
 
 
 def daily_totals(records: DataFrame) -> DataFrame:
-    """Per non-null billing day: distinct records, distinct users and amount paid."""
+    """Per non-null billing day: distinct records, distinct users and amount paid (batch form)."""
     return records.where(F.col("transaction_date").isNotNull()).groupBy("transaction_date").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_distinct("msno").alias("users"),
@@ -111,33 +111,65 @@ def daily_totals(records: DataFrame) -> DataFrame:
     )
 
 
-def start_daily_billing_stream(stream: DataFrame, store: TableStore, checkpoint: str,
-                               available_now: bool = True) -> StreamingQuery:
-    """Keep per-day billing totals current in ``store``.
+def _fold(store: TableStore, name: str, increment: DataFrame, version: int, sums: list[str]) -> None:
+    """Add a per-day increment to the stored per-day table as version ``version``."""
+    if store.is_complete(name, version):
+        return
+    if store.has(name):
+        both = store.read(name).unionByName(increment)
+        increment = both.groupBy("transaction_date").agg(*[F.sum(c).alias(c) for c in sums])
+    store.write(increment, name, version)
+
 
-    ``dropDuplicates`` keeps the set of seen records in the state store, so
-    each batch holds only records never seen before. The batch is appended
-    to the record store (partitioned by billing day), and only the days it
-    touches are recomputed from the stored records of those days.
+def start_daily_billing_stream(stream: DataFrame, store: TableStore, checkpoint: str,
+                               available_now: bool = True) -> list[StreamingQuery]:
+    """Keep per-day billing totals current in ``store``; returns the two queries.
+
+    Records and (day, user) pairs are each deduplicated by ``dropDuplicates``,
+    whose state store remembers everything seen, so a micro-batch holds only
+    first sightings. Counts and sums of first sightings are then plain
+    increments: each sink folds a per-day increment (at most one row per
+    day) into its small per-day table. No record is stored twice and nothing
+    is recomputed from history.
     """
-    def sink(batch: DataFrame, epoch: int) -> None:
-        version = epoch + 1
-        if store.is_complete(STREAM_DAILY, version):
-            return
-        if not store.is_complete(STREAM_RECORDS, version):
-            store.write(batch, STREAM_RECORDS, version, partition_by=("transaction_date",))
-        records = store.read_versions(STREAM_RECORDS, upto=version)
-        touched = store.read(STREAM_RECORDS, version).select("transaction_date").distinct()
-        fresh = daily_totals(records.join(touched, "transaction_date", "left_semi"))
-        if store.has(STREAM_DAILY):
-            previous = store.read(STREAM_DAILY).join(touched, "transaction_date", "left_anti")
-            fresh = previous.unionByName(fresh)
-        store.write(fresh, STREAM_DAILY, version)
-
-    deduped = stream.dropDuplicates()
-    writer = deduped.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).outputMode("append")
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    dated = stream.where(F.col("transaction_date").isNotNull())
+
+    def records_sink(batch: DataFrame, epoch: int) -> None:
+        inc = batch.groupBy("transaction_date").agg(
+            F.count(F.lit(1)).alias("records"),
+            F.sum("actual_amount_paid").alias("amount_paid"),
+            F.count("actual_amount_paid").alias("paid_rows"),
+        )
+        _fold(store, STREAM_DAY_RECORDS, inc, epoch + 1, ["records", "amount_paid", "paid_rows"])
+
+    def users_sink(batch: DataFrame, epoch: int) -> None:
+        inc = batch.groupBy("transaction_date").agg(F.count(F.lit(1)).alias("users"))
+        _fold(store, STREAM_DAY_USERS, inc, epoch + 1, ["users"])
+
+    queries = []
+    for frame, sink, tag in (
+        (dated.dropDuplicates(), records_sink, "records"),
+        (dated.where(F.col("msno").isNotNull()).select("transaction_date", "msno").dropDuplicates(),
+         users_sink, "users"),
+    ):
+        writer = frame.writeStream.foreachBatch(sink).option("checkpointLocation", f"{checkpoint}/{tag}")
+        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+        queries.append(writer.start())
+    return queries
+
+
+def read_daily_billing(store: TableStore) -> DataFrame:
+    """Current per-day totals from the two per-day tables the stream maintains."""
+    records = store.read(STREAM_DAY_RECORDS)
+    users = store.read(STREAM_DAY_USERS) if store.has(STREAM_DAY_USERS) else None
+    out = records if users is None else records.join(users, "transaction_date", "left")
+    users_col = F.coalesce(F.col("users"), F.lit(0)) if users is not None else F.lit(0)
+    return out.select(
+        "transaction_date",
+        F.col("records").cast("long").alias("records"),
+        users_col.cast("long").alias("users"),
+        F.when(F.col("paid_rows") > 0, F.col("amount_paid")).cast("long").alias("amount_paid"),
+    )
 
 
 # -- jobs over one delivery folder ---------------------------------------------
@@ -160,9 +192,9 @@ def streaming_clean_transactions(spark: SparkSession, source_dir: str) -> DataFr
 def streaming_daily_billing(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream all three logs into per-day billing totals and return them once caught up."""
     store, inputs = _stream_store(spark, source_dir)
-    query = start_daily_billing_stream(billing_stream(spark, inputs), store, store.root + "/_checkpoints/daily")
-    query.awaitTermination()
-    return store.read(STREAM_DAILY)
+    for query in start_daily_billing_stream(billing_stream(spark, inputs), store, store.root + "/_checkpoints/daily"):
+        query.awaitTermination()
+    return read_daily_billing(store)
 
 
 def streaming_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
