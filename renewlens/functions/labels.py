@@ -39,29 +39,30 @@ THIRD_PAYMENT_GROUPS = (
 )
 
 
-def segment_label(frequency: Column | str, settings: Settings = DEFAULTS) -> Column:
+def segment_label_text(frequency: str, settings: Settings = DEFAULTS) -> str:
+    """SQL text of :func:`segment_label`."""
+    f = f"({frequency})"
+    return (f"CASE WHEN {f} >= {settings.vip_min_frequency} THEN '{SEGMENT_VIP}' "
+            f"WHEN {f} >= {settings.regular_min_frequency} THEN '{SEGMENT_REGULAR}' "
+            f"ELSE '{SEGMENT_AT_RISK}' END")
+
+
+def segment_label(frequency: str, settings: Settings = DEFAULTS) -> Column:
     """Fixed frequency segment of a user's lifetime transaction count."""
-    f = F.col(frequency) if isinstance(frequency, str) else frequency
-    return (
-        F.when(f >= settings.vip_min_frequency, F.lit(SEGMENT_VIP))
-        .when(f >= settings.regular_min_frequency, F.lit(SEGMENT_REGULAR))
-        .otherwise(F.lit(SEGMENT_AT_RISK))
-    )
+    return F.expr(segment_label_text(frequency, settings))
 
 
-def _matches(c: Column, kind: str | None) -> Column:
+def _matches(c: str, kind: str | None) -> str:
     if kind is None:
-        return c.isNull()
-    if kind == "0":
-        return c == 0
-    return c > 0
+        return f"{c} IS NULL"
+    return f"{c} = 0" if kind == "0" else f"{c} > 0"
 
 
-def pathway_label(t1: Column | str, t2: Column | str, t3: Column | str) -> Column:
+def pathway_label(t1: str, t2: str, t3: str) -> Column:
     """Pathway label of a user's first three amounts (null = no such payment)."""
-    cols = [F.col(c) if isinstance(c, str) else c for c in (t1, t2, t3)]
-    expr = None
-    for a, b, c, label in PATHWAYS:
-        cond = _matches(cols[0], a) & _matches(cols[1], b) & _matches(cols[2], c)
-        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
-    return expr.otherwise(F.lit(OTHER_PATHWAY))
+    cols = [f"({c})" for c in (t1, t2, t3)]
+    branches = " ".join(
+        f"WHEN {_matches(cols[0], a)} AND {_matches(cols[1], b)} AND {_matches(cols[2], c)} THEN '{label}'"
+        for a, b, c, label in PATHWAYS
+    )
+    return F.expr(f"CASE {branches} ELSE '{OTHER_PATHWAY}' END")

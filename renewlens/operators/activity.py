@@ -118,7 +118,7 @@ def cancellation_rate_by_month(clean: DataFrame) -> DataFrame:
         F.count_if(F.col("is_cancel") == 1).alias("cancellations"),
     )
     return per_month.withColumn(
-        "cancel_rate_pct", pct(F.col("cancellations"), F.col("transactions"))
+        "cancel_rate_pct", pct("cancellations", "transactions")
     ).orderBy("activity_month")
 
 
@@ -151,8 +151,7 @@ def segment_monthly_revenue(clean: DataFrame, settings: Settings = DEFAULTS) ->
     grid = active.groupBy("customer_segment", "activity_month").agg(
         F.count(F.lit(1)).alias("active_users"), F.sum("revenue").alias("revenue")
     )
-    month_total = F.sum("revenue").over(Window.partitionBy("activity_month"))
-    return grid.withColumn("revenue_share_pct", pct(F.col("revenue"), month_total))
+    return grid.withColumn("revenue_share_pct", pct("revenue", "sum(revenue) OVER (PARTITION BY activity_month)"))
 
 
 def payment_method_mix(clean: DataFrame) -> DataFrame:
@@ -165,8 +164,8 @@ def payment_method_mix(clean: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("users"),
         F.sum("paid").alias("revenue"),
     )
-    total = F.sum("transactions").over(Window.partitionBy())
-    return per_method.withColumn("transaction_share_pct", pct(F.col("transactions"), total)).orderBy(
+    share = pct("transactions", "sum(transactions) OVER ()")
+    return per_method.withColumn("transaction_share_pct", share).orderBy(
         F.col("transactions").desc(), F.col("payment_method_id").asc_nulls_last()
     )
 

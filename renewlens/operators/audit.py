@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from renewlens.functions import days_between, parse_yyyymmdd
+from renewlens.functions.columns import parse_yyyymmdd_text
 from renewlens.schema import RAW_COLUMNS
 from renewlens.settings import DEFAULTS, Settings
 
@@ -98,15 +99,13 @@ def parse_dates(merged: DataFrame, strict: bool = True) -> DataFrame:
 
 
 def _inverted(merged: DataFrame) -> DataFrame:
-    return parse_dates(merged).where(F.col("expire_date") < F.col("tran_date"))
+    return parse_dates(merged).where(F.expr("expire_date < tran_date"))
 
 
 def inverted_date_count(merged: DataFrame) -> DataFrame:
     """One row: rows whose expiry is strictly before their billing day."""
     parsed = parse_dates(merged)
-    return parsed.agg(
-        F.count_if(F.col("expire_date") < F.col("tran_date")).alias("invalid_dates_count")
-    )
+    return parsed.agg(_count_if("expire_date < tran_date").alias("invalid_dates_count"))
 
 
 def inverted_date_sample(merged: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -135,28 +134,22 @@ def inverted_gap_histogram(merged: DataFrame) -> DataFrame:
     )
 
 
-def _flag(cond):
-    return F.when(cond, F.lit(1)).otherwise(F.lit(0))
-
-
-def _negative_price():
-    return (F.col("plan_list_price") < 0) | (F.col("actual_amount_paid") < 0)
-
-
-def _long_free_plan(days: int):
-    return (F.col("plan_list_price") == 0) & (F.col("payment_plan_days") > days)
+NEGATIVE_PRICE = "plan_list_price < 0 OR actual_amount_paid < 0"
+OVERPAID = "actual_amount_paid > plan_list_price"
+OVERPAID_LISTED = "actual_amount_paid > plan_list_price AND plan_list_price > 0"
+OVERPAID_ZERO_LIST = "actual_amount_paid > plan_list_price AND plan_list_price = 0"
 
 
-def _overpaid():
-    return F.col("actual_amount_paid") > F.col("plan_list_price")
+def _long_free_plan(days: int) -> str:
+    return f"plan_list_price = 0 AND payment_plan_days > {days}"
 
 
-def _overpaid_listed():
-    return _overpaid() & (F.col("plan_list_price") > 0)
+def _sum_flag(cond: str):
+    return F.expr(f"sum(CASE WHEN {cond} THEN 1 ELSE 0 END)")
 
 
-def _overpaid_zero_list():
-    return _overpaid() & (F.col("plan_list_price") == 0)
+def _count_if(cond: str):
+    return F.expr(f"count_if({cond})")
 
 
 def price_anomaly_counts(merged: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -167,16 +160,16 @@ def price_anomaly_counts(merged: DataFrame, settings: Settings = DEFAULTS) -> Da
     amount above list price. A comparison with a null operand is not met.
     """
     return merged.agg(
-        F.sum(_flag(_negative_price())).alias("negative_prices"),
-        F.sum(_flag(_long_free_plan(settings.audit_free_plan_days))).alias("free_plan_anomaly"),
-        F.sum(_flag(_overpaid())).alias("paid_greater_than_list"),
+        _sum_flag(NEGATIVE_PRICE).alias("negative_prices"),
+        _sum_flag(_long_free_plan(settings.audit_free_plan_days)).alias("free_plan_anomaly"),
+        _sum_flag(OVERPAID).alias("paid_greater_than_list"),
     )
 
 
 def long_free_plan_histogram(merged: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Free plans longer than the audit limit, counted by plan length."""
     return (
-        merged.where(_long_free_plan(settings.audit_free_plan_days))
+        merged.where(F.expr(_long_free_plan(settings.audit_free_plan_days)))
         .groupBy("payment_plan_days")
         .agg(F.count(F.lit(1)).alias("count"))
         .orderBy("payment_plan_days")
@@ -185,19 +178,19 @@ def long_free_plan_histogram(merged: DataFrame, settings: Settings = DEFAULTS) -
 
 def overpaid_listed_count(merged: DataFrame) -> DataFrame:
     """One row: rows paying more than a positive list price."""
-    return merged.agg(F.count_if(_overpaid_listed()).alias("total_group_a"))
+    return merged.agg(_count_if(OVERPAID_LISTED).alias("total_group_a"))
 
 
 def overpaid_listed_rows(merged: DataFrame) -> DataFrame:
     """The rows :func:`overpaid_listed_count` counts, for inspection (repeats kept)."""
-    return merged.where(_overpaid_listed()).select(
+    return merged.where(F.expr(OVERPAID_LISTED)).select(
         "msno", "plan_list_price", "actual_amount_paid", "payment_plan_days", "is_auto_renew"
     )
 
 
 def overpaid_zero_list_count(merged: DataFrame) -> DataFrame:
     """One row: rows paying something on a zero list price."""
-    return merged.agg(F.count_if(_overpaid_zero_list()).alias("total_group_b"))
+    return merged.agg(_count_if(OVERPAID_ZERO_LIST).alias("total_group_b"))
 
 
 AUDIT_COLUMNS = (
@@ -222,33 +215,32 @@ def audit_report(merged: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     scan and one shuffle of per-key counters replace a scan per audit.
     Every count is 0 when nothing qualifies.
     """
-    both_dates = F.col("transaction_date").isNotNull() & F.col("membership_expire_date").isNotNull()
-    inverted = both_dates & (
-        parse_yyyymmdd("membership_expire_date") < parse_yyyymmdd("transaction_date")
+    inverted = (
+        "transaction_date IS NOT NULL AND membership_expire_date IS NOT NULL AND "
+        f"({parse_yyyymmdd_text('membership_expire_date')}) < ({parse_yyyymmdd_text('transaction_date')})"
     )
     row_flags = {
-        **{f"missing_{c}": F.col(c).isNull() for c in RAW_COLUMNS if c not in DAY_KEY},
+        **{f"missing_{c}": f"{c} IS NULL" for c in RAW_COLUMNS if c not in DAY_KEY},
         "invalid_dates_count": inverted,
-        "negative_prices": _negative_price(),
+        "negative_prices": NEGATIVE_PRICE,
         "free_plan_anomaly": _long_free_plan(settings.audit_free_plan_days),
-        "paid_greater_than_list": _overpaid(),
-        "total_group_a": _overpaid_listed(),
-        "total_group_b": _overpaid_zero_list(),
+        "paid_greater_than_list": OVERPAID,
+        "total_group_a": OVERPAID_LISTED,
+        "total_group_b": OVERPAID_ZERO_LIST,
     }
     per_key = merged.groupBy(*DAY_KEY).agg(
         F.count(F.lit(1)).alias("n"),
-        *[F.count_if(cond).alias(name) for name, cond in row_flags.items()],
+        *[_count_if(cond).alias(name) for name, cond in row_flags.items()],
     )
-    n = F.col("n")
     totals = {
-        "row_count": F.sum(n),
-        "missing_msno": F.sum(F.when(F.col("msno").isNull(), n)),
-        "missing_transaction_date": F.sum(F.when(F.col("transaction_date").isNull(), n)),
-        **{name: F.sum(name) for name in row_flags},
-        "duplicate_keys": F.count_if(n > 1),
+        "row_count": "sum(n)",
+        "missing_msno": "sum(CASE WHEN msno IS NULL THEN n END)",
+        "missing_transaction_date": "sum(CASE WHEN transaction_date IS NULL THEN n END)",
+        **{name: f"sum({name})" for name in row_flags},
+        "duplicate_keys": "count_if(n > 1)",
     }
     return per_key.agg(
-        *[F.coalesce(totals[c], F.lit(0)).cast("long").alias(c) for c in AUDIT_COLUMNS]
+        *[F.expr(f"CAST(coalesce({totals[c]}, 0) AS BIGINT)").alias(c) for c in AUDIT_COLUMNS]
     )
 
 

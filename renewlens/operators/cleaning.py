@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from renewlens.functions import days_between, parse_yyyymmdd
+from renewlens.functions import parse_yyyymmdd
 from renewlens.operators.audit import MAIN_LOGS, MERGED_LOG_SQL, merged_log_sql
 from renewlens.schema import BILLED_EXPIRE, CLEAN_COLUMNS, RAW_COLUMNS
 from renewlens.settings import DEFAULTS, Settings
@@ -33,22 +33,22 @@ REJECT_REASONS = (
 )
 
 
+def _rules(settings: Settings) -> list[str]:
+    """SQL conditions of the rejection rules, in :data:`REJECT_REASONS` order."""
+    return [
+        "msno IS NULL",
+        "transaction_date IS NULL",
+        "membership_expire_date IS NULL",
+        "plan_list_price IS NULL OR plan_list_price < 0",
+        "actual_amount_paid IS NULL OR actual_amount_paid < 0",
+        f"plan_list_price = 0 AND (payment_plan_days IS NULL OR payment_plan_days > {settings.max_free_plan_days})",
+    ]
+
+
 def reject_reason(settings: Settings = DEFAULTS) -> Column:
     """First validity rule a raw row breaks, or null for a valid row."""
-    list_price, paid, days = F.col("plan_list_price"), F.col("actual_amount_paid"), F.col("payment_plan_days")
-    long_free = (list_price == 0) & (days.isNull() | (days > settings.max_free_plan_days))
-    rules = [
-        F.col("msno").isNull(),
-        F.col("transaction_date").isNull(),
-        F.col("membership_expire_date").isNull(),
-        list_price.isNull() | (list_price < 0),
-        paid.isNull() | (paid < 0),
-        long_free,
-    ]
-    expr = None
-    for cond, reason in zip(rules, REJECT_REASONS):
-        expr = F.when(cond, F.lit(reason)) if expr is None else expr.when(cond, F.lit(reason))
-    return expr
+    branches = " ".join(f"WHEN {cond} THEN '{reason}'" for cond, reason in zip(_rules(settings), REJECT_REASONS))
+    return F.expr(f"CASE {branches} END")
 
 
 def valid_row(settings: Settings = DEFAULTS) -> Column:
@@ -58,14 +58,12 @@ def valid_row(settings: Settings = DEFAULTS) -> Column:
     Parquet scan receives them as pushed filters (row groups whose
     statistics rule them out are skipped).
     """
-    list_price, paid, days = F.col("plan_list_price"), F.col("actual_amount_paid"), F.col("payment_plan_days")
-    return (
-        F.col("msno").isNotNull()
-        & F.col("transaction_date").isNotNull()
-        & F.col("membership_expire_date").isNotNull()
-        & list_price.isNotNull() & (list_price >= 0)
-        & paid.isNotNull() & (paid >= 0)
-        & ((list_price != 0) | (days.isNotNull() & (days <= settings.max_free_plan_days)))
+    return F.expr(
+        "msno IS NOT NULL AND transaction_date IS NOT NULL AND membership_expire_date IS NOT NULL"
+        " AND plan_list_price IS NOT NULL AND plan_list_price >= 0"
+        " AND actual_amount_paid IS NOT NULL AND actual_amount_paid >= 0"
+        " AND (plan_list_price <> 0 OR (payment_plan_days IS NOT NULL"
+        f" AND payment_plan_days <= {settings.max_free_plan_days}))"
     )
 
 
@@ -90,16 +88,14 @@ def filter_valid(merged: DataFrame, settings: Settings = DEFAULTS, strict: bool
     )
 
 
-def term_distance(settings: Settings = DEFAULTS) -> Column:
-    """How far a row's term is from its expected length, in days.
+def term_distance_text(settings: Settings = DEFAULTS) -> str:
+    """SQL text of the distance between a row's term and its expected length, in days.
 
     The expected length is the free-plan term for a zero list price and the
     plan length otherwise; a priced row without plan length has no distance.
     """
-    expected = F.when(F.col("plan_list_price") == 0, F.lit(settings.free_plan_term_days)).otherwise(
-        F.col("payment_plan_days")
-    )
-    return F.abs(days_between("tran_date", "expire_date") - expected)
+    expected = f"CASE WHEN plan_list_price = 0 THEN {settings.free_plan_term_days} ELSE payment_plan_days END"
+    return f"abs(datediff(expire_date, tran_date) - ({expected}))"
 
 
 def ranking(settings: Settings = DEFAULTS) -> list[Column]:
@@ -111,7 +107,7 @@ def ranking(settings: Settings = DEFAULTS) -> list[Column]:
     distinct rows never tie, so the choice does not depend on input order.
     """
     return [
-        term_distance(settings).asc_nulls_last(),
+        F.expr(term_distance_text(settings)).asc_nulls_last(),
         F.col("expire_date").desc_nulls_last(),
         F.col("is_cancel").asc_nulls_last(),
         F.col("actual_amount_paid").desc_nulls_last(),
@@ -152,24 +148,20 @@ def dedup_losers(valid: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
         *[F.col(c).alias(f"_k_{c}") for c in CLEAN_COLUMNS]
     )
     cond = [F.col(c) == F.col(f"_k_{c}") for c in CLEAN_KEY]
-    same_row = None
-    for c in CLEAN_COLUMNS:
-        eq = F.col(c).eqNullSafe(F.col(f"_k_{c}"))
-        same_row = eq if same_row is None else same_row & eq
+    same_row = " AND ".join(f"{c} <=> _k_{c}" for c in CLEAN_COLUMNS)
     return (
         valid.join(kept, cond, "inner")
-        .where(~same_row)
+        .where(F.expr(f"NOT ({same_row})"))
         .select(*CLEAN_COLUMNS, F.col("_k_expire_date").alias("kept_expire_date"))
     )
 
 
 def repaired_expiry() -> Column:
     """Expiry after repair: billing day plus plan length when it was inverted."""
-    inverted = F.col("expire_date") < F.col("tran_date")
-    return F.when(
-        inverted & (F.col("payment_plan_days") > 0),
-        F.date_add(F.col("tran_date"), F.col("payment_plan_days")),
-    ).otherwise(F.col("expire_date"))
+    return F.expr(
+        "CASE WHEN expire_date < tran_date AND payment_plan_days > 0"
+        " THEN date_add(tran_date, payment_plan_days) ELSE expire_date END"
+    )
 
 
 def repair_expiry(kept: DataFrame) -> DataFrame:
@@ -223,12 +215,11 @@ def merge_corrections(stored: DataFrame, corrections: DataFrame, settings: Setti
 
 def expiry_repair_report(kept: DataFrame) -> DataFrame:
     """One row: deduplicated rows with inverted dates, repaired and left inverted."""
-    inverted = F.col("expire_date") < F.col("tran_date")
-    positive = F.col("payment_plan_days") > 0
     return kept.agg(
-        F.count_if(inverted).alias("inverted_rows"),
-        F.count_if(inverted & positive).alias("repaired_rows"),
-        F.count_if(inverted & ~F.coalesce(positive, F.lit(False))).alias("left_inverted_rows"),
+        F.expr("count_if(expire_date < tran_date)").alias("inverted_rows"),
+        F.expr("count_if(expire_date < tran_date AND payment_plan_days > 0)").alias("repaired_rows"),
+        F.expr("count_if(expire_date < tran_date AND coalesce(payment_plan_days <= 0, true))")
+        .alias("left_inverted_rows"),
     )
 
 
@@ -251,26 +242,22 @@ def clean_table_validation(clean: DataFrame, settings: Settings = DEFAULTS) -> D
     ``still_inverted`` (allowed for rows without a positive plan length).
     Per-key counters are summed first so one pass also finds duplicate keys.
     """
-    list_price, paid, days = F.col("plan_list_price"), F.col("actual_amount_paid"), F.col("payment_plan_days")
-    inverted = F.col("expire_date") < F.col("tran_date")
     flags = {
-        "null_keys": F.col("msno").isNull() | F.col("tran_date").isNull(),
-        "null_expiry": F.col("expire_date").isNull(),
-        "negative_values": list_price.isNull() | (list_price < 0) | paid.isNull() | (paid < 0),
-        "long_free_plans": (list_price == 0) & (days.isNull() | (days > settings.max_free_plan_days)),
-        "still_inverted": inverted,
-        "repairable_inverted": inverted & (days > 0),
+        "null_keys": "msno IS NULL OR tran_date IS NULL",
+        "null_expiry": "expire_date IS NULL",
+        "negative_values": "plan_list_price IS NULL OR plan_list_price < 0 "
+                           "OR actual_amount_paid IS NULL OR actual_amount_paid < 0",
+        "long_free_plans": "plan_list_price = 0 AND (payment_plan_days IS NULL "
+                           f"OR payment_plan_days > {settings.max_free_plan_days})",
+        "still_inverted": "expire_date < tran_date",
+        "repairable_inverted": "expire_date < tran_date AND payment_plan_days > 0",
     }
     per_key = clean.groupBy(*CLEAN_KEY).agg(
-        F.count(F.lit(1)).alias("n"), *[F.count_if(c).alias(k) for k, c in flags.items()]
+        F.count(F.lit(1)).alias("n"), *[F.expr(f"count_if({c})").alias(k) for k, c in flags.items()]
     )
-    totals = {
-        "row_count": F.sum("n"),
-        "duplicate_keys": F.count_if(F.col("n") > 1),
-        **{k: F.sum(k) for k in flags},
-    }
+    totals = {"row_count": "sum(n)", "duplicate_keys": "count_if(n > 1)", **{k: f"sum({k})" for k in flags}}
     return per_key.agg(
-        *[F.coalesce(totals[c], F.lit(0)).cast("long").alias(c) for c in VALIDATION_COLUMNS]
+        *[F.expr(f"CAST(coalesce({totals[c]}, 0) AS BIGINT)").alias(c) for c in VALIDATION_COLUMNS]
     )
 
 

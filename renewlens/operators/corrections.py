@@ -30,7 +30,7 @@ def late_arrival_delay(late: DataFrame) -> DataFrame:
 
 def _cohort_and_segment(clean: DataFrame, settings: Settings, prefix: str) -> DataFrame:
     users = clean.groupBy("msno").agg(
-        month_start(F.min("tran_date")).alias(f"{prefix}_cohort_month"),
+        month_start("min(tran_date)").alias(f"{prefix}_cohort_month"),
         F.count(F.lit(1)).alias("_f"),
     )
     return users.select("msno", f"{prefix}_cohort_month",

@@ -86,11 +86,10 @@ def frequency_distribution(clean: DataFrame) -> DataFrame:
     number of distinct frequencies, not by the number of users.
     """
     hist = frequency_histogram(clean)
-    total = F.sum("users").over(Window.partitionBy())
     return hist.select(
         F.col("frequency").alias("total_transactions"),
         F.col("users").alias("customer_count"),
-        pct(F.col("users"), total).alias("percentage"),
+        pct("users", "sum(users) OVER ()").alias("percentage"),
     ).orderBy("total_transactions")
 
 
@@ -180,14 +179,13 @@ def segment_summary(clean: DataFrame, settings: Settings = DEFAULTS) -> DataFram
         F.sum("monetary").alias("total_revenue"),
         F.count_if(F.col("lifespan_days") >= settings.retention_horizon_days).alias("_retained"),
     )
-    all_users = F.sum("total_users").over(Window.partitionBy())
     return per_segment.select(
         "customer_segment",
         "total_users",
-        pct(F.col("total_users"), all_users).alias("user_share_pct"),
+        pct("total_users", "sum(total_users) OVER ()").alias("user_share_pct"),
         "total_revenue",
-        ratio_2dp(F.col("total_revenue"), F.col("total_users")).alias("avg_revenue_per_user"),
-        pct(F.col("_retained"), F.col("total_users")).alias("retention_rate_at_90days"),
+        ratio_2dp("total_revenue", "total_users").alias("avg_revenue_per_user"),
+        pct("_retained", "total_users").alias("retention_rate_at_90days"),
     )
 
 

@@ -50,7 +50,7 @@ def user_activity(clean: DataFrame) -> DataFrame:
     one shuffle by user yields cohort, frequency and activity together.
     """
     users = clean.groupBy("msno").agg(
-        month_start(F.min("tran_date")).alias("cohort_month"),
+        month_start("min(tran_date)").alias("cohort_month"),
         F.count(F.lit(1)).alias("frequency"),
         F.collect_set(month_start("tran_date")).alias("_months"),
     )
@@ -59,7 +59,7 @@ def user_activity(clean: DataFrame) -> DataFrame:
 
 def user_cohorts(clean: DataFrame) -> DataFrame:
     """Each user's cohort: the first day of the month of their first clean row."""
-    return clean.groupBy("msno").agg(month_start(F.min("tran_date")).alias("cohort_month"))
+    return clean.groupBy("msno").agg(month_start("min(tran_date)").alias("cohort_month"))
 
 
 def _retention_grid(active: DataFrame, keys: list[str]) -> DataFrame:
@@ -85,7 +85,7 @@ def cohort_retention(clean: DataFrame) -> DataFrame:
         "activity_month",
         F.col("active_users").alias("retained_users"),
         "initial_users",
-        pct(F.col("active_users"), F.col("initial_users")).alias("retention_rate_pct"),
+        pct("active_users", "initial_users").alias("retention_rate_pct"),
     ).orderBy("first_cohort_month", "activity_month")
 
 
@@ -108,7 +108,7 @@ def segment_cohort_retention(clean: DataFrame, segments: DataFrame | None = None
         "activity_month",
         "active_users",
         "initial_users",
-        pct(F.col("active_users"), F.col("initial_users")).alias("retention_rate_pct"),
+        pct("active_users", "initial_users").alias("retention_rate_pct"),
     ).orderBy("customer_segment", "cohort_month", "activity_month")
 
 
@@ -129,7 +129,7 @@ def retention_by_frequency(clean: DataFrame, settings: Settings = DEFAULTS) -> D
     return per_freq.select(
         "total_freq",
         "total_users",
-        pct(F.col("_retained"), F.col("total_users")).alias("retention_rate_at_90days"),
+        pct("_retained", "total_users").alias("retention_rate_at_90days"),
     ).orderBy("total_freq")
 
 
@@ -198,7 +198,7 @@ def retention_by_auto_renew(clean: DataFrame, settings: Settings = DEFAULTS) ->
         F.count_if(F.col("_span") >= settings.retention_horizon_days).alias("retained_users"),
     )
     return per_flag.withColumn(
-        "retention_rate_at_90days", pct(F.col("retained_users"), F.col("total_users"))
+        "retention_rate_at_90days", pct("retained_users", "total_users")
     )
 
 
@@ -210,7 +210,7 @@ def cohort_revenue_curve(clean: DataFrame) -> DataFrame:
     span), left-joined to the cohort's monthly revenue.
     """
     active = with_user_context(user_months(clean))
-    latest = clean.select(month_start(F.max("tran_date"))).scalar()
+    latest = clean.select(month_start("max(tran_date)")).scalar()
     cohorts = active.where(F.col("activity_month") == F.col("cohort_month")).groupBy("cohort_month").agg(
         F.count(F.lit(1)).alias("cohort_users")
     )
@@ -235,7 +235,7 @@ def cohort_revenue_curve(clean: DataFrame) -> DataFrame:
         "cohort_users",
         "revenue",
         F.sum("revenue").over(running).alias("cumulative_revenue"),
-    ).withColumn("revenue_per_user", ratio_2dp(F.col("cumulative_revenue"), F.col("cohort_users")))
+    ).withColumn("revenue_per_user", ratio_2dp("cumulative_revenue", "cohort_users"))
 
 
 def free_to_paid_conversion(clean: DataFrame) -> DataFrame:
@@ -245,7 +245,7 @@ def free_to_paid_conversion(clean: DataFrame) -> DataFrame:
     row paid nothing, so such a row is a later one).
     """
     users = clean.groupBy("msno").agg(
-        month_start(F.min("tran_date")).alias("first_cohort_month"),
+        month_start("min(tran_date)").alias("first_cohort_month"),
         F.min_by("actual_amount_paid", "tran_date").alias("_first_paid"),
         F.max("actual_amount_paid").alias("_max_paid"),
     )
@@ -256,7 +256,7 @@ def free_to_paid_conversion(clean: DataFrame) -> DataFrame:
         F.count_if(free_start & (F.col("_max_paid") > 0)).alias("converted_users"),
     )
     return per_cohort.withColumn(
-        "conversion_pct", pct(F.col("converted_users"), F.col("free_start_users"))
+        "conversion_pct", pct("converted_users", "free_start_users")
     )
 
 

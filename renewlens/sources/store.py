@@ -25,6 +25,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 _VERSION_PREFIX = "v="
 
+# Finished versions never change, so the DataFrame reading one can be reused
+# by every later job of the same session (no new listing or footer reads).
+_READS: dict[tuple[int, str], DataFrame] = {}
+
 
 STORAGE_ROOT_CONF = "renewlens.storage.root"
 
@@ -145,7 +149,10 @@ class TableStore:
         v = self.latest_version(name) if version is None else version
         if v is None:
             raise FileNotFoundError(f"table {name!r} has no finished version under {self.root}")
-        return self.spark.read.parquet(self.path(name, v))
+        key = (id(self.spark), self.path(name, v))
+        if key not in _READS:
+            _READS[key] = self.spark.read.parquet(key[1])
+        return _READS[key]
 
     def write(self, df: DataFrame, name: str, version: int | None = None,
               partition_by: tuple[str, ...] = ()) -> DataFrame:
