@@ -16,6 +16,7 @@ from renewlens.operators import audit, cleaning, profiles
 from renewlens.schema import CLEAN_COLUMNS
 from renewlens.settings import DEFAULTS, Settings
 from renewlens.sources import LogPaths, TableStore, read_late_log, read_log
+from renewlens.sources.store import Bucketing
 
 MERGED = "merged_log"
 CLEAN = "clean_transactions"
@@ -60,15 +61,27 @@ class Delivery:
     def merged(self) -> DataFrame:
         return self.store.read_or_build(MERGED, lambda: audit.merge_logs(*self.raw_logs()))
 
+    def clean_layout(self) -> Bucketing:
+        """Layout of stored clean tables: bucketed by user, sorted by user and day.
+
+        Every per-user report then reads the table already partitioned by
+        user and skips the shuffle. The bucket count defaults to the
+        session's shuffle partitions.
+        """
+        buckets = self.settings.clean_table_buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return Bucketing(buckets, ("msno",), ("msno", "tran_date"))
+
     def _build_clean(self) -> DataFrame:
         return cleaning.stored_clean_from_merged(self.merged(), self.settings)
 
     def write_clean(self) -> DataFrame:
-        return self.store.write(self._build_clean(), CLEAN)
+        return self.store.write(self._build_clean(), CLEAN, bucketing=self.clean_layout())
 
     def stored_clean(self) -> DataFrame:
         """The stored clean table including the expiry as billed."""
-        return self.store.read_or_build(CLEAN, self._build_clean)
+        if self.store.has(CLEAN):
+            return self.store.read(CLEAN)
+        return self.write_clean()
 
     def clean(self) -> DataFrame:
         return self.stored_clean().select(*CLEAN_COLUMNS)
@@ -91,7 +104,7 @@ class Delivery:
         current = (self.corrected_store.read(CLEAN) if self.corrected_store.has(CLEAN)
                    else self.stored_clean())
         merged = cleaning.merge_corrections(current, self.late_log(), self.settings)
-        return self.corrected_store.write(merged, CLEAN)
+        return self.corrected_store.write(merged, CLEAN, bucketing=self.clean_layout())
 
     def corrected_clean(self) -> DataFrame:
         if self.corrected_store.has(CLEAN):

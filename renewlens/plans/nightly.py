@@ -37,7 +37,7 @@ def nightly_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     merged = step(MERGED, lambda: audit.merge_logs(*d.raw_logs()))
     step("audit_report", lambda: audit.audit_report(merged, s))
     quarantined = step(QUARANTINE, lambda: cleaning.quarantine_invalid_rows(merged, s))
-    stored_clean = step(CLEAN, lambda: cleaning.stored_clean_from_merged(merged, s))
+    stored_clean = d.store.read(CLEAN) if d.store.has(CLEAN) else d.write_clean()
     clean = stored_clean.select(*CLEAN_COLUMNS)
     validation = step("clean_validation", lambda: cleaning.clean_table_validation(clean, s))
     failures = cleaning.validation_failures(validation.first())

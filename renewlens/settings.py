@@ -41,6 +41,8 @@ class Settings:
     top_spenders: int = 100
     # Number of score groups of the RFM scoring.
     rfm_groups: int = 5
+    # Hash buckets of the stored clean table (None: the session's shuffle partitions).
+    clean_table_buckets: int | None = None
     # Relative standard deviation of HyperLogLog distinct counts.
     approx_rsd: float = 0.01
     # Accuracy of percentile_approx (rank error about 1 / accuracy).

@@ -17,13 +17,26 @@ restarted driver all see the same files.
 from __future__ import annotations
 
 import hashlib
+import json
+import re
 from collections.abc import Callable, Iterable
+from dataclasses import dataclass
 from functools import lru_cache
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 _VERSION_PREFIX = "v="
+_BUCKET_MARKER = "_BUCKETING"
+
+
+@dataclass(frozen=True)
+class Bucketing:
+    """Hash-bucket layout of a stored table: ``buckets`` files per key hash, sorted within."""
+
+    buckets: int
+    by: tuple[str, ...]
+    sort_by: tuple[str, ...] = ()
 
 # Finished versions never change, so the DataFrame reading one can be reused
 # by every later job of the same session (no new listing or footer reads).
@@ -81,6 +94,24 @@ class HadoopFiles:
     def exists(self, p: str) -> bool:
         return bool(self._fs(p).exists(self._path(p)))
 
+    def write_text(self, p: str, text: str) -> None:
+        out = self._fs(p).create(self._path(p), True)
+        out.write(bytearray(text.encode()))
+        out.close()
+
+    def read_text(self, p: str) -> str | None:
+        if not self.exists(p):
+            return None
+        stream = self._fs(p).open(self._path(p))
+        reader = self._jvm.java.io.BufferedReader(self._jvm.java.io.InputStreamReader(stream))
+        lines = []
+        line = reader.readLine()
+        while line is not None:
+            lines.append(line)
+            line = reader.readLine()
+        reader.close()
+        return "\n".join(lines)
+
     def children(self, p: str) -> list[str]:
         if not self.exists(p):
             return []
@@ -151,26 +182,65 @@ class TableStore:
             raise FileNotFoundError(f"table {name!r} has no finished version under {self.root}")
         key = (id(self.spark), self.path(name, v))
         if key not in _READS:
-            _READS[key] = self.spark.read.parquet(key[1])
+            _READS[key] = self._load(key[1])
         return _READS[key]
 
+    def _table_name(self, path: str) -> str:
+        digest = hashlib.sha256(path.encode()).hexdigest()[:12]
+        return "renewlens_" + re.sub(r"[^0-9a-zA-Z_]", "_", path.rsplit("/", 2)[-2]) + "_" + digest
+
+    def _load(self, path: str) -> DataFrame:
+        """Read a finished version; a bucketed one through a catalog table over its files.
+
+        The bucket layout is recorded next to the files, so any session can
+        register the same files as a bucketed table and let per-key
+        aggregates and joins skip the shuffle.
+        """
+        marker = self._fs.read_text(f"{path}/{_BUCKET_MARKER}")
+        if marker is None:
+            return self.spark.read.parquet(path)
+        spec = json.loads(marker)
+        table = self._table_name(path)
+        if not self.spark.catalog.tableExists(table):
+            schema = self.spark.read.parquet(path).schema
+            cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+            sort = f" SORTED BY ({', '.join(spec['sort_by'])})" if spec["sort_by"] else ""
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {table} ({cols}) USING parquet "
+                f"CLUSTERED BY ({', '.join(spec['by'])}){sort} INTO {spec['buckets']} BUCKETS "
+                f"LOCATION '{path}'"
+            )
+        return self.spark.table(table)
+
     def write(self, df: DataFrame, name: str, version: int | None = None,
-              partition_by: tuple[str, ...] = ()) -> DataFrame:
+              partition_by: tuple[str, ...] = (), bucketing: Bucketing | None = None) -> DataFrame:
         """Store ``df`` as a new version (or as the given version) and read it back.
 
         Writing an explicit version that is already finished is a no-op, which
         makes replays of the same step (for example a streaming micro-batch
-        with the same id) idempotent.
+        with the same id) idempotent. With ``bucketing`` the files are
+        hash-bucketed (and sorted) by key, and the layout is recorded.
         """
         if version is None:
             existing = self._versions(name)
             version = (existing[-1] + 1) if existing else 1
         elif self.is_complete(name, version):
             return self.read(name, version)
+        path = self.path(name, version)
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name, version))
+        if bucketing is None:
+            writer.parquet(path)
+            return self.read(name, version)
+        writer = writer.format("parquet").option("path", path).bucketBy(bucketing.buckets, *bucketing.by)
+        if bucketing.sort_by:
+            writer = writer.sortBy(*bucketing.sort_by)
+        table = self._table_name(path)
+        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+        writer.saveAsTable(table)
+        spec = {"buckets": bucketing.buckets, "by": list(bucketing.by), "sort_by": list(bucketing.sort_by)}
+        self._fs.write_text(f"{path}/{_BUCKET_MARKER}", json.dumps(spec))
         return self.read(name, version)
 
     def read_or_build(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
