@@ -1,15 +1,20 @@
 """The nightly chain from raw logs to stored reports.
 
-Steps run in a fixed order and each stores its output in the delivery's
+Steps run in dependency order and each stores its output in the delivery's
 table store. A step whose output already has a finished version is skipped,
 so a run that stopped resumes at the first unfinished step, and a rerun over
 the same logs returns the same outputs without recomputing them. The clean
 table is validated before any analysis; a broken promise stops the run.
+
+Steps that do not depend on each other (the audits and the clean build;
+the profiles; the reports) are submitted from separate driver threads, so
+their Spark jobs share the cluster instead of queueing behind each other.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,32 +30,48 @@ SUMMARY_COLUMNS = (
 )
 
 
+def _together(steps: dict[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+    """Run independent steps concurrently; any failure propagates."""
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = {name: pool.submit(fn) for name, fn in steps.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def nightly_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the whole chain for one delivery and return a one-row run summary."""
     d = Delivery(spark, source_dir)
     s = d.settings
     store = d.store
 
-    def step(name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        return store.read_or_build(name, build)
+    def step(name: str, build: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
+        return lambda: store.read_or_build(name, build)
 
-    merged = step(MERGED, lambda: audit.merge_logs(*d.raw_logs()))
-    step("audit_report", lambda: audit.audit_report(merged, s))
-    quarantined = step(QUARANTINE, lambda: cleaning.quarantine_invalid_rows(merged, s))
-    stored_clean = d.store.read(CLEAN) if d.store.has(CLEAN) else d.write_clean()
-    clean = stored_clean.select(*CLEAN_COLUMNS)
-    validation = step("clean_validation", lambda: cleaning.clean_table_validation(clean, s))
+    merged = step(MERGED, lambda: audit.merge_logs(*d.raw_logs()))()
+    first = _together({
+        "audit": step("audit_report", lambda: audit.audit_report(merged, s)),
+        QUARANTINE: step(QUARANTINE, lambda: cleaning.quarantine_invalid_rows(merged, s)),
+        CLEAN: lambda: store.read(CLEAN) if store.has(CLEAN) else d.write_clean(),
+    })
+    quarantined = first[QUARANTINE]
+    clean = first[CLEAN].select(*CLEAN_COLUMNS)
+    validation = step("clean_validation", lambda: cleaning.clean_table_validation(clean, s))()
     failures = cleaning.validation_failures(validation.first())
     if failures:
         raise ValueError(f"clean table breaks its promises: {', '.join(failures)}; analyses not run")
-    step(FEATURES, lambda: profiles.customer_features(clean))
-    segments = step(SEGMENTS, lambda: profiles.user_segments(clean, s))
-    step("report_cohort_retention", lambda: retention.cohort_retention(clean))
-    step("report_segment_cohort_retention", lambda: retention.segment_cohort_retention(clean, segments, s))
-    step("report_retention_by_frequency", lambda: retention.retention_by_frequency(clean, s))
+    second = _together({
+        FEATURES: step(FEATURES, lambda: profiles.customer_features(clean)),
+        SEGMENTS: step(SEGMENTS, lambda: profiles.user_segments(clean, s)),
+    })
+    segments = second[SEGMENTS]
     journey = pathways.journey_pivot(clean, s)
-    step("report_pathway_distribution", lambda: pathways.pathway_distribution(journey))
-    step("report_third_payment_comparison", lambda: pathways.third_payment_comparison(journey))
+    _together({
+        "cohort": step("report_cohort_retention", lambda: retention.cohort_retention(clean)),
+        "segment_cohort": step("report_segment_cohort_retention",
+                               lambda: retention.segment_cohort_retention(clean, segments, s)),
+        "frequency": step("report_retention_by_frequency", lambda: retention.retention_by_frequency(clean, s)),
+        "pathways": step("report_pathway_distribution", lambda: pathways.pathway_distribution(journey)),
+        "third": step("report_third_payment_comparison", lambda: pathways.third_payment_comparison(journey)),
+    })
 
     seg = F.col("customer_segment")
     summary = segments.agg(

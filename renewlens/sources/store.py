@@ -40,7 +40,7 @@ class Bucketing:
 
 # Finished versions never change, so the DataFrame reading one can be reused
 # by every later job of the same session (no new listing or footer reads).
-_READS: dict[tuple[int, str], DataFrame] = {}
+_READS: dict[tuple[str, str], DataFrame] = {}
 
 
 STORAGE_ROOT_CONF = "renewlens.storage.root"
@@ -180,7 +180,7 @@ class TableStore:
         v = self.latest_version(name) if version is None else version
         if v is None:
             raise FileNotFoundError(f"table {name!r} has no finished version under {self.root}")
-        key = (id(self.spark), self.path(name, v))
+        key = (self.spark.sparkContext.applicationId, self.path(name, v))
         if key not in _READS:
             _READS[key] = self._load(key[1])
         return _READS[key]

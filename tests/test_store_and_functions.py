@@ -64,3 +64,23 @@ def test_global_rank_and_equal_groups_match_ntile(spark):
     sizes = [sum(1 for r in rows if r.g == g) for g in range(1, 6)]
     assert sizes == [201, 201, 201, 200, 200]
     assert [r.v for r in rows] == sorted(r.v for r in rows)
+
+
+def test_bucketed_table_is_reregistered_from_its_files(spark):
+    from renewlens.sources import store as store_module
+    from renewlens.sources.store import Bucketing
+
+    st = TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    df = spark.range(200).select(F.concat(F.lit("u"), (F.col("id") % 17).cast("string")).alias("msno"),
+                                 F.col("id").alias("n"))
+    st.write(df, "b", bucketing=Bucketing(4, ("msno",), ("msno", "n")))
+    path = st.path("b", 1)
+    table = st._table_name(path)
+    # Forget the catalog entry and the cached read, as a new session would.
+    spark.sql(f"DROP TABLE {table}")
+    store_module._READS.clear()
+    again = st.read("b")
+    assert spark.catalog.tableExists(table)
+    assert again.count() == 200
+    plan = again.groupBy("msno").count()._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning(msno" not in plan
