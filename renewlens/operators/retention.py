@@ -133,32 +133,35 @@ def retention_by_frequency(clean: DataFrame, settings: Settings = DEFAULTS) -> D
     ).orderBy("total_freq")
 
 
-def retention_matrix(retention: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def retention_matrix(retention: DataFrame, settings: Settings = DEFAULTS,
+                     keys: tuple[str, ...] = (), cohort_col: str = "first_cohort_month") -> DataFrame:
     """Cohort retention as a heatmap table: one row per cohort, ``m0``..``mK``.
 
     ``mK`` is the rate K months after the cohort month, 0.0 for a month with
     no active user up to the latest activity month E, and null after E. The
-    input is :func:`cohort_retention`'s grid, which is small.
+    input is :func:`cohort_retention`'s grid, or with ``keys=("customer_segment",)``
+    and ``cohort_col="cohort_month"`` that of :func:`segment_cohort_retention`;
+    both are small.
     """
     months = list(range(settings.matrix_months + 1))
     latest = retention.select(F.max("activity_month")).scalar()
-    offset = F.months_between("activity_month", "first_cohort_month").cast("int")
+    offset = F.months_between("activity_month", cohort_col).cast("int")
     wide = (
         retention.withColumn("_offset", offset)
         .where(F.col("_offset") <= settings.matrix_months)
-        .groupBy("first_cohort_month")
+        .groupBy(*keys, cohort_col)
         .pivot("_offset", months)
         .agg(F.first("retention_rate_pct"))
     )
     cols = []
     for k in months:
-        month = F.add_months(F.col("first_cohort_month"), k)
+        month = F.add_months(F.col(cohort_col), k)
         cols.append(
             F.when(month > latest, F.lit(None).cast("double"))
             .otherwise(F.coalesce(F.col(str(k)), F.lit(0.0)))
             .alias(f"m{k}")
         )
-    return wide.select("first_cohort_month", *cols)
+    return wide.select(*keys, cohort_col, *cols)
 
 
 def retention_milestones(curve: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
