@@ -184,7 +184,10 @@ def stored_clean_from_merged(merged: DataFrame, settings: Settings = DEFAULTS) -
     Keeping the billed expiry lets later corrections be ranked against the
     stored winner of a day exactly as against the original rows.
     """
-    kept = dedup_closest_term(filter_valid(merged, settings), settings)
+    return _stored_layout(dedup_closest_term(filter_valid(merged, settings), settings))
+
+
+def _stored_layout(kept: DataFrame) -> DataFrame:
     return kept.select(
         *[c for c in CLEAN_COLUMNS if c != "expire_date"],
         repaired_expiry().alias("expire_date"),
@@ -195,22 +198,26 @@ def stored_clean_from_merged(merged: DataFrame, settings: Settings = DEFAULTS) -
 def merge_corrections(stored: DataFrame, corrections: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Stored clean table (with billed expiry) after bringing in more raw rows.
 
-    The stored row of a day is the winner among the earlier valid rows, and
-    the ranking is a total order, so the winner among it and the valid new
-    rows is the winner over all rows ever received. Merging the same rows
-    again changes nothing. The result has the stored layout.
+    Only the (user, day) keys that valid new rows touch are re-ranked: the
+    stored row of such a day is the winner among the earlier valid rows and
+    the ranking is a total order, so the winner among it and the new rows is
+    the winner over all rows ever received. Every other stored row is kept
+    as it is. Merging the same rows again changes nothing.
+
+    Both joins are keyed by (user, day). On a stored table bucketed by user
+    (and with ``spark.sql.requireAllClusterKeysForCoPartition`` off, see
+    :func:`renewlens.plans.delivery.Delivery.write_corrected_clean`) only the
+    new rows are shuffled; the stored table is read in place.
     """
-    previous = stored.select(
+    fresh = filter_valid(corrections.select(*RAW_COLUMNS), settings)
+    touched = fresh.select(*CLEAN_KEY).distinct()
+    untouched = stored.join(touched, list(CLEAN_KEY), "left_anti")
+    previous = stored.join(touched, list(CLEAN_KEY), "left_semi").select(
         *[c for c in CLEAN_COLUMNS if c != "expire_date"],
         F.col(BILLED_EXPIRE).alias("expire_date"),
     ).select(*CLEAN_COLUMNS)
-    fresh = filter_valid(corrections.select(*RAW_COLUMNS), settings)
-    kept = dedup_closest_term(previous.unionByName(fresh), settings)
-    return kept.select(
-        *[c for c in CLEAN_COLUMNS if c != "expire_date"],
-        repaired_expiry().alias("expire_date"),
-        F.col("expire_date").alias(BILLED_EXPIRE),
-    ).select(*CLEAN_COLUMNS, BILLED_EXPIRE)
+    winners = _stored_layout(dedup_closest_term(previous.unionByName(fresh), settings))
+    return untouched.select(*CLEAN_COLUMNS, BILLED_EXPIRE).unionByName(winners)
 
 
 def expiry_repair_report(kept: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ changed input file leads to fresh tables.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,25 @@ FEATURES = "customer_features"
 QUARANTINE = "quarantined_rows"
 
 
+@contextmanager
+def _co_partition_on_user(spark: SparkSession):
+    """Let joins on (user, day) reuse a table's partitioning by user alone.
+
+    Scoped to one write: with the setting off, a side already hash-bucketed
+    by user satisfies a join on (user, day), so only the other side moves.
+    """
+    key = "spark.sql.requireAllClusterKeysForCoPartition"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "false")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 class Delivery:
     """The main and second logs of a folder, with their stored derived tables."""
 
@@ -104,7 +124,8 @@ class Delivery:
         current = (self.corrected_store.read(CLEAN) if self.corrected_store.has(CLEAN)
                    else self.stored_clean())
         merged = cleaning.merge_corrections(current, self.late_log(), self.settings)
-        return self.corrected_store.write(merged, CLEAN, bucketing=self.clean_layout())
+        with _co_partition_on_user(self.spark):
+            return self.corrected_store.write(merged, CLEAN, bucketing=self.clean_layout())
 
     def corrected_clean(self) -> DataFrame:
         if self.corrected_store.has(CLEAN):

@@ -64,3 +64,25 @@ def test_no_python_in_job_plans(spark, job):
 def test_top_spenders_is_a_distributed_top_k(spark):
     plan = _plan(profiles.top_spenders(Delivery(spark, data_dir("sf0.001")).clean()))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_corrections_merge_reads_the_stored_table_in_place(spark):
+    import uuid
+
+    from renewlens.plans.delivery import _co_partition_on_user
+    from renewlens.sources.store import STORAGE_ROOT_CONF
+
+    base = spark.sparkContext.getCheckpointDir()
+    spark.conf.set(STORAGE_ROOT_CONF, f"{base}/plan-merge-{uuid.uuid4().hex[:8]}")
+    try:
+        d = Delivery(spark, data_dir("sf0.001"))
+        merged = cleaning.merge_corrections(d.stored_clean(), d.late_log())
+        with _co_partition_on_user(spark):
+            lines = _plan(merged).splitlines()
+    finally:
+        spark.conf.unset(STORAGE_ROOT_CONF)
+    scans = [i for i, ln in enumerate(lines) if "FileScan parquet spark_catalog" in ln]
+    assert scans
+    for i in scans:
+        parent = lines[i - 1]
+        assert "Exchange" not in parent, parent
