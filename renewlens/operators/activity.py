@@ -122,6 +122,31 @@ def cancellation_rate_by_month(clean: DataFrame) -> DataFrame:
     ).orderBy("activity_month")
 
 
+def churn_after_cancellation(clean: DataFrame) -> DataFrame:
+    """Per month of cancellation: cancelling users and the share who never paid again.
+
+    A user counts in a month when one of their clean rows in it cancels; they
+    churned there when none of their rows on a later day than their last
+    cancellation of the month paid more than zero. Both inputs are partial
+    per-user aggregates (last cancel day per user and month, last paid day per
+    user), so no group holds more than a user's months, whatever the skew.
+    """
+    cancels = clean.where(F.col("is_cancel") == 1).groupBy(
+        "msno", month_start("tran_date").alias("cancel_month")
+    ).agg(F.max("tran_date").alias("_last_cancel"))
+    paid = clean.where(F.col("actual_amount_paid") > 0).groupBy("msno").agg(
+        F.max("tran_date").alias("_last_paid")
+    )
+    churned = F.col("_last_paid").isNull() | (F.col("_last_paid") <= F.col("_last_cancel"))
+    per_month = cancels.join(paid, "msno", "left").groupBy("cancel_month").agg(
+        F.count(F.lit(1)).alias("cancelling_users"),
+        F.count_if(churned).alias("churned_users"),
+    )
+    return per_month.withColumn(
+        "churn_rate_pct", pct("churned_users", "cancelling_users")
+    ).orderBy("cancel_month")
+
+
 def monthly_revenue(clean: DataFrame) -> DataFrame:
     """Per month: active and paying users, rows, free rows and amount paid.
 
@@ -230,6 +255,21 @@ SELECT CAST(date_trunc('month', tran_date) AS DATE) AS activity_month, count(*)
        """ + pct_sql("count(*) FILTER (WHERE is_cancel = 1)", "count(*)") + """ AS cancel_rate_pct
 FROM clean GROUP BY 1 ORDER BY 1"""
 
+CHURN_AFTER_CANCELLATION_SQL = "WITH " + CLEAN_TABLE_SQL + """,
+c AS (
+    SELECT msno, CAST(date_trunc('month', tran_date) AS DATE) AS cancel_month, max(tran_date) AS last_cancel
+    FROM clean WHERE is_cancel = 1 GROUP BY 1, 2
+),
+m AS (
+    SELECT c.cancel_month,
+           NOT EXISTS (SELECT 1 FROM clean x WHERE x.msno = c.msno AND x.tran_date > c.last_cancel
+                       AND x.actual_amount_paid > 0) AS churned
+    FROM c
+)
+SELECT cancel_month, count(*) AS cancelling_users, count(*) FILTER (WHERE churned) AS churned_users,
+       """ + pct_sql("count(*) FILTER (WHERE churned)", "count(*)") + """ AS churn_rate_pct
+FROM m GROUP BY 1 ORDER BY 1"""
+
 MONTHLY_REVENUE_SQL = "WITH " + CLEAN_TABLE_SQL + """
 SELECT CAST(date_trunc('month', tran_date) AS DATE) AS activity_month,
        count(DISTINCT msno) AS active_users,

@@ -51,6 +51,23 @@ def late_arrival_impact(old_clean: DataFrame, new_clean: DataFrame, settings: Se
     return both.where(~same).select("msno", "old_cohort_month", "new_cohort_month", "old_segment", "new_segment")
 
 
+def segment_transition_matrix(old_clean: DataFrame, new_clean: DataFrame,
+                              settings: Settings = DEFAULTS) -> DataFrame:
+    """Users per (segment before, segment after) merging the late corrections.
+
+    Every user of either table counts once, staying users on the diagonal; a
+    user only in the merged table has a null old segment. Per-user segments
+    come from partial aggregates of both tables and meet in a full outer join
+    on the user, so the result is a handful of rows however many users move.
+    """
+    old = _cohort_and_segment(old_clean, settings, "old").select("msno", "old_segment")
+    new = _cohort_and_segment(new_clean, settings, "new").select("msno", "new_segment")
+    pairs = old.join(new, "msno", "full_outer").groupBy("old_segment", "new_segment").agg(
+        F.count(F.lit(1)).alias("users")
+    )
+    return pairs.orderBy(F.col("old_segment").asc_nulls_first(), F.col("new_segment").asc_nulls_first())
+
+
 def refresh_customer_features(features: DataFrame, new_clean: DataFrame, corrections: DataFrame) -> DataFrame:
     """Customer features after corrections: recomputed for touched users only.
 
@@ -89,3 +106,10 @@ SELECT coalesce(o.msno, n.msno) AS msno, o.c AS old_cohort_month, n.c AS new_coh
        o.s AS old_segment, n.s AS new_segment
 FROM o FULL OUTER JOIN n ON o.msno = n.msno
 WHERE o.c IS DISTINCT FROM n.c OR o.s IS DISTINCT FROM n.s"""
+
+SEGMENT_TRANSITION_MATRIX_SQL = "WITH " + clean_table_sql(MAIN_LOGS, "old_") + ",\n" + clean_table_sql(ALL_LOGS, "new_") + """,
+o AS (SELECT msno, """ + SEGMENT_SQL.format(f="count(*)") + """ AS s FROM old_clean GROUP BY msno),
+n AS (SELECT msno, """ + SEGMENT_SQL.format(f="count(*)") + """ AS s FROM new_clean GROUP BY msno)
+SELECT o.s AS old_segment, n.s AS new_segment, count(*) AS users
+FROM o FULL OUTER JOIN n ON o.msno = n.msno
+GROUP BY 1, 2 ORDER BY 1 NULLS FIRST, 2 NULLS FIRST"""

@@ -112,6 +112,31 @@ def segment_cohort_retention(clean: DataFrame, segments: DataFrame | None = None
     ).orderBy("customer_segment", "cohort_month", "activity_month")
 
 
+def cohort_retention_by_plan(clean: DataFrame) -> DataFrame:
+    """Cohort retention split by the plan length of each user's first clean row.
+
+    A user has one clean row per day, so the first row is unique; a null plan
+    length is its own group. One per-user aggregate (cohort, first plan and
+    the set of active months, bounded by the months of the span) feeds the
+    same grid as :func:`cohort_retention`, keyed also by the first plan.
+    """
+    users = clean.groupBy("msno").agg(
+        month_start("min(tran_date)").alias("cohort_month"),
+        F.min_by("payment_plan_days", "tran_date").alias("first_plan_days"),
+        F.collect_set(month_start("tran_date")).alias("_months"),
+    )
+    active = users.select("msno", "first_plan_days", "cohort_month", F.explode("_months").alias("activity_month"))
+    grid = _retention_grid(active, ["first_plan_days"])
+    return grid.select(
+        "first_plan_days",
+        "cohort_month",
+        "activity_month",
+        F.col("active_users").alias("retained_users"),
+        "initial_users",
+        pct("active_users", "initial_users").alias("retention_rate_pct"),
+    ).orderBy(F.col("first_plan_days").asc_nulls_first(), "cohort_month", "activity_month")
+
+
 def user_lifespan(clean: DataFrame) -> DataFrame:
     """Per user: number of clean rows and days from first to last."""
     return user_totals(clean).select(
@@ -302,6 +327,26 @@ SELECT g.customer_segment, g.cohort_month, g.activity_month, g.n AS active_users
 FROM grid g JOIN base b USING (customer_segment, cohort_month)
 ORDER BY 1, 2, 3"""
 
+COHORT_RETENTION_BY_PLAN_SQL = "WITH " + CLEAN_TABLE_SQL + """,
+u AS (
+    SELECT msno, CAST(date_trunc('month', min(tran_date)) AS DATE) AS cohort_month,
+           arg_min_null(payment_plan_days, tran_date) AS first_plan_days
+    FROM clean GROUP BY msno
+),
+act AS (
+    SELECT DISTINCT c.msno, u.first_plan_days, u.cohort_month,
+           CAST(date_trunc('month', c.tran_date) AS DATE) AS activity_month
+    FROM clean c JOIN u USING (msno)
+),
+grid AS (SELECT first_plan_days, cohort_month, activity_month, count(*) AS n FROM act GROUP BY 1, 2, 3),
+base AS (SELECT first_plan_days, cohort_month, n AS initial_users FROM grid
+         WHERE activity_month = cohort_month)
+SELECT g.first_plan_days, g.cohort_month, g.activity_month, g.n AS retained_users, b.initial_users,
+       """ + pct_sql("g.n", "b.initial_users") + """ AS retention_rate_pct
+FROM grid g JOIN base b
+  ON g.first_plan_days IS NOT DISTINCT FROM b.first_plan_days AND g.cohort_month = b.cohort_month
+ORDER BY 1 NULLS FIRST, 2, 3"""
+
 USER_LIFESPAN_SQL = "WITH " + USER_TOTALS_SQL + """
 SELECT msno, frequency AS total_freq, lifespan_days FROM users"""
 

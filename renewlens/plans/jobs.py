@@ -200,6 +200,10 @@ def segment_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     return retention.segment_cohort_retention(d.clean(), d.segments(), d.settings)
 
 
+def cohort_retention_by_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    return retention.cohort_retention_by_plan(Delivery(spark, source_dir).clean())
+
+
 def user_lifespan(spark: SparkSession, source_dir: str) -> DataFrame:
     return retention.user_lifespan(Delivery(spark, source_dir).clean())
 
@@ -284,6 +288,10 @@ def cancellation_rate_by_month(spark: SparkSession, source_dir: str) -> DataFram
     return activity.cancellation_rate_by_month(Delivery(spark, source_dir).clean())
 
 
+def churn_after_cancellation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return activity.churn_after_cancellation(Delivery(spark, source_dir).clean())
+
+
 def monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     return activity.monthly_revenue(Delivery(spark, source_dir).clean())
 
@@ -335,3 +343,8 @@ def late_arrival_delay(spark: SparkSession, source_dir: str) -> DataFrame:
 def late_arrival_impact(spark: SparkSession, source_dir: str) -> DataFrame:
     d = Delivery(spark, source_dir)
     return corrections.late_arrival_impact(d.clean(), d.corrected_clean(), d.settings)
+
+
+def segment_transition_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    d = Delivery(spark, source_dir)
+    return corrections.segment_transition_matrix(d.clean(), d.corrected_clean(), d.settings)

@@ -50,6 +50,7 @@ CASES = [
     (jobs.user_cohorts, retention.USER_COHORTS_SQL),
     (jobs.cohort_retention, retention.COHORT_RETENTION_SQL),
     (jobs.segment_cohort_retention, retention.SEGMENT_COHORT_RETENTION_SQL),
+    (jobs.cohort_retention_by_plan, retention.COHORT_RETENTION_BY_PLAN_SQL),
     (jobs.user_lifespan, retention.USER_LIFESPAN_SQL),
     (jobs.retention_by_frequency, retention.RETENTION_BY_FREQUENCY_SQL),
     (jobs.retention_matrix, retention.RETENTION_MATRIX_SQL),
@@ -70,6 +71,7 @@ CASES = [
     (jobs.renewal_gap_histogram, activity.RENEWAL_GAP_HISTOGRAM_SQL),
     (jobs.price_transition_matrix, activity.PRICE_TRANSITION_MATRIX_SQL),
     (jobs.cancellation_rate_by_month, activity.CANCELLATION_RATE_BY_MONTH_SQL),
+    (jobs.churn_after_cancellation, activity.CHURN_AFTER_CANCELLATION_SQL),
     (jobs.monthly_revenue, activity.MONTHLY_REVENUE_SQL),
     (jobs.segment_monthly_revenue, activity.SEGMENT_MONTHLY_REVENUE_SQL),
     (jobs.payment_method_mix, activity.PAYMENT_METHOD_MIX_SQL),
@@ -77,6 +79,7 @@ CASES = [
     (jobs.refresh_customer_features, corrections.REFRESH_CUSTOMER_FEATURES_SQL),
     (jobs.late_arrival_delay, corrections.LATE_ARRIVAL_DELAY_SQL),
     (jobs.late_arrival_impact, corrections.LATE_ARRIVAL_IMPACT_SQL),
+    (jobs.segment_transition_matrix, corrections.SEGMENT_TRANSITION_MATRIX_SQL),
     (nightly.nightly_refresh, nightly.NIGHTLY_SUMMARY_SQL),
     (billing.streaming_clean_transactions, billing.STREAMING_CLEAN_TRANSACTIONS_SQL),
     (billing.streaming_daily_billing, billing.STREAMING_DAILY_BILLING_SQL),
@@ -86,7 +89,8 @@ CASES = [
 ORDERED = {"cohort_retention", "segment_cohort_retention", "retention_by_frequency", "inverted_gap_histogram",
            "long_free_plan_histogram", "renewal_gap_histogram", "cancellation_rate_by_month",
            "monthly_revenue", "late_arrival_delay", "top_spenders", "retention_by_pathway",
-           "payment_method_mix", "frequency_distribution"}
+           "payment_method_mix", "frequency_distribution", "cohort_retention_by_plan",
+           "churn_after_cancellation", "segment_transition_matrix"}
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
