@@ -12,7 +12,10 @@ bounds any per-user window by the number of days in the data's span.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from renewlens.functions import parse_yyyymmdd
@@ -184,10 +187,11 @@ def stored_clean_from_merged(merged: DataFrame, settings: Settings = DEFAULTS) -
     Keeping the billed expiry lets later corrections be ranked against the
     stored winner of a day exactly as against the original rows.
     """
-    return _stored_layout(dedup_closest_term(filter_valid(merged, settings), settings))
+    return stored_layout(dedup_closest_term(filter_valid(merged, settings), settings))
 
 
-def _stored_layout(kept: DataFrame) -> DataFrame:
+def stored_layout(kept: DataFrame) -> DataFrame:
+    """Kept rows with the expiry repaired, plus the expiry as billed."""
     return kept.select(
         *[c for c in CLEAN_COLUMNS if c != "expire_date"],
         repaired_expiry().alias("expire_date"),
@@ -195,31 +199,69 @@ def _stored_layout(kept: DataFrame) -> DataFrame:
     ).select(*CLEAN_COLUMNS, BILLED_EXPIRE)
 
 
-def merge_corrections(stored: DataFrame, corrections: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Stored clean table (with billed expiry) after bringing in more raw rows.
+def batch_winners(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Valid raw rows reduced to the first of each (user, day) by the ranking.
+
+    The expiry stays as billed (unrepaired), so winners of separate batches
+    can later be ranked against each other: the ranking is a total order,
+    so the first among batch winners is the first among all their rows.
+    """
+    return dedup_closest_term(filter_valid(raw.select(*RAW_COLUMNS), settings), settings)
 
-    Only the (user, day) keys that valid new rows touch are re-ranked: the
-    stored row of such a day is the winner among the earlier valid rows and
-    the ranking is a total order, so the winner among it and the new rows is
-    the winner over all rows ever received. Every other stored row is kept
-    as it is. Merging the same rows again changes nothing.
+
+def merge_valid(stored: DataFrame, fresh: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Stored clean table (with billed expiry) after bringing in valid rows.
+
+    ``fresh`` holds valid rows in the clean columns with the billed expiry.
+    Only the (user, day) keys they touch are re-ranked: the stored row of
+    such a day is the winner among the earlier valid rows and the ranking is
+    a total order, so the winner among it and the fresh rows is the winner
+    over all rows ever received. Every other stored row is kept as it is.
+    Merging the same rows again changes nothing.
 
     Both joins are keyed by (user, day). On a stored table bucketed by user
-    (and with ``spark.sql.requireAllClusterKeysForCoPartition`` off, see
-    :func:`renewlens.plans.delivery.Delivery.write_corrected_clean`) only the
-    new rows are shuffled; the stored table is read in place.
+    (inside :func:`co_partition_on_user`) only the fresh rows are shuffled;
+    the stored table is read in place.
     """
-    fresh = filter_valid(corrections.select(*RAW_COLUMNS), settings)
     touched = fresh.select(*CLEAN_KEY).distinct()
     untouched = stored.join(touched, list(CLEAN_KEY), "left_anti")
     previous = stored.join(touched, list(CLEAN_KEY), "left_semi").select(
         *[c for c in CLEAN_COLUMNS if c != "expire_date"],
         F.col(BILLED_EXPIRE).alias("expire_date"),
     ).select(*CLEAN_COLUMNS)
-    winners = _stored_layout(dedup_closest_term(previous.unionByName(fresh), settings))
+    winners = stored_layout(dedup_closest_term(previous.unionByName(fresh), settings))
     return untouched.select(*CLEAN_COLUMNS, BILLED_EXPIRE).unionByName(winners)
 
 
+def merge_corrections(stored: DataFrame, corrections: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Stored clean table (with billed expiry) after bringing in more raw rows.
+
+    The valid correction rows are merged by :func:`merge_valid`, which
+    re-ranks only the (user, day) keys they touch.
+    """
+    return merge_valid(stored, filter_valid(corrections.select(*RAW_COLUMNS), settings), settings)
+
+
+@contextmanager
+def co_partition_on_user(spark: SparkSession) -> Iterator[None]:
+    """Let joins on (user, day) reuse a table's partitioning by user alone.
+
+    Scoped to one write: with ``spark.sql.requireAllClusterKeysForCoPartition``
+    off, a side already hash-bucketed by user satisfies a join on (user,
+    day), so only the other side moves.
+    """
+    key = "spark.sql.requireAllClusterKeysForCoPartition"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "false")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 def expiry_repair_report(kept: DataFrame) -> DataFrame:
     """One row: deduplicated rows with inverted dates, repaired and left inverted."""
     return kept.agg(

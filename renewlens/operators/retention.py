@@ -62,25 +62,37 @@ def user_cohorts(clean: DataFrame) -> DataFrame:
     return clean.groupBy("msno").agg(month_start("min(tran_date)").alias("cohort_month"))
 
 
-def _retention_grid(active: DataFrame, keys: list[str]) -> DataFrame:
-    """Users per (keys, cohort, month) and the cohort's size from its first month.
-
-    The grid has one row per cohort and active month (per key), so the size
-    window runs over a table bounded by the number of months squared.
-    """
-    grid = active.groupBy(*keys, "cohort_month", "activity_month").agg(
+def _grid_counts(active: DataFrame, keys: list[str]) -> DataFrame:
+    """Users per (keys, cohort, month): a table bounded by the number of months squared."""
+    return active.groupBy(*keys, "cohort_month", "activity_month").agg(
         F.count(F.lit(1)).alias("active_users")
     )
+
+
+def _with_initial(grid: DataFrame, keys: list[str]) -> DataFrame:
+    """Add each cohort's size, its users in its first month, to the grid."""
     cohort = Window.partitionBy(*keys, "cohort_month")
     initial = F.max(F.when(F.col("activity_month") == F.col("cohort_month"), F.col("active_users"))).over(cohort)
     return grid.withColumn("initial_users", initial)
 
 
-def cohort_retention(clean: DataFrame) -> DataFrame:
-    """Share of each monthly cohort that transacts in each later calendar month."""
-    active = user_activity(clean)
-    grid = _retention_grid(active, [])
-    return grid.select(
+def _retention_grid(active: DataFrame, keys: list[str]) -> DataFrame:
+    """Users per (keys, cohort, month) and the cohort's size from its first month."""
+    return _with_initial(_grid_counts(active, keys), keys)
+
+
+def cohort_grid(clean: DataFrame) -> DataFrame:
+    """Users per (cohort month, activity month) of a clean table.
+
+    Counts of disjoint user sets add up, so the grid of a whole table is the
+    sum of the grids of any split of its users (by user).
+    """
+    return _grid_counts(user_activity(clean), [])
+
+
+def retention_from_grid(grid: DataFrame) -> DataFrame:
+    """The cohort retention report from a grid of :func:`cohort_grid`."""
+    return _with_initial(grid, []).select(
         F.col("cohort_month").alias("first_cohort_month"),
         "activity_month",
         F.col("active_users").alias("retained_users"),
@@ -89,6 +101,11 @@ def cohort_retention(clean: DataFrame) -> DataFrame:
     ).orderBy("first_cohort_month", "activity_month")
 
 
+def cohort_retention(clean: DataFrame) -> DataFrame:
+    """Share of each monthly cohort that transacts in each later calendar month."""
+    return retention_from_grid(cohort_grid(clean))
+
+
 def segment_cohort_retention(clean: DataFrame, segments: DataFrame | None = None,
                              settings: Settings = DEFAULTS) -> DataFrame:
     """Cohort retention within each frequency segment.

@@ -8,7 +8,6 @@ changed input file leads to fresh tables.
 
 from __future__ import annotations
 
-from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,23 +25,15 @@ FEATURES = "customer_features"
 QUARANTINE = "quarantined_rows"
 
 
-@contextmanager
-def _co_partition_on_user(spark: SparkSession):
-    """Let joins on (user, day) reuse a table's partitioning by user alone.
+def clean_layout(spark: SparkSession, settings: Settings = DEFAULTS) -> Bucketing:
+    """Layout of stored clean tables: bucketed by user, sorted by user and day.
 
-    Scoped to one write: with the setting off, a side already hash-bucketed
-    by user satisfies a join on (user, day), so only the other side moves.
+    Every per-user report then reads the table already partitioned by user
+    and skips the shuffle. The bucket count defaults to the session's
+    shuffle partitions.
     """
-    key = "spark.sql.requireAllClusterKeysForCoPartition"
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, "false")
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
+    buckets = settings.clean_table_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return Bucketing(buckets, ("msno",), ("msno", "tran_date"))
 
 
 class Delivery:
@@ -82,14 +73,7 @@ class Delivery:
         return self.store.read_or_build(MERGED, lambda: audit.merge_logs(*self.raw_logs()))
 
     def clean_layout(self) -> Bucketing:
-        """Layout of stored clean tables: bucketed by user, sorted by user and day.
-
-        Every per-user report then reads the table already partitioned by
-        user and skips the shuffle. The bucket count defaults to the
-        session's shuffle partitions.
-        """
-        buckets = self.settings.clean_table_buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        return Bucketing(buckets, ("msno",), ("msno", "tran_date"))
+        return clean_layout(self.spark, self.settings)
 
     def _build_clean(self) -> DataFrame:
         return cleaning.stored_clean_from_merged(self.merged(), self.settings)
@@ -124,7 +108,7 @@ class Delivery:
         current = (self.corrected_store.read(CLEAN) if self.corrected_store.has(CLEAN)
                    else self.stored_clean())
         merged = cleaning.merge_corrections(current, self.late_log(), self.settings)
-        with _co_partition_on_user(self.spark):
+        with cleaning.co_partition_on_user(self.spark):
             return self.corrected_store.write(merged, CLEAN, bucketing=self.clean_layout())
 
     def corrected_clean(self) -> DataFrame:

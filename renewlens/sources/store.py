@@ -169,8 +169,12 @@ class TableStore:
     def is_complete(self, name: str, version: int) -> bool:
         return self._fs.exists(self.path(name, version) + "/_SUCCESS")
 
+    def finished_versions(self, name: str) -> list[int]:
+        """Versions of ``name`` whose write finished, oldest first."""
+        return [v for v in self._versions(name) if self.is_complete(name, v)]
+
     def latest_version(self, name: str) -> int | None:
-        done = [v for v in self._versions(name) if self.is_complete(name, v)]
+        done = self.finished_versions(name)
         return done[-1] if done else None
 
     def has(self, name: str) -> bool:

@@ -6,8 +6,13 @@ table version numbered after the batch id, and a version that is already
 finished is not written again, so a batch replayed after a restart (same
 id, same rows, from the checkpointed source offsets) changes nothing: no
 loss, no double counting. Merges are order-free (a total-order top-1, or
-recomputation of the touched days), so the final tables do not depend on
+sums of per-day and per-cohort increments), so the final tables do not depend on
 arrival order or batch boundaries.
+
+The clean table is merged on read: a batch stores only its own winners
+per (user, day), and readers merge them into the latest compacted base
+(see :func:`current_clean`), so a batch costs work in proportion to its
+own rows, not to the table.
 """
 
 from __future__ import annotations
@@ -23,11 +28,14 @@ from renewlens.operators.audit import ALL_LOGS, merged_log_sql
 from renewlens.operators.cleaning import CLEAN_TABLE_SQL, clean_table_sql
 from renewlens.operators.retention import COHORT_RETENTION_SQL
 from renewlens.schema import BILLED_EXPIRE, CLEAN_COLUMNS, RAW_COLUMNS, RAW_SCHEMA
+from renewlens.plans.delivery import clean_layout
 from renewlens.settings import DEFAULTS, Settings
 from renewlens.sources import LogPaths, TableStore
 from renewlens.sources.store import HadoopFiles
 
 STREAM_CLEAN = "stream_clean_transactions"
+STREAM_CLEAN_BATCHES = "stream_clean_batches"
+STREAM_COHORT_GRID = "stream_cohort_grid"
 STREAM_DAY_RECORDS = "stream_day_records"
 STREAM_DAY_USERS = "stream_day_users"
 STREAM_COHORTS = "stream_cohort_retention"
@@ -57,45 +65,112 @@ def billing_stream(spark: SparkSession, paths: list[str], max_files_per_trigger:
     return reduce(DataFrame.unionByName, streams)
 
 
-def _empty_clean(spark: SparkSession) -> DataFrame:
-    schema = "msno string, payment_method_id int, payment_plan_days int, plan_list_price int, " \
-             "actual_amount_paid int, is_auto_renew int, is_cancel int, tran_date date, " \
-             f"expire_date date, {BILLED_EXPIRE} date"
-    return spark.createDataFrame([], schema)
+def _stored_clean_schema() -> str:
+    return "msno string, payment_method_id int, payment_plan_days int, plan_list_price int, " \
+           "actual_amount_paid int, is_auto_renew int, is_cancel int, tran_date date, " \
+           f"expire_date date, {BILLED_EXPIRE} date"
+
+
+def current_clean(store: TableStore, upto: int | None = None, settings: Settings = DEFAULTS) -> DataFrame:
+    """The streamed clean table (with billed expiry) after micro-batch version ``upto``.
+
+    The table is the latest compacted base plus the winners of every later
+    micro-batch, merged on read: only the batch winners are shuffled, the
+    base (bucketed by user) is read in place. With ``upto`` left out, every
+    finished batch counts.
+    """
+    spark = store.spark
+    bases = [v for v in store.finished_versions(STREAM_CLEAN) if upto is None or v <= upto]
+    base_v = bases[-1] if bases else 0
+    parts = [v for v in store.finished_versions(STREAM_CLEAN_BATCHES)
+             if v > base_v and (upto is None or v <= upto)]
+    base = store.read(STREAM_CLEAN, base_v) if base_v else None
+    if not parts:
+        return base if base is not None else spark.createDataFrame([], _stored_clean_schema())
+    fresh = reduce(DataFrame.unionByName, [store.read(STREAM_CLEAN_BATCHES, v) for v in parts])
+    if base is None:
+        return cleaning.stored_layout(cleaning.dedup_closest_term(fresh, settings))
+    return cleaning.merge_valid(base, fresh, settings)
+
+
+def _record_batch(store: TableStore, batch: DataFrame, version: int, settings: Settings) -> None:
+    """Store the batch's winners as version ``version``; compact every few batches.
+
+    A batch costs one shuffle of its own rows; a compaction folds the
+    batches since the last base into a new base, so reads merge at most
+    ``stream_compact_every`` small batch tables into it.
+    """
+    store.write(cleaning.batch_winners(batch, settings), STREAM_CLEAN_BATCHES, version)
+    if version % settings.stream_compact_every == 0:
+        compact_clean(store, version, settings)
 
 
-def _merge_clean_batch(store: TableStore, batch: DataFrame, epoch: int, settings: Settings) -> DataFrame:
-    version = epoch + 1
-    if store.is_complete(STREAM_CLEAN, version):
-        return store.read(STREAM_CLEAN, version)
-    current = store.read(STREAM_CLEAN) if store.has(STREAM_CLEAN) else _empty_clean(batch.sparkSession)
-    return store.write(cleaning.merge_corrections(current, batch, settings), STREAM_CLEAN, version)
+def compact_clean(store: TableStore, upto: int | None = None, settings: Settings = DEFAULTS) -> DataFrame:
+    """Write the streamed clean table after batch ``upto`` (default: the latest) as a new base."""
+    if upto is None:
+        upto = max(store.finished_versions(STREAM_CLEAN_BATCHES), default=0)
+    if store.is_complete(STREAM_CLEAN, upto):
+        return store.read(STREAM_CLEAN, upto)
+    merged = current_clean(store, upto, settings)
+    with cleaning.co_partition_on_user(store.spark):
+        return store.write(merged, STREAM_CLEAN, upto, bucketing=clean_layout(store.spark, settings))
 
 
 def start_clean_stream(stream: DataFrame, store: TableStore, checkpoint: str,
                        settings: Settings = DEFAULTS, available_now: bool = True) -> StreamingQuery:
-    """Keep the clean table of all streamed records current in ``store``."""
+    """Keep the clean table of all streamed records current in ``store``.
+
+    Read it with :func:`current_clean`.
+    """
     def sink(batch: DataFrame, epoch: int) -> None:
-        _merge_clean_batch(store, batch, epoch, settings)
+        _record_batch(store, batch, epoch + 1, settings)
 
     writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
+def _grid_delta(store: TableStore, grid: DataFrame | None, since: int, upto: int, settings: Settings) -> DataFrame:
+    """The cohort grid after batch ``upto`` from the grid after batch ``since``.
+
+    Only users with a valid row in the batches in between can change cohort
+    or active months, so their counts under the old table are taken away
+    and their counts under the new one added; user counts of disjoint user
+    sets add up. The touched users are a per-user key set joined (semi) on
+    the user, never broadcast, as it grows with the batches.
+    """
+    parts = [v for v in store.finished_versions(STREAM_CLEAN_BATCHES) if since < v <= upto]
+    touched = reduce(DataFrame.unionByName, [store.read(STREAM_CLEAN_BATCHES, v).select("msno") for v in parts])
+    touched = touched.distinct()
+    new = retention.cohort_grid(current_clean(store, upto, settings).join(touched, "msno", "left_semi"))
+    if grid is None:
+        return new
+    old = retention.cohort_grid(current_clean(store, since, settings).join(touched, "msno", "left_semi"))
+    keys = ["cohort_month", "activity_month"]
+    changes = grid.unionByName(old.withColumn("active_users", -F.col("active_users"))).unionByName(new)
+    summed = changes.groupBy(*keys).agg(F.sum("active_users").alias("active_users"))
+    return summed.where(F.col("active_users") != 0).select(*keys, "active_users")
+
+
 def start_cohort_stream(stream: DataFrame, store: TableStore, checkpoint: str,
                         settings: Settings = DEFAULTS, available_now: bool = True) -> StreamingQuery:
     """Keep the clean table and the cohort retention report current in ``store``.
 
-    A late record can move a user to an earlier cohort, so the report is
-    rebuilt from the updated clean table after each batch; the report is
-    small (cohorts by months).
+    A late record can move a user to an earlier cohort, so each batch
+    recounts its touched users under the old and the new clean table and
+    applies the difference to the stored grid (bounded by months squared);
+    untouched users are never regrouped. The report is derived from the grid.
     """
     def sink(batch: DataFrame, epoch: int) -> None:
-        clean = _merge_clean_batch(store, batch, epoch, settings).select(*CLEAN_COLUMNS)
         version = epoch + 1
-        if not store.is_complete(STREAM_COHORTS, version):
-            store.write(retention.cohort_retention(clean), STREAM_COHORTS, version)
+        _record_batch(store, batch, version, settings)
+        if store.is_complete(STREAM_COHORT_GRID, version):
+            return
+        earlier = [v for v in store.finished_versions(STREAM_COHORT_GRID) if v < version]
+        since = earlier[-1] if earlier else 0
+        grid = store.read(STREAM_COHORT_GRID, since) if since else None
+        grid = store.write(_grid_delta(store, grid, since, version, settings), STREAM_COHORT_GRID, version)
+        store.write(retention.retention_from_grid(grid), STREAM_COHORTS, version)
 
     writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -186,7 +261,7 @@ def streaming_clean_transactions(spark: SparkSession, source_dir: str) -> DataFr
     store, inputs = _stream_store(spark, source_dir)
     query = start_clean_stream(billing_stream(spark, inputs), store, store.root + "/_checkpoints/clean")
     query.awaitTermination()
-    return store.read(STREAM_CLEAN).select(*CLEAN_COLUMNS)
+    return current_clean(store).select(*CLEAN_COLUMNS)
 
 
 def streaming_daily_billing(spark: SparkSession, source_dir: str) -> DataFrame:

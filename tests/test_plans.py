@@ -69,7 +69,6 @@ def test_top_spenders_is_a_distributed_top_k(spark):
 def test_corrections_merge_reads_the_stored_table_in_place(spark):
     import uuid
 
-    from renewlens.plans.delivery import _co_partition_on_user
     from renewlens.sources.store import STORAGE_ROOT_CONF
 
     base = spark.sparkContext.getCheckpointDir()
@@ -77,7 +76,7 @@ def test_corrections_merge_reads_the_stored_table_in_place(spark):
     try:
         d = Delivery(spark, data_dir("sf0.001"))
         merged = cleaning.merge_corrections(d.stored_clean(), d.late_log())
-        with _co_partition_on_user(spark):
+        with cleaning.co_partition_on_user(spark):
             lines = _plan(merged).splitlines()
     finally:
         spark.conf.unset(STORAGE_ROOT_CONF)

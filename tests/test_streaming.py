@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import os
+import shutil
 import tempfile
 
+import pytest
+
 from renewlens.operators import audit, cleaning, retention
 from renewlens.schema import CLEAN_COLUMNS
+from renewlens.settings import Settings
 from renewlens.sources import LogPaths, TableStore, read_log
 from renewlens.streaming import billing
 from tests.conftest import data_dir
@@ -21,6 +26,20 @@ def _batch_clean(spark, paths):
     return cleaning.clean_from_merged(audit.merge_logs(*logs))
 
 
+def _one_folder(paths):
+    """Copies of the logs in one new folder, oldest first in the given order.
+
+    A file stream over one folder with one file per trigger then takes each
+    log as its own micro-batch.
+    """
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for i, p in enumerate(paths):
+        target = os.path.join(folder, f"log-{i}.parquet")
+        shutil.copyfile(p, target)
+        os.utime(target, (1_000_000 + i * 100, 1_000_000 + i * 100))
+    return folder
+
+
 def _fresh_store(spark):
     return TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
 
@@ -30,30 +49,48 @@ def test_clean_stream_is_independent_of_order_and_batching(spark):
     expected = rowset(_batch_clean(spark, [lp.main, lp.second, lp.late]))
     for order in ([lp.late, lp.main, lp.second], [lp.second, lp.late, lp.main]):
         store = _fresh_store(spark)
-        stream = billing.billing_stream(spark, order, max_files_per_trigger=1)
+        stream = billing.billing_stream(spark, [_one_folder(order)], max_files_per_trigger=1)
         q = billing.start_clean_stream(stream, store, store.root + "/_ck")
         q.awaitTermination()
-        got = store.read(billing.STREAM_CLEAN).select(*CLEAN_COLUMNS)
+        got = billing.current_clean(store).select(*CLEAN_COLUMNS)
         assert rowset(got) == expected
 
 
+def test_clean_stream_compacts_without_changing_the_table(spark):
+    lp = LogPaths.in_folder(data_dir("sf0.001"))
+    paths = [lp.second, lp.late, lp.main]
+    expected = rowset(_batch_clean(spark, paths))
+    settings = Settings(stream_compact_every=2)
+    store = _fresh_store(spark)
+    stream = billing.billing_stream(spark, [_one_folder(paths)], max_files_per_trigger=1)
+    billing.start_clean_stream(stream, store, store.root + "/_ck", settings).awaitTermination()
+    assert store.finished_versions(billing.STREAM_CLEAN_BATCHES) == [1, 2, 3]
+    assert store.finished_versions(billing.STREAM_CLEAN) == [2]
+    assert rowset(billing.current_clean(store, settings=settings).select(*CLEAN_COLUMNS)) == expected
+    assert rowset(billing.current_clean(store, 2, settings).select(*CLEAN_COLUMNS)) == rowset(
+        _batch_clean(spark, paths[:2]))
+    billing.compact_clean(store, settings=settings)
+    assert store.finished_versions(billing.STREAM_CLEAN) == [2, 3]
+    assert rowset(store.read(billing.STREAM_CLEAN).select(*CLEAN_COLUMNS)) == expected
+
+
 def test_clean_stream_restart_changes_nothing(spark):
     lp = LogPaths.in_folder(data_dir("sf0.001"))
     store = _fresh_store(spark)
     paths = [lp.main, lp.second, lp.late]
     billing.start_clean_stream(billing.billing_stream(spark, paths), store, store.root + "/_ck").awaitTermination()
-    first = rowset(store.read(billing.STREAM_CLEAN))
-    version = store.latest_version(billing.STREAM_CLEAN)
+    first = rowset(billing.current_clean(store))
+    versions = store.finished_versions(billing.STREAM_CLEAN_BATCHES)
     billing.start_clean_stream(billing.billing_stream(spark, paths), store, store.root + "/_ck").awaitTermination()
-    assert store.latest_version(billing.STREAM_CLEAN) == version
-    assert rowset(store.read(billing.STREAM_CLEAN)) == first
+    assert store.finished_versions(billing.STREAM_CLEAN_BATCHES) == versions
+    assert rowset(billing.current_clean(store)) == first
 
 
 def test_daily_billing_stream_counts_repeats_once(spark):
     lp = LogPaths.in_folder(data_dir("sf0.001"))
     paths = [lp.late, lp.main, lp.second]
     store = _fresh_store(spark)
-    stream = billing.billing_stream(spark, paths, max_files_per_trigger=1)
+    stream = billing.billing_stream(spark, [_one_folder(paths)], max_files_per_trigger=1)
     for q in billing.start_daily_billing_stream(stream, store, store.root + "/_ck"):
         q.awaitTermination()
     merged = audit.merge_logs(*[read_log(spark, p) for p in paths])
@@ -61,11 +98,24 @@ def test_daily_billing_stream_counts_repeats_once(spark):
     assert rowset(billing.read_daily_billing(store)) == expected
 
 
-def test_cohort_stream_matches_batch_report(spark):
+@pytest.mark.parametrize("compact_every", [8, 2])
+def test_cohort_stream_matches_batch_report(spark, compact_every):
     lp = LogPaths.in_folder(data_dir("sf0.001"))
     paths = [lp.late, lp.second, lp.main]
     store = _fresh_store(spark)
-    stream = billing.billing_stream(spark, paths, max_files_per_trigger=1)
-    billing.start_cohort_stream(stream, store, store.root + "/_ck").awaitTermination()
+    stream = billing.billing_stream(spark, [_one_folder(paths)], max_files_per_trigger=1)
+    settings = Settings(stream_compact_every=compact_every)
+    billing.start_cohort_stream(stream, store, store.root + "/_ck", settings).awaitTermination()
+    assert store.finished_versions(billing.STREAM_COHORT_GRID) == [1, 2, 3]
+    expected = rowset(retention.cohort_retention(_batch_clean(spark, paths)))
+    assert rowset(store.read(billing.STREAM_COHORTS)) == expected
+
+
+def test_cohort_stream_on_odd_rows_matches_batch_report(spark):
+    lp = LogPaths.in_folder(data_dir("odd"))
+    paths = [lp.main, lp.late, lp.second]
+    store = _fresh_store(spark)
+    stream = billing.billing_stream(spark, [_one_folder(paths)], max_files_per_trigger=1)
+    billing.start_cohort_stream(stream, store, store.root + "/_ck", Settings(stream_compact_every=2)).awaitTermination()
     expected = rowset(retention.cohort_retention(_batch_clean(spark, paths)))
     assert rowset(store.read(billing.STREAM_COHORTS)) == expected
