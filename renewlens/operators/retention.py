@@ -186,15 +186,16 @@ def retention_matrix(retention: DataFrame, settings: Settings = DEFAULTS,
     both are small.
     """
     months = list(range(settings.matrix_months + 1))
-    latest = retention.select(F.max("activity_month")).scalar()
     offset = F.months_between("activity_month", cohort_col).cast("int")
-    wide = (
-        retention.withColumn("_offset", offset)
-        .where(F.col("_offset") <= settings.matrix_months)
-        .groupBy(*keys, cohort_col)
-        .pivot("_offset", months)
-        .agg(F.first("retention_rate_pct"))
+    # One row per cohort: the rate at each offset, and the cohort's latest
+    # activity month; the latest month overall is a window over these rows
+    # (one per cohort, bounded by the months of the span).
+    wide = retention.withColumn("_offset", offset).groupBy(*keys, cohort_col).agg(
+        *[F.first(F.when(F.col("_offset") == k, F.col("retention_rate_pct")), ignorenulls=True).alias(str(k))
+          for k in months],
+        F.max("activity_month").alias("_latest"),
     )
+    latest = F.max("_latest").over(Window.partitionBy())
     cols = []
     for k in months:
         month = F.add_months(F.col(cohort_col), k)
