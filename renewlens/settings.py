@@ -43,6 +43,8 @@ class Settings:
     rfm_groups: int = 5
     # Hash buckets of the stored clean table (None: the session's shuffle partitions).
     clean_table_buckets: int | None = None
+    # Days after a membership's expiry within which a payment counts as a renewal.
+    churn_window_days: int = 30
     # Micro-batches between compactions of the streamed clean table.
     stream_compact_every: int = 8
     # Relative standard deviation of HyperLogLog distinct counts.

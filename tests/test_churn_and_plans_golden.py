@@ -78,3 +78,37 @@ def test_segment_transition_matrix(raw):
     rows = [tuple(r) for r in corrections.segment_transition_matrix(old, new).collect()]
     assert rows == [(None, SEGMENT_AT_RISK, 1), (SEGMENT_AT_RISK, SEGMENT_AT_RISK, 1),
                     (SEGMENT_AT_RISK, SEGMENT_REGULAR, 1)]
+
+
+# Made-up memberships for churn at expiry; the data's last billing day is 2016-06-30.
+EXPIRY_ROWS = [
+    # renewed 10 days after the January expiry, then churned after the March one
+    _row("e1", "2016-01-01", 99), _row("e1", "2016-02-10", 99),
+    # back only 57 days after the February expiry: churned twice
+    _row("e2", "2016-01-05", 99), _row("e2", "2016-04-01", 99),
+    # expires after the last billing day: open
+    _row("e3", "2016-06-30", 99),
+    # expires 25 days before the last billing day: open
+    _row("e4", "2016-05-06", 99),
+    # two overlapping payments form one spell ending 2016-03-02, renewed on 2016-03-20
+    _row("e5", "2016-01-10", 99), _row("e5", "2016-02-01", 99), _row("e5", "2016-03-20", 99),
+    # next payment exactly 30 days after the expiry counts as a renewal
+    _row("e6", "2016-01-01", 99), _row("e6", "2016-03-01", 99),
+]
+
+
+def month(m):
+    return dt.date(2016, m, 1)
+
+
+def test_expiry_churn_by_month(raw):
+    rows = [tuple(r) for r in activity.expiry_churn_by_month(_clean(raw, EXPIRY_ROWS)).collect()]
+    assert rows == [
+        (month(1), 2, 2, 0, 0, 0.0),
+        (month(2), 1, 0, 1, 0, 100.0),
+        (month(3), 3, 1, 2, 0, 66.67),
+        (month(4), 1, 0, 1, 0, 100.0),
+        (month(5), 1, 0, 1, 0, 100.0),
+        (month(6), 1, 0, 0, 1, None),
+        (month(7), 1, 0, 0, 1, None),
+    ]
