@@ -231,6 +231,11 @@ class TableStore:
         elif self.is_complete(name, version):
             return self.read(name, version)
         path = self.path(name, version)
+        if bucketing is not None:
+            # Hash partitioning by the bucket key into as many partitions as
+            # buckets puts each bucket in one task, so every bucket is one
+            # file instead of one per writing task.
+            df = df.repartition(bucketing.buckets, *bucketing.by)
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)

@@ -84,3 +84,20 @@ def test_bucketed_table_is_reregistered_from_its_files(spark):
     assert again.count() == 200
     plan = again.groupBy("msno").count()._jdf.queryExecution().executedPlan().toString()
     assert "Exchange hashpartitioning(msno" not in plan
+
+
+def test_bucketed_write_stores_one_file_per_bucket(spark):
+    import os
+
+    from renewlens.sources.store import Bucketing
+
+    st = TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    df = spark.range(0, 1000, 1, 6).select(
+        F.concat(F.lit("u"), (F.col("id") % 37).cast("string")).alias("msno"), F.col("id").alias("n")
+    )
+    st.write(df, "b", bucketing=Bucketing(4, ("msno",), ("msno", "n")))
+    files = [f for f in os.listdir(st.path("b", 1)) if f.endswith(".parquet")]
+    assert len(files) == 4
+    bucket_ids = {f.split("_")[-1].split(".")[0] for f in files}
+    assert bucket_ids == {"00000", "00001", "00002", "00003"}
+    assert st.read("b").count() == 1000
