@@ -119,3 +119,21 @@ def test_cohort_stream_on_odd_rows_matches_batch_report(spark):
     billing.start_cohort_stream(stream, store, store.root + "/_ck", Settings(stream_compact_every=2)).awaitTermination()
     expected = rowset(retention.cohort_retention(_batch_clean(spark, paths)))
     assert rowset(store.read(billing.STREAM_COHORTS)) == expected
+
+
+def test_cohort_stream_restart_changes_nothing(spark):
+    lp = LogPaths.in_folder(data_dir("sf0.001"))
+    folder = _one_folder([lp.main, lp.late, lp.second])
+    store = _fresh_store(spark)
+    settings = Settings(stream_compact_every=2)
+
+    def run():
+        stream = billing.billing_stream(spark, [folder], max_files_per_trigger=1)
+        billing.start_cohort_stream(stream, store, store.root + "/_ck", settings).awaitTermination()
+
+    run()
+    grids = store.finished_versions(billing.STREAM_COHORT_GRID)
+    first = rowset(store.read(billing.STREAM_COHORTS))
+    run()
+    assert store.finished_versions(billing.STREAM_COHORT_GRID) == grids
+    assert rowset(store.read(billing.STREAM_COHORTS)) == first
