@@ -147,38 +147,69 @@ def churn_after_cancellation(clean: DataFrame) -> DataFrame:
     ).orderBy("cancel_month")
 
 
-def expiry_churn_by_month(clean: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Per month of membership expiry: memberships renewed, churned and not yet known.
-
-    A membership is a continuous spell (:func:`membership_spells`). It is
-    renewed when the user's next spell starts within ``churn_window_days``
-    after its end, and churned when the next spell starts later or, with no
-    next spell, when the whole window lies on or before the last billing day
-    of the data; otherwise it is still open. The churn rate is over decided
-    memberships. Spells and their successors come from windows partitioned
-    by user on one shuffle; the last billing day is a scalar subquery.
+def _expiry_status(clean: DataFrame, settings: Settings) -> DataFrame:
+    """Each membership spell with its user, rows, expiry month and renewal status.
+
+    A membership is renewed when the user's next spell starts within
+    ``churn_window_days`` after its end, and churned when the next spell
+    starts later or, with no next spell, when the whole window lies on or
+    before the last billing day of the data; otherwise it is still open.
+    Spells and their successors come from windows partitioned by user; the
+    last billing day is a scalar subquery.
     """
     window = settings.churn_window_days
     last_day = clean.select(F.max("tran_date")).scalar()
-    spells = membership_spells(clean)
     next_start = F.lead("spell_start").over(Window.partitionBy("msno").orderBy("spell_no"))
     status = (
         F.when(F.datediff(next_start, F.col("spell_end")) <= window, F.lit("renewed"))
         .when(next_start.isNotNull() | (F.date_add("spell_end", window) <= last_day), F.lit("churned"))
         .otherwise(F.lit("open"))
     )
-    marked = spells.select(month_start("spell_end").alias("expire_month"), status.alias("_status"))
-    per_month = marked.groupBy("expire_month").agg(
+    return membership_spells(clean).select(
+        "msno", "transactions", month_start("spell_end").alias("expire_month"), status.alias("_status")
+    )
+
+
+def _status_counts() -> list:
+    return [
         F.count(F.lit(1)).alias("memberships"),
         F.count_if(F.col("_status") == "renewed").alias("renewed"),
         F.count_if(F.col("_status") == "churned").alias("churned"),
         F.count_if(F.col("_status") == "open").alias("open"),
-    )
+    ]
+
+
+def expiry_churn_by_month(clean: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Per month of membership expiry: memberships renewed, churned and not yet known.
+
+    Memberships are continuous spells (:func:`membership_spells`), marked as
+    :func:`_expiry_status` describes. The churn rate is over decided
+    memberships.
+    """
+    per_month = _expiry_status(clean, settings).groupBy("expire_month").agg(*_status_counts())
     return per_month.withColumn(
         "churn_rate_pct", pct("churned", "renewed + churned")
     ).orderBy("expire_month")
 
 
+def expiry_churn_by_segment(clean: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Churn at membership expiry within each lifetime-frequency segment.
+
+    A user's frequency is the sum of their spells' rows, a window over the
+    user's own spells (the same partitioning as the spells), so segments
+    cost no extra shuffle.
+    """
+    marked = _expiry_status(clean, settings).withColumn(
+        "frequency", F.sum("transactions").over(Window.partitionBy("msno"))
+    )
+    per_segment = marked.groupBy(segment_label("frequency", settings).alias("customer_segment")).agg(
+        *_status_counts()
+    )
+    return per_segment.withColumn(
+        "churn_rate_pct", pct("churned", "renewed + churned")
+    ).orderBy("customer_segment")
+
+
 def monthly_revenue(clean: DataFrame) -> DataFrame:
     """Per month: active and paying users, rows, free rows and amount paid.
 
@@ -302,26 +333,36 @@ SELECT cancel_month, count(*) AS cancelling_users, count(*) FILTER (WHERE churne
        """ + pct_sql("count(*) FILTER (WHERE churned)", "count(*)") + """ AS churn_rate_pct
 FROM m GROUP BY 1 ORDER BY 1"""
 
-EXPIRY_CHURN_BY_MONTH_SQL = "WITH " + SPELLS_CTE_SQL + """,
-s AS (SELECT msno, spell_no, min(tran_date) AS spell_start, max(expire_date) AS spell_end
+EXPIRY_STATUS_CTE_SQL = SPELLS_CTE_SQL + """,
+s AS (SELECT msno, spell_no, min(tran_date) AS spell_start, max(expire_date) AS spell_end,
+             count(*) AS transactions
       FROM spelled GROUP BY msno, spell_no),
 n AS (SELECT *, lead(spell_start) OVER (PARTITION BY msno ORDER BY spell_no) AS next_start FROM s),
 k AS (
-    SELECT CAST(date_trunc('month', spell_end) AS DATE) AS expire_month,
+    SELECT msno, transactions, CAST(date_trunc('month', spell_end) AS DATE) AS expire_month,
            CASE WHEN date_diff('day', spell_end, next_start) <= 30 THEN 'renewed'
                 WHEN next_start IS NOT NULL
                      OR CAST(spell_end + INTERVAL 30 DAY AS DATE) <= (SELECT max(tran_date) FROM clean)
                 THEN 'churned'
                 ELSE 'open' END AS status
     FROM n
-)
-SELECT expire_month, count(*) AS memberships,
+)"""
+
+EXPIRY_STATUS_COUNTS_SQL = """count(*) AS memberships,
        count(*) FILTER (WHERE status = 'renewed') AS renewed,
        count(*) FILTER (WHERE status = 'churned') AS churned,
        count(*) FILTER (WHERE status = 'open') AS open,
-       """ + pct_sql("count(*) FILTER (WHERE status = 'churned')", "count(*) FILTER (WHERE status <> 'open')") + """ AS churn_rate_pct
+       """ + pct_sql("count(*) FILTER (WHERE status = 'churned')", "count(*) FILTER (WHERE status <> 'open')") + """ AS churn_rate_pct"""
+
+EXPIRY_CHURN_BY_MONTH_SQL = "WITH " + EXPIRY_STATUS_CTE_SQL + """
+SELECT expire_month, """ + EXPIRY_STATUS_COUNTS_SQL + """
 FROM k GROUP BY 1 ORDER BY 1"""
 
+EXPIRY_CHURN_BY_SEGMENT_SQL = "WITH " + EXPIRY_STATUS_CTE_SQL + """,
+f AS (SELECT msno, sum(transactions) AS frequency FROM k GROUP BY msno)
+SELECT """ + SEGMENT_SQL.format(f="f.frequency") + """ AS customer_segment, """ + EXPIRY_STATUS_COUNTS_SQL + """
+FROM k JOIN f USING (msno) GROUP BY 1 ORDER BY 1"""
+
 MONTHLY_REVENUE_SQL = "WITH " + CLEAN_TABLE_SQL + """
 SELECT CAST(date_trunc('month', tran_date) AS DATE) AS activity_month,
        count(DISTINCT msno) AS active_users,

@@ -292,6 +292,10 @@ def expiry_churn_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     return activity.expiry_churn_by_month(Delivery(spark, source_dir).clean())
 
 
+def expiry_churn_by_segment(spark: SparkSession, source_dir: str) -> DataFrame:
+    return activity.expiry_churn_by_segment(Delivery(spark, source_dir).clean())
+
+
 def churn_after_cancellation(spark: SparkSession, source_dir: str) -> DataFrame:
     return activity.churn_after_cancellation(Delivery(spark, source_dir).clean())
 

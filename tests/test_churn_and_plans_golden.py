@@ -112,3 +112,17 @@ def test_expiry_churn_by_month(raw):
         (month(6), 1, 0, 0, 1, None),
         (month(7), 1, 0, 0, 1, None),
     ]
+
+
+# Five overlapping payments make one spell (ending 2016-02-27) of a regular user.
+REGULAR_ROWS = [_row("r1", day, 99) for day in
+                ("2016-01-01", "2016-01-10", "2016-01-20", "2016-01-25", "2016-01-28")]
+
+
+def test_expiry_churn_by_segment(raw):
+    clean = _clean(raw, EXPIRY_ROWS + REGULAR_ROWS)
+    rows = [tuple(r) for r in activity.expiry_churn_by_segment(clean).collect()]
+    assert rows == [
+        (SEGMENT_AT_RISK, 10, 3, 5, 2, 62.5),
+        (SEGMENT_REGULAR, 1, 0, 1, 0, 100.0),
+    ]

@@ -73,6 +73,7 @@ CASES = [
     (jobs.cancellation_rate_by_month, activity.CANCELLATION_RATE_BY_MONTH_SQL),
     (jobs.churn_after_cancellation, activity.CHURN_AFTER_CANCELLATION_SQL),
     (jobs.expiry_churn_by_month, activity.EXPIRY_CHURN_BY_MONTH_SQL),
+    (jobs.expiry_churn_by_segment, activity.EXPIRY_CHURN_BY_SEGMENT_SQL),
     (jobs.monthly_revenue, activity.MONTHLY_REVENUE_SQL),
     (jobs.segment_monthly_revenue, activity.SEGMENT_MONTHLY_REVENUE_SQL),
     (jobs.payment_method_mix, activity.PAYMENT_METHOD_MIX_SQL),
@@ -91,7 +92,8 @@ ORDERED = {"cohort_retention", "segment_cohort_retention", "retention_by_frequen
            "long_free_plan_histogram", "renewal_gap_histogram", "cancellation_rate_by_month",
            "monthly_revenue", "late_arrival_delay", "top_spenders", "retention_by_pathway",
            "payment_method_mix", "frequency_distribution", "cohort_retention_by_plan",
-           "churn_after_cancellation", "segment_transition_matrix", "expiry_churn_by_month"}
+           "churn_after_cancellation", "segment_transition_matrix", "expiry_churn_by_month",
+           "expiry_churn_by_segment"}
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
