@@ -220,9 +220,13 @@ def merge_valid(stored: DataFrame, fresh: DataFrame, settings: Settings = DEFAUL
     Merging the same rows again changes nothing.
 
     Both joins are keyed by (user, day). On a stored table bucketed by user
-    (inside :func:`co_partition_on_user`) only the fresh rows are shuffled;
-    the stored table is read in place.
+    (inside :func:`co_partition_on_user`) only the fresh rows are shuffled
+    and the stored table is read in place. The re-ranked winners (at most one
+    row per touched key) are hash-partitioned by user into the clean table's
+    bucket count, so the union keeps the stored table's partitioning and a
+    bucketed write of the result needs no further shuffle.
     """
+    buckets = settings.clean_table_buckets or int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     touched = fresh.select(*CLEAN_KEY).distinct()
     untouched = stored.join(touched, list(CLEAN_KEY), "left_anti")
     previous = stored.join(touched, list(CLEAN_KEY), "left_semi").select(
@@ -230,7 +234,7 @@ def merge_valid(stored: DataFrame, fresh: DataFrame, settings: Settings = DEFAUL
         F.col(BILLED_EXPIRE).alias("expire_date"),
     ).select(*CLEAN_COLUMNS)
     winners = stored_layout(dedup_closest_term(previous.unionByName(fresh), settings))
-    return untouched.select(*CLEAN_COLUMNS, BILLED_EXPIRE).unionByName(winners)
+    return untouched.select(*CLEAN_COLUMNS, BILLED_EXPIRE).unionByName(winners.repartition(buckets, "msno"))
 
 
 def merge_corrections(stored: DataFrame, corrections: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -248,18 +252,25 @@ def co_partition_on_user(spark: SparkSession) -> Iterator[None]:
 
     Scoped to one write: with ``spark.sql.requireAllClusterKeysForCoPartition``
     off, a side already hash-bucketed by user satisfies a join on (user,
-    day), so only the other side moves.
+    day), so only the other side moves; with automatic bucketed-scan
+    disabling off, a bucketed table keeps its partitioning even when its
+    join is a broadcast join, so the bucketed write after it needs no shuffle.
     """
-    key = "spark.sql.requireAllClusterKeysForCoPartition"
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, "false")
+    keys = {
+        "spark.sql.requireAllClusterKeysForCoPartition": "false",
+        "spark.sql.sources.bucketing.autoBucketedScan.enabled": "false",
+    }
+    before = {k: spark.conf.get(k, None) for k in keys}
+    for k, v in keys.items():
+        spark.conf.set(k, v)
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
 
 
 def expiry_repair_report(kept: DataFrame) -> DataFrame:

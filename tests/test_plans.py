@@ -85,3 +85,23 @@ def test_corrections_merge_reads_the_stored_table_in_place(spark):
     for i in scans:
         parent = lines[i - 1]
         assert "Exchange" not in parent, parent
+
+
+def test_corrections_merge_writes_buckets_without_shuffling_the_stored_table(spark):
+    import uuid
+
+    from renewlens.sources.store import STORAGE_ROOT_CONF
+
+    base = spark.sparkContext.getCheckpointDir()
+    spark.conf.set(STORAGE_ROOT_CONF, f"{base}/plan-merge-{uuid.uuid4().hex[:8]}")
+    try:
+        d = Delivery(spark, data_dir("sf0.001"))
+        merged = cleaning.merge_corrections(d.stored_clean(), d.late_log())
+        buckets = d.clean_layout().buckets
+        with cleaning.co_partition_on_user(spark):
+            plan = merged.repartition(buckets, "msno")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset(STORAGE_ROOT_CONF)
+    # The bucketing repartition is satisfied by the union itself: no exchange above it.
+    top = [ln.strip() for ln in plan.splitlines()[1:3]]
+    assert top[0].startswith("+- Union"), plan
