@@ -19,6 +19,7 @@ from __future__ import annotations
 import hashlib
 import json
 import re
+import tempfile
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import lru_cache
@@ -46,21 +47,32 @@ _READS: dict[tuple[str, str], DataFrame] = {}
 STORAGE_ROOT_CONF = "renewlens.storage.root"
 
 
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder, taken from ``spark.checkpoint.dir`` if none is set yet.
+
+    Only a session on a local master gets a scratch folder when nothing is
+    configured; executors on other machines would not see one.
+    """
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if not folder and (context.master == "local" or context.master.startswith("local[")):
+            folder = tempfile.mkdtemp(prefix="renewlens-")
+        if not folder:
+            raise RuntimeError("no shared storage configured: set spark.checkpoint.dir to a folder all executors see")
+        context.setCheckpointDir(folder)
+    return context.getCheckpointDir()
+
+
 def storage_root(spark: SparkSession) -> str:
     """Shared folder for stored tables.
 
     The session setting ``renewlens.storage.root`` when given (for example a
-    sub-folder per environment), else the session's checkpoint directory.
+    sub-folder per environment), else ``spark.checkpoint.dir``, else the
+    session's checkpoint folder.
     """
     root = spark.conf.get(STORAGE_ROOT_CONF, None) or spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "no shared storage configured: set spark.checkpoint.dir "
-            "(or SparkContext.setCheckpointDir) to a folder all executors see"
-        )
-    return root.rstrip("/")
+    return (root or checkpoint_dir(spark)).rstrip("/")
 
 
 @lru_cache(maxsize=1)
