@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import base64
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -122,100 +121,32 @@ def as_text(chain: np.ndarray) -> str:
     return base64.b64encode(chain.tobytes()).decode()
 
 
-def from_text(fingerprint: str) -> np.ndarray:
-    return np.frombuffer(base64.b64decode(fingerprint), np.uint8).reshape(-1, FILTER_BITS // 8)
+def compare_texts(rows: DataFrame, text: str, others: list[str], ranks: np.ndarray) -> DataFrame:
+    """Add the digest of each given text column, and how like each of ``others`` is to ``text``.
 
-
-def fingerprint_texts(docs: DataFrame, ranks: np.ndarray) -> DataFrame:
-    """``doc_id, fingerprint`` of each whole text, base64 of its filters; a null text counts as empty."""
-
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, "text"):
-            found = [as_text(digest((t or "").encode(), ranks)) for t in block.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([block.column("doc_id"), pa.array(found, pa.string())], ["doc_id", "fingerprint"])
-
-    ids = docs.select("doc_id").schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(sketch, f"doc_id {ids}, fingerprint string")
-
-
-def run_limits(docs: DataFrame, docs_per_run: int = 500, max_runs: int = 20_000) -> list[int]:
-    """Ids at which runs of consecutive documents begin, about ``docs_per_run`` documents apart.
-
-    Chosen from a hash sample of at most some 16 ids for each run. Runs grow where
-    there would be over ``max_runs``; they are read as streams, so their length costs no memory.
+    New columns are ``<column>_fingerprint`` (base64 of the filters) for every
+    column named and ``<column>_likeness``, 0 to 1, for ``others``; the texts
+    themselves are left out, all other columns kept. Whole texts count. A null
+    text counts as empty; two empty texts are alike (1), an empty and a filled one
+    are not (0). ``ranks`` come from ``level_ranks`` of the corpus.
     """
-    ids = docs.select("doc_id").where("doc_id IS NOT NULL")
-    every = max(1, max(docs_per_run, ids.count() // max_runs) // 16)
-    sample = sorted({r[0] for r in ids.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0).collect()})
-    return sample[::16]
-
-
-def compare_edits(docs: DataFrame, ranks: np.ndarray | None = None) -> DataFrame:
-    """How close each document's digest is to that of an edited copy, and to the next document's.
-
-    The edited copy has its last quarter (rounded down to whole characters) replaced
-    by as many first characters of the next document, or all it has. Documents
-    follow each other by ascending ``doc_id`` (equal ids: by text; null ids first),
-    and the first follows the last. Returns ``doc_id, n_chars, edited_text_sha256,
-    fingerprint, edited_fingerprint, near_edited, near_next``.
-
-    A null text counts as empty; two empty digests are alike (1), an empty and a
-    filled one are not (0). ``ranks`` are learned from ``docs`` unless given.
-    Needs ``doc_id`` (a whole number) and ``text``; other columns are ignored.
-    """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    ranks = level_ranks(docs) if ranks is None else ranks
-    limits = np.array(run_limits(docs), np.int64)
-    lowest = docs.agg(F.min("doc_id"), F.count_if(F.col("doc_id").isNull())).first()
-    first_id = None if lowest[1] else lowest[0]
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Add each document's run, and the first document of a run also to the end of the run before."""
-        for batch in batches:
-            ids = batch.column("doc_id")
-            known = ids.fill_null(0).to_numpy(zero_copy_only=False)
-            null = ids.is_null().to_numpy(zero_copy_only=False)
-            run = np.where(null, 0, np.searchsorted(limits, known, side="right"))
-            starts_run = ~null & (run > 0) & (known == limits[run - 1]) if len(limits) else np.zeros(len(run), bool)
-            is_first = null if first_id is None else ~null & (known == first_id)
-            before = np.where(is_first, len(limits), run - 1)
-            for rows, runs, follows in ((np.arange(len(run)), run, False), (np.flatnonzero(starts_run | is_first), before, True)):
-                part = batch.take(pa.array(rows))
-                columns = [pa.array(runs[rows].astype(np.int32)), pa.array(np.full(len(rows), follows)), *part.columns]
-                yield pa.RecordBatch.from_arrays(columns, ["run", "follows", "doc_id", "text"])
+    columns = [text, *others]
+    kept = [c for c in rows.columns if c not in columns]
+    added = [*(f"{c}_fingerprint" for c in columns), *(f"{c}_likeness" for c in others)]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        run, held, done = None, None, True  # the document that waits for its next one
-        for block in text_blocks(batches, "text"):
-            rows = []
-            for row_run, follows, doc_id, text in zip(*(c.to_pylist() for c in block.columns)):
-                if follows and (done or row_run != run):
-                    continue  # the run has had its next document, or holds none
-                text = text or ""
-                chain = digest(text.encode(), ranks)
-                if held is not None and not done:
-                    rows.append(_compared(*held, text, chain, ranks))
-                run, held, done = row_run, (doc_id, text, chain), follows
-            if rows:
-                yield pa.RecordBatch.from_pylist([dict(zip(schema.names, r)) for r in rows], schema=schema)
-
-    schema = pa.schema(
-        [("doc_id", pa.int64()), ("n_chars", pa.int64()), ("edited_text_sha256", pa.string()), ("fingerprint", pa.string()),
-         ("edited_fingerprint", pa.string()), ("near_edited", pa.float64()), ("near_next", pa.float64())]
-    )
-    runs = docs.mapInArrow(deal, "run int, follows boolean, doc_id long, text string")
-    return (
-        runs.repartition("run").sortWithinPartitions("run", "follows", "doc_id", "text")
-        .mapInArrow(compare, "doc_id long, n_chars long, edited_text_sha256 string, fingerprint string, "
-                    "edited_fingerprint string, near_edited double, near_next double")
-    )
-
-
-def _compared(doc_id: int, text: str, chain: np.ndarray, following: str, next_chain: np.ndarray, ranks: np.ndarray) -> tuple:
-    moved = len(text) // 4
-    edited = (text[: len(text) - moved] + following[:moved]).encode()
-    edited_chain = digest(edited, ranks)
-    return (
-        doc_id, len(text), hashlib.sha256(edited).hexdigest(), as_text(chain), as_text(edited_chain),
-        likeness(chain, edited_chain), likeness(chain, next_chain),
-    )
+        held: dict[str, np.ndarray] = {}  # digests of the last row, as neighbouring rows often share texts
+        for block in text_blocks(batches, text):
+            found = []
+            for texts in zip(*(block.column(c).to_pylist() for c in columns)):
+                texts = [t or "" for t in texts]
+                held = {t: held[t] if t in held else digest(t.encode(), ranks) for t in texts}
+                chains = [held[t] for t in texts]
+                found.append((*map(as_text, chains), *(likeness(chains[0], c) for c in chains[1:])))
+            new = [pa.array(values) for values in zip(*found)]
+            yield pa.RecordBatch.from_arrays([*(block.column(c) for c in kept), *new], [*kept, *added])
+
+    rows = rows.select(*kept, *columns)
+    kinds = ["string"] * len(columns) + ["double"] * len(others)
+    schema = rows.select(*kept, *(F.lit(None).cast(k).alias(n) for n, k in zip(added, kinds))).schema
+    return rows.mapInArrow(compare, schema)

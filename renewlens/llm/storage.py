@@ -2,35 +2,24 @@
 
 from __future__ import annotations
 
-import tempfile
 from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+
+from renewlens.sources.store import checkpoint_dir
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
     """Write ``df`` to the session's shared checkpoint folder and read it from there.
 
-    Later stages then survive lost executors without recomputing ``df``. Only a
-    session on a local master gets a scratch folder when none is configured.
+    Later stages then survive lost executors without recomputing ``df``.
     """
-    spark = df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(_checkpoint_dir(spark))
+    checkpoint_dir(df.sparkSession)
     return df.checkpoint()
 
 
-def _checkpoint_dir(spark: SparkSession) -> str:
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        return configured
-    if spark.sparkContext.master.startswith("local[") or spark.sparkContext.master == "local":
-        return tempfile.mkdtemp(prefix="checkpoints-")
-    raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-
-
 def text_blocks(batches: Iterator[pa.RecordBatch], column: str, limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Slices of the batches with about ``limit`` bytes of ``column`` each, at least one row."""
     for batch in batches:

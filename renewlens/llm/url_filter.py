@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from renewlens.llm.components import connected_components
+from renewlens.llm.storage import checkpointed
 
 #: What a page of an HTML document says about its own address: canonical link, then meta refresh.
 CANONICAL_LINK = r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
@@ -100,15 +101,15 @@ def filter_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
     A null url or one without ``://`` has an empty host and path, no rule, no
     alias, and is allowed. Repeated pages each get their row.
     """
-    urls = pages.where("url LIKE '%://%'").select("url").distinct()
     links = page_links(pages)
     if redirects is not None:
         links = links.unionByName(redirects.select("a", "b"))
+    links = checkpointed(links.where("a LIKE '%://%' AND b LIKE '%://%'"))
+    ends = links.select(F.explode(F.array("a", "b")).alias("url"))  # rules also decide on addresses that are no page here
+    urls = pages.where("url LIKE '%://%'").select("url").unionByName(ends).distinct()
     key = canonical_address(F.col("url"))
     named = connected_components(
-        links.where("a LIKE '%://%' AND b LIKE '%://%'").select(
-            canonical_address(F.col("a")).alias("a"), canonical_address(F.col("b")).alias("b")
-        )
+        links.select(canonical_address(F.col("a")).alias("a"), canonical_address(F.col("b")).alias("b"))
     ).withColumnRenamed("node", "address")
     known = urls.select("url", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"), key.alias("address"))
     ruled = (
