@@ -20,6 +20,7 @@ UNDETERMINED = "und"
 GRAMS, AFFIXES, LEXICON = 1 << 15, 1 << 13, 1 << 16
 TABLE_ROWS = GRAMS + 2 * AFFIXES + LEXICON
 
+BLOCK_BYTES = 1 << 20  # text that is judged at once; the arrays take about a hundred times as much
 SCALE_EVERY = 16  # words after which running products are brought back to about 1
 
 
@@ -222,7 +223,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     names = np.array([*model.languages, UNDETERMINED])
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, "text"):
+        for block in text_blocks(batches, "text", BLOCK_BYTES):
             texts = block.column("text").to_pylist()
             words = Words.of(texts)
             count = np.bincount(words.text, minlength=len(texts))

@@ -25,7 +25,8 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 from renewlens.llm.storage import text_blocks
 
 SPACE = "▁"  # how vocabularies write a space
-CACHED_WORDS = 1_000_000  # by each Python worker, about 250 bytes each
+BLOCK_BYTES = 2 << 20  # text that is encoded at once
+CACHED_WORDS = 400_000  # by each Python worker, about 250 bytes each
 
 
 class _State(dict):
@@ -166,7 +167,7 @@ class PieceEncoder:
 
 @cache
 def _encoder(model: str) -> PieceEncoder:
-    """One encoder for each Python worker, which keeps the words it has seen."""
+    """One encoder for each Python worker."""
     with open(SparkFiles.get(model), "rb") as file:
         return PieceEncoder(file.read())
 
@@ -186,7 +187,7 @@ def encode_texts(docs: DataFrame, model: str, decode: bool = False) -> DataFrame
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(name)
-        for block in text_blocks(batches, "text"):
+        for block in text_blocks(batches, "text", BLOCK_BYTES):
             ids, decoded = [], []
             for found in encoder.encode(block.column("text").to_pylist()):
                 ids.append(np.array(found, np.int32))
@@ -194,6 +195,7 @@ def encode_texts(docs: DataFrame, model: str, decode: bool = False) -> DataFrame
                     decoded.append(encoder.decode(found))
             new = [pa.array(ids, pa.list_(pa.int32())), *([pa.array(decoded, pa.string())] if decode else [])]
             yield pa.RecordBatch.from_arrays([*block.columns, *new], [*kept, "ids", "decoded"][: len(kept) + len(new)])
+        encoder.known.clear()  # the worker's next task may need the memory for something else
 
     new = [StructField("ids", ArrayType(IntegerType())), *([StructField("decoded", StringType())] if decode else [])]
     return docs.mapInArrow(encode, StructType([*docs.schema.fields, *new]))
