@@ -47,7 +47,7 @@ def mix_sources(
     evenness: float = 0.3,
     block_chars: int = 100_000,
     period: int = 1000,
-    bucket_chars: int = 32_000_000,
+    bucket_chars: int = 4_000_000,
 ) -> DataFrame:
     """Order ``docs`` so that sources alternate by weight; adds ``slot``, ``place`` and ``epoch``.
 
