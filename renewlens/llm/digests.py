@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -49,14 +50,25 @@ def entropy_levels(data: np.ndarray) -> np.ndarray:
     return (entropy * (LEVELS - 1) >> 40).clip(0, LEVELS - 1).astype(np.int16)
 
 
+BLOCK_BYTES = 1 << 18  # text that is digested at once: array operations over many short texts together cost far less
+
+
+def _levels(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """The joined texts, where each starts, and the levels of each one's own windows."""
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    starts = np.cumsum([0, *map(len, texts)])[:-1]
+    levels = entropy_levels(data)
+    return data, starts, [levels[s : s + max(0, len(t) - WINDOW + 1)] for s, t in zip(starts.tolist(), texts)]
+
+
 def level_ranks(docs: DataFrame) -> np.ndarray:
     """Rank of each entropy level by how few windows of the whole corpus have it; 0 is the rarest."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(LEVELS, np.int64)
-        for block in text_blocks(batches, "text"):
-            for text in block.column("text").to_pylist():
-                total += np.bincount(entropy_levels(np.frombuffer((text or "").encode(), np.uint8)), minlength=LEVELS)
+        for block in text_blocks(batches, "text", BLOCK_BYTES):
+            _, _, levels = _levels([(t or "").encode() for t in block.column("text").to_pylist()])
+            total += np.bincount(np.concatenate(levels), minlength=LEVELS)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(LEVELS)), pa.array(total)], ["level", "windows"])
 
     counts = docs.select("text").mapInArrow(count, "level long, windows long").groupBy("level").agg(F.sum("windows").alias("windows"))
@@ -87,21 +99,23 @@ def _selected(ranks: np.ndarray) -> np.ndarray:
     return starts if len(starts) else least[change][[int(np.argmax(wins))]]
 
 
-def digest(text: bytes, ranks: np.ndarray) -> np.ndarray:
-    """The chain of filters of one text, a row of 256 bytes each; an empty text has none."""
-    if not text:
-        return np.zeros((0, FILTER_BITS // 8), np.uint8)
-    data = np.frombuffer(text, np.uint8)
-    if len(data) < WINDOW:  # the whole text is its only feature
-        features = WindowHashes(data).all(len(data))
-    else:
-        features = WindowHashes(data).at(_selected(ranks[entropy_levels(data)]), WINDOW)
-        features = features[np.sort(np.unique(features, return_index=True)[1])]
-    bits = np.zeros((-(-len(features) // FILTER_FEATURES), FILTER_BITS), bool)
-    row = np.arange(len(features)) // FILTER_FEATURES
-    for probe in range(PROBES):
-        bits[row, (features >> np.uint64(11 * probe)).astype(np.int64) % FILTER_BITS] = True
-    return np.packbits(bits, axis=1)
+def digests(texts: list[bytes], ranks: np.ndarray) -> list[np.ndarray]:
+    """The chain of filters of each text, a row of 256 bytes each; an empty text has none."""
+    data, starts, levels = _levels(texts)
+    hashes = WindowHashes(data)
+    chains = []
+    for text, start, own in zip(texts, starts.tolist(), levels):
+        if len(text) < WINDOW:  # the whole text is its only feature
+            features = hashes.at(np.array([start]), len(text)) if text else np.zeros(0, np.uint64)
+        else:
+            features = hashes.at(start + _selected(ranks[own]), WINDOW)
+            features = features[np.sort(np.unique(features, return_index=True)[1])]
+        row = np.arange(len(features)) // FILTER_FEATURES
+        bits = np.zeros((-(-len(features) // FILTER_FEATURES), FILTER_BITS), bool)
+        for probe in range(PROBES):
+            bits[row, (features >> np.uint64(11 * probe)).astype(np.int64) % FILTER_BITS] = True
+        chains.append(np.packbits(bits, axis=1))
+    return chains
 
 
 def likeness(one: np.ndarray, other: np.ndarray) -> float:
@@ -117,8 +131,8 @@ def likeness(one: np.ndarray, other: np.ndarray) -> float:
     return float(np.average(best, weights=ones_a[:, 0]))
 
 
-def as_text(chain: np.ndarray) -> str:
-    return base64.b64encode(chain.tobytes()).decode()
+def as_text(filters: np.ndarray) -> str:
+    return base64.b64encode(filters.tobytes()).decode()
 
 
 def compare_texts(rows: DataFrame, text: str, others: list[str], ranks: np.ndarray) -> DataFrame:
@@ -135,13 +149,13 @@ def compare_texts(rows: DataFrame, text: str, others: list[str], ranks: np.ndarr
     added = [*(f"{c}_fingerprint" for c in columns), *(f"{c}_likeness" for c in others)]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[str, np.ndarray] = {}  # digests of the last row, as neighbouring rows often share texts
-        for block in text_blocks(batches, text):
+        for block in text_blocks(batches, text, BLOCK_BYTES):
             found = []
-            for texts in zip(*(block.column(c).to_pylist() for c in columns)):
-                texts = [t or "" for t in texts]
-                held = {t: held[t] if t in held else digest(t.encode(), ranks) for t in texts}
-                chains = [held[t] for t in texts]
+            rows = [[(t or "").encode() for t in texts] for texts in zip(*(block.column(c).to_pylist() for c in columns))]
+            distinct = list(dict.fromkeys(chain.from_iterable(rows)))  # rows may share texts
+            chain_of = dict(zip(distinct, digests(distinct, ranks)))
+            for texts in rows:
+                chains = [chain_of[t] for t in texts]
                 found.append((*map(as_text, chains), *(likeness(chains[0], c) for c in chains[1:])))
             new = [pa.array(values) for values in zip(*found)]
             yield pa.RecordBatch.from_arrays([*(block.column(c) for c in kept), *new], [*kept, *added])
