@@ -150,10 +150,11 @@ def churn_after_cancellation(clean: DataFrame) -> DataFrame:
 def _expiry_status(clean: DataFrame, settings: Settings) -> DataFrame:
     """Each membership spell with its user, rows, expiry month and renewal status.
 
-    A membership is renewed when the user's next spell starts within
-    ``churn_window_days`` after its end, and churned when the next spell
-    starts later or, with no next spell, when the whole window lies on or
-    before the last billing day of the data; otherwise it is still open.
+    A membership is open while its window of ``churn_window_days`` after its end
+    passes the last billing day of the data, whether or not the user is back
+    already; early returns would otherwise count before the losses of the same
+    days. A decided one is renewed when the user's next spell starts within the
+    window, else churned.
     Spells and their successors come from windows partitioned by user; the
     last billing day is a scalar subquery.
     """
@@ -161,9 +162,9 @@ def _expiry_status(clean: DataFrame, settings: Settings) -> DataFrame:
     last_day = clean.select(F.max("tran_date")).scalar()
     next_start = F.lead("spell_start").over(Window.partitionBy("msno").orderBy("spell_no"))
     status = (
-        F.when(F.datediff(next_start, F.col("spell_end")) <= window, F.lit("renewed"))
-        .when(next_start.isNotNull() | (F.date_add("spell_end", window) <= last_day), F.lit("churned"))
-        .otherwise(F.lit("open"))
+        F.when(F.date_add("spell_end", window) > last_day, F.lit("open"))
+        .when(F.datediff(next_start, F.col("spell_end")) <= window, F.lit("renewed"))
+        .otherwise(F.lit("churned"))
     )
     return membership_spells(clean).select(
         "msno", "transactions", month_start("spell_end").alias("expire_month"), status.alias("_status")
@@ -340,11 +341,9 @@ s AS (SELECT msno, spell_no, min(tran_date) AS spell_start, max(expire_date) AS
 n AS (SELECT *, lead(spell_start) OVER (PARTITION BY msno ORDER BY spell_no) AS next_start FROM s),
 k AS (
     SELECT msno, transactions, CAST(date_trunc('month', spell_end) AS DATE) AS expire_month,
-           CASE WHEN date_diff('day', spell_end, next_start) <= 30 THEN 'renewed'
-                WHEN next_start IS NOT NULL
-                     OR CAST(spell_end + INTERVAL 30 DAY AS DATE) <= (SELECT max(tran_date) FROM clean)
-                THEN 'churned'
-                ELSE 'open' END AS status
+           CASE WHEN CAST(spell_end + INTERVAL 30 DAY AS DATE) > (SELECT max(tran_date) FROM clean) THEN 'open'
+                WHEN date_diff('day', spell_end, next_start) <= 30 THEN 'renewed'
+                ELSE 'churned' END AS status
     FROM n
 )"""
 

@@ -214,7 +214,8 @@ def retention_milestones(curve: DataFrame, settings: Settings = DEFAULTS) -> Dat
     per reported frequency, so its windows are tiny.
     """
     by_freq = Window.orderBy("total_freq")
-    rise = F.col("retention_rate_at_90days") - F.lag("retention_rate_at_90days").over(by_freq)
+    hundredths = F.round(F.col("retention_rate_at_90days") * 100).cast("long")  # whole numbers, so equal rises tie
+    rise = hundredths - F.lag(hundredths).over(by_freq)
     rows = curve.select("total_freq", "retention_rate_at_90days", rise.alias("_rise"))
     aha = rows.where(F.col("_rise") > 0).select(
         F.lit("aha").alias("milestone"), "total_freq", "retention_rate_at_90days",
@@ -222,7 +223,7 @@ def retention_milestones(curve: DataFrame, settings: Settings = DEFAULTS) -> Dat
     )
     saturation = rows.where(F.col("retention_rate_at_90days") >= settings.saturation_rate_pct).select(
         F.lit("saturation").alias("milestone"), "total_freq", "retention_rate_at_90days",
-        F.struct(F.lit(0.0).alias("a"), F.col("total_freq").alias("b")).alias("_key"),
+        F.struct(F.lit(0).cast("long").alias("a"), F.col("total_freq").alias("b")).alias("_key"),
     )
     first = Window.partitionBy("milestone").orderBy("_key")
     return (
@@ -398,7 +399,8 @@ GROUP BY c.cohort_month"""
 
 RETENTION_MILESTONES_SQL = "WITH " + RETENTION_BY_FREQUENCY_CTE + """,
 rises AS (
-    SELECT *, retention_rate_at_90days - lag(retention_rate_at_90days) OVER (ORDER BY total_freq) AS rise
+    SELECT *, CAST(round(retention_rate_at_90days * 100) AS BIGINT)
+              - lag(CAST(round(retention_rate_at_90days * 100) AS BIGINT)) OVER (ORDER BY total_freq) AS rise
     FROM curve
 ),
 aha AS (SELECT 'aha' AS milestone, total_freq, retention_rate_at_90days FROM rises

@@ -48,13 +48,13 @@ class Delivery:
 
     @cached_property
     def store(self) -> TableStore:
-        return TableStore.for_inputs(self.spark, [self.paths.main, self.paths.second], self._root)
+        return TableStore.for_inputs(self.spark, [self.paths.main, self.paths.second], self._root, self.settings)
 
     @cached_property
     def corrected_store(self) -> TableStore:
         """Store of the tables that also take the late corrections into account."""
         inputs = [self.paths.main, self.paths.second, self.paths.late]
-        return TableStore.for_inputs(self.spark, inputs, self._root)
+        return TableStore.for_inputs(self.spark, inputs, self._root, self.settings)
 
     # -- raw inputs ---------------------------------------------------------
 

@@ -216,6 +216,13 @@ def retention_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     return retention.retention_matrix(retention.cohort_retention(Delivery(spark, source_dir).clean()))
 
 
+def segment_retention_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The cohort heatmap within each frequency segment."""
+    d = Delivery(spark, source_dir)
+    grid = retention.segment_cohort_retention(d.clean(), d.segments(), d.settings)
+    return retention.retention_matrix(grid, d.settings, keys=("customer_segment",), cohort_col="cohort_month")
+
+
 def retention_milestones(spark: SparkSession, source_dir: str) -> DataFrame:
     return retention.retention_milestones(retention.retention_by_frequency(Delivery(spark, source_dir).clean()))
 

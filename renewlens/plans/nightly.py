@@ -3,12 +3,14 @@
 Steps run in dependency order and each stores its output in the delivery's
 table store. A step whose output already has a finished version is skipped,
 so a run that stopped resumes at the first unfinished step, and a rerun over
-the same logs returns the same outputs without recomputing them. The clean
-table is validated before any analysis; a broken promise stops the run.
-
-Steps that do not depend on each other (the audits and the clean build;
-the profiles; the reports) are submitted from separate driver threads, so
-their Spark jobs share the cluster instead of queueing behind each other.
+the same logs returns the same outputs without recomputing them. Every run
+validates the clean table it reads before any analysis, and a broken promise
+stops it. Analyses carry the version of the clean table they were made from,
+so a replaced table leads to new ones.
+
+Steps that do not depend on each other (the audits; the profiles; the
+reports) are submitted from separate driver threads, so their Spark jobs
+share the cluster instead of queueing behind each other.
 """
 
 from __future__ import annotations
@@ -22,7 +24,6 @@ from pyspark.sql import functions as F
 from renewlens.operators import audit, cleaning, pathways, profiles, retention
 from renewlens.operators.cleaning import CLEAN_TABLE_SQL
 from renewlens.plans.delivery import CLEAN, FEATURES, MERGED, QUARANTINE, SEGMENTS, Delivery
-from renewlens.schema import CLEAN_COLUMNS
 from renewlens.settings import SEGMENT_AT_RISK, SEGMENT_REGULAR, SEGMENT_VIP
 
 SUMMARY_COLUMNS = (
@@ -50,27 +51,37 @@ def nightly_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     first = _together({
         "audit": step("audit_report", lambda: audit.audit_report(merged, s)),
         QUARANTINE: step(QUARANTINE, lambda: cleaning.quarantine_invalid_rows(merged, s)),
-        CLEAN: lambda: store.read(CLEAN) if store.has(CLEAN) else d.write_clean(),
     })
     quarantined = first[QUARANTINE]
-    clean = first[CLEAN].select(*CLEAN_COLUMNS)
-    validation = step("clean_validation", lambda: cleaning.clean_table_validation(clean, s))()
+    clean = d.clean()
+    validation = store.write(cleaning.clean_table_validation(clean, s), "clean_validation")
     failures = cleaning.validation_failures(validation.first())
     if failures:
         raise ValueError(f"clean table breaks its promises: {', '.join(failures)}; analyses not run")
+    source = f"clean version {store.latest_version(CLEAN)}"
+
+    def analysis(name: str, build: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
+        def run() -> DataFrame:
+            if store.note(name) == source:
+                return store.read(name)
+            result = store.write(build(), name)
+            store.set_note(name, source)
+            return result
+        return run
+
     second = _together({
-        FEATURES: step(FEATURES, lambda: profiles.customer_features(clean)),
-        SEGMENTS: step(SEGMENTS, lambda: profiles.user_segments(clean, s)),
+        FEATURES: analysis(FEATURES, lambda: profiles.customer_features(clean)),
+        SEGMENTS: analysis(SEGMENTS, lambda: profiles.user_segments(clean, s)),
     })
     segments = second[SEGMENTS]
     journey = pathways.journey_pivot(clean, s)
     _together({
-        "cohort": step("report_cohort_retention", lambda: retention.cohort_retention(clean)),
-        "segment_cohort": step("report_segment_cohort_retention",
+        "cohort": analysis("report_cohort_retention", lambda: retention.cohort_retention(clean)),
+        "segment_cohort": analysis("report_segment_cohort_retention",
                                lambda: retention.segment_cohort_retention(clean, segments, s)),
-        "frequency": step("report_retention_by_frequency", lambda: retention.retention_by_frequency(clean, s)),
-        "pathways": step("report_pathway_distribution", lambda: pathways.pathway_distribution(journey)),
-        "third": step("report_third_payment_comparison", lambda: pathways.third_payment_comparison(journey)),
+        "frequency": analysis("report_retention_by_frequency", lambda: retention.retention_by_frequency(clean, s)),
+        "pathways": analysis("report_pathway_distribution", lambda: pathways.pathway_distribution(journey)),
+        "third": analysis("report_third_payment_comparison", lambda: pathways.third_payment_comparison(journey)),
     })
 
     seg = F.col("customer_segment")

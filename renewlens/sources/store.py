@@ -22,8 +22,6 @@ import re
 import tempfile
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from functools import lru_cache
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -75,19 +73,8 @@ def storage_root(spark: SparkSession) -> str:
     return (root or checkpoint_dir(spark)).rstrip("/")
 
 
-@lru_cache(maxsize=1)
-def code_digest() -> str:
-    """Digest of this library's source files: the version of the table layouts.
-
-    Stored tables are keyed by it, so a changed library never reads tables
-    written by another version.
-    """
-    h = hashlib.sha256()
-    package = Path(__file__).resolve().parent.parent
-    for f in sorted(package.rglob("*.py")):
-        h.update(str(f.relative_to(package)).encode())
-        h.update(f.read_bytes())
-    return h.hexdigest()[:12]
+#: Part of every store's key; raise it when stored tables change their columns, meaning or layout.
+LAYOUT_VERSION = 2
 
 
 class HadoopFiles:
@@ -129,15 +116,11 @@ class HadoopFiles:
             return []
         return [s.getPath().getName() for s in self._fs(p).listStatus(self._path(p))]
 
-    def file_signature(self, p: str) -> list[tuple[str, int, int]]:
-        """(path, length, modification time) of every file under ``p``."""
-        fs = self._fs(p)
-        it = fs.listFiles(self._path(p), True)
-        out = []
-        while it.hasNext():
-            st = it.next()
-            out.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
-        return sorted(out)
+    def signature(self, p: str) -> tuple[str, int, int, int]:
+        """Path, bytes, number of files and time of change of a file or folder, in two calls however many files it has."""
+        fs, path = self._fs(p), self._path(p)
+        status, content = fs.getFileStatus(path), fs.getContentSummary(path)
+        return status.getPath().toString(), content.getLength(), content.getFileCount(), status.getModificationTime()
 
 
 class TableStore:
@@ -149,21 +132,31 @@ class TableStore:
         self._fs = HadoopFiles(spark)
 
     @classmethod
-    def for_inputs(cls, spark: SparkSession, inputs: Iterable[str], root: str | None = None) -> "TableStore":
-        """Store dedicated to one set of input files.
+    def for_inputs(cls, spark: SparkSession, inputs: Iterable[str], root: str | None = None,
+                   parameters: object = None) -> "TableStore":
+        """Store dedicated to one set of inputs and the ``parameters`` that its tables are built with.
 
-        Its folder is named by a digest of the inputs' paths, sizes and
-        modification times and of the library version, so tables derived
-        from different deliveries never mix, and a changed input or library
-        leads to a fresh build.
+        Its folder is named by a digest of these, of the inputs' sizes and times
+        of change and of the layout version, so tables of different deliveries or
+        parameters never mix and a replaced input leads to a fresh build.
         """
-        base = root or storage_root(spark)
         fs = HadoopFiles(spark)
-        h = hashlib.sha256(code_digest().encode())
-        for path in inputs:
-            for entry in fs.file_signature(path):
-                h.update(repr(entry).encode())
-        return cls(spark, f"{base}/sources/{h.hexdigest()[:16]}")
+        key = repr((LAYOUT_VERSION, parameters, [fs.signature(path) for path in inputs]))
+        return cls(spark, f"{root or storage_root(spark)}/sources/{hashlib.sha256(key.encode()).hexdigest()[:16]}")
+
+    @classmethod
+    def for_stream(cls, spark: SparkSession, inputs: Iterable[str]) -> "TableStore":
+        """Store of a stream over input folders: the same one whatever files arrive, so a restart resumes."""
+        key = repr((LAYOUT_VERSION, sorted(inputs)))
+        return cls(spark, f"{storage_root(spark)}/streams/{hashlib.sha256(key.encode()).hexdigest()[:16]}")
+
+    def note(self, name: str) -> str | None:
+        """What :meth:`set_note` last said about the newest finished version of ``name``."""
+        version = self.latest_version(name)
+        return None if version is None else self._fs.read_text(f"{self.path(name, version)}/_NOTE")
+
+    def set_note(self, name: str, text: str) -> None:
+        self._fs.write_text(f"{self.path(name, self.latest_version(name))}/_NOTE", text)
 
     def path(self, name: str, version: int) -> str:
         return f"{self.root}/{name}/{_VERSION_PREFIX}{version:06d}"

@@ -252,8 +252,7 @@ def read_daily_billing(store: TableStore) -> DataFrame:
 def _stream_store(spark: SparkSession, source_dir: str) -> tuple[TableStore, list[str]]:
     paths = LogPaths.in_folder(source_dir)
     inputs = [paths.main, paths.second, paths.late]
-    store = TableStore.for_inputs(spark, inputs)
-    return TableStore(spark, store.root + "/streaming"), inputs
+    return TableStore.for_stream(spark, inputs), inputs
 
 
 def streaming_clean_transactions(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -137,3 +137,24 @@ def test_transaction_sequence(clean):
     assert len(seq) == sum(len(a) for u, a in JOURNEYS.items() if len(a) < 5)
     n4 = sorted((r.txn_sequence, r.actual_amount_paid) for r in seq if r.msno == "n4")
     assert n4 == [(1, 99), (2, 99), (3, 100), (4, 99)]
+
+
+@pytest.mark.parametrize("rates,expected", [([20.96, 31.29, 30.91, 41.24], 2), ([10.0, 20.0, 99.5], 3)])
+def test_first_of_equal_rises_is_the_milestone(spark, rates, expected):
+    curve = spark.createDataFrame(list(enumerate(rates, 1)), "total_freq long, retention_rate_at_90days double")
+    rows = {r.milestone: r.total_freq for r in retention.retention_milestones(curve).collect()}
+    assert rows["aha"] == expected
+
+
+def test_every_pathway_label(spark):
+    # Amounts of the first three payments, made up for the test; None means no such payment.
+    cases = {
+        (0, 0, 0): "Branch A1", (0, 0, 9): "Branch A2", (0, 0, None): "Branch A3",
+        (0, 9, 9): "Branch B1", (0, 9, 0): "Branch B2", (0, 9, None): "Branch B3",
+        (9, 9, 9): "Branch C1", (9, 9, 0): "Branch C2", (9, 9, None): "Branch C3",
+        (9, 0, 9): "Branch D1", (9, 0, None): "Branch D2", (9, None, None): "Other", (9, 0, 0): "Other",
+    }
+    rows = [(str(i), *amounts) for i, amounts in enumerate(cases)]
+    journey = spark.createDataFrame(rows, "msno string, txn_1 long, txn_2 long, txn_3 long")
+    found = {int(r.msno): r.behavior_pathway for r in pathways.classify_pathways(journey).collect()}
+    assert all(found[i].startswith(label) for i, label in enumerate(cases.values()))

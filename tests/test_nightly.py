@@ -42,3 +42,16 @@ def test_broken_clean_table_stops_before_analyses(spark, fresh_root):
     with pytest.raises(ValueError, match="duplicate_keys"):
         nightly.nightly_refresh(spark, folder)
     assert not d.store.has(FEATURES)
+
+
+def test_every_run_validates_the_table_it_reads(spark, fresh_root):
+    folder = data_dir("sf0.001")
+    summary = nightly.nightly_refresh(spark, folder).first()
+    store = Delivery(spark, folder).store
+    good, features = store.read(CLEAN), store.latest_version(FEATURES)
+    store.write(good.unionByName(good.limit(1)), CLEAN)
+    with pytest.raises(ValueError, match="duplicate_keys"):
+        nightly.nightly_refresh(spark, folder)
+    store.write(good, CLEAN)
+    assert nightly.nightly_refresh(spark, folder).first() == summary
+    assert store.latest_version(FEATURES) == features + 1

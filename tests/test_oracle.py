@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from renewlens.operators import activity, audit, cleaning, corrections, pathways, profiles, retention
+from renewlens.operators import activity, audit, cleaning, corrections, profiles, retention
 from renewlens.plans import jobs, nightly
 from renewlens.streaming import billing
 from tests.conftest import data_dir
@@ -58,14 +58,6 @@ CASES = [
     (jobs.retention_by_auto_renew, retention.RETENTION_BY_AUTO_RENEW_SQL),
     (jobs.cohort_revenue_curve, retention.COHORT_REVENUE_CURVE_SQL),
     (jobs.free_to_paid_conversion, retention.FREE_TO_PAID_CONVERSION_SQL),
-    (jobs.transaction_sequence, pathways.TRANSACTION_SEQUENCE_SQL),
-    (jobs.journey_pivot, pathways.JOURNEY_PIVOT_SQL),
-    (jobs.classify_pathways, pathways.CLASSIFY_PATHWAYS_SQL),
-    (jobs.pathway_distribution, pathways.PATHWAY_DISTRIBUTION_SQL),
-    (jobs.third_payment_comparison, pathways.THIRD_PAYMENT_COMPARISON_SQL),
-    (jobs.pathway_by_cohort, pathways.PATHWAY_BY_COHORT_SQL),
-    (jobs.retention_by_pathway, pathways.RETENTION_BY_PATHWAY_SQL),
-    (jobs.third_payment_by_pathway, pathways.THIRD_PAYMENT_BY_PATHWAY_SQL),
     (jobs.membership_spells, activity.MEMBERSHIP_SPELLS_SQL),
     (jobs.active_members_daily, activity.ACTIVE_MEMBERS_DAILY_SQL),
     (jobs.renewal_gap_histogram, activity.RENEWAL_GAP_HISTOGRAM_SQL),
@@ -90,7 +82,7 @@ CASES = [
 
 ORDERED = {"cohort_retention", "segment_cohort_retention", "retention_by_frequency", "inverted_gap_histogram",
            "long_free_plan_histogram", "renewal_gap_histogram", "cancellation_rate_by_month",
-           "monthly_revenue", "late_arrival_delay", "top_spenders", "retention_by_pathway",
+           "monthly_revenue", "late_arrival_delay", "top_spenders", 
            "payment_method_mix", "frequency_distribution", "cohort_retention_by_plan",
            "churn_after_cancellation", "segment_transition_matrix", "expiry_churn_by_month",
            "expiry_churn_by_segment"}

@@ -38,12 +38,9 @@ def brute_force_expiry_churn(rows, window=30):
             reach = e if reach is None else max(reach, e)
         for i, (_, end) in enumerate(spells):
             nxt = spells[i + 1][0] if i + 1 < len(spells) else None
-            if nxt is not None and (nxt - end).days <= window:
-                status = "renewed"
-            elif nxt is not None or end + dt.timedelta(days=window) <= last_day:
-                status = "churned"
-            else:
-                status = "open"
+            decided = end + dt.timedelta(days=window) <= last_day
+            renewed = nxt is not None and (nxt - end).days <= window
+            status = ("renewed" if renewed else "churned") if decided else "open"
             month = end.replace(day=1)
             c = counts.setdefault(month, {"renewed": 0, "churned": 0, "open": 0})
             c[status] += 1

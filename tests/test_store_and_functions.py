@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
 from renewlens.functions import parse_yyyymmdd, pct, ratio_2dp, utc_day
 from renewlens.operators.ranking import equal_groups, with_global_rank
+from renewlens.plans.delivery import Delivery
+from renewlens.settings import DEFAULTS
 from renewlens.sources import TableStore, storage_root
+from tests.conftest import data_dir
 
 
 def test_store_versions_and_idempotent_writes(spark):
@@ -101,3 +105,21 @@ def test_bucketed_write_stores_one_file_per_bucket(spark):
     bucket_ids = {f.split("_")[-1].split(".")[0] for f in files}
     assert bucket_ids == {"00000", "00001", "00002", "00003"}
     assert st.read("b").count() == 1000
+
+
+def test_settings_that_change_a_table_have_their_own_store(spark):
+    folder = data_dir("sf0.001")
+    strict = replace(DEFAULTS, max_free_plan_days=0)
+    free_plans = Delivery(spark, folder).clean().where("plan_list_price = 0 AND payment_plan_days > 0")
+    assert free_plans.count() > 0
+    assert Delivery(spark, folder, strict).clean().where("plan_list_price = 0 AND payment_plan_days > 0").count() == 0
+
+
+def test_replaced_input_is_noticed(spark, tmp_path):
+    path = str(tmp_path / "log")
+    spark.range(3).write.parquet(path)
+    first = TableStore.for_inputs(spark, [path]).root
+    assert TableStore.for_inputs(spark, [path]).root == first
+    spark.range(30).write.mode("overwrite").parquet(path)
+    assert TableStore.for_inputs(spark, [path]).root != first
+    assert TableStore.for_stream(spark, [path]).root == TableStore.for_stream(spark, [path]).root
