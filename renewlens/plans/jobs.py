@@ -17,6 +17,7 @@ from renewlens.operators import (
     cleaning,
     clusters,
     corrections,
+    ledger,
     pathways,
     profiles,
     retention,
@@ -363,3 +364,16 @@ def late_arrival_impact(spark: SparkSession, source_dir: str) -> DataFrame:
 def segment_transition_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     d = Delivery(spark, source_dir)
     return corrections.segment_transition_matrix(d.clean(), d.corrected_clean(), d.settings)
+
+
+def reconcile_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Compare the two deliveries day by day."""
+    return ledger.reconcile_deliveries(*Delivery(spark, source_dir).raw_logs())
+
+
+def member_movements(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ledger.member_movements(Delivery(spark, source_dir).clean())
+
+
+def recognized_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ledger.recognized_revenue(Delivery(spark, source_dir).clean())
