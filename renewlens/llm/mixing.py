@@ -44,6 +44,7 @@ def mix_sources(
     docs: DataFrame,
     weights: Mapping[str | None, float] | None = None,
     *,
+    columns: list[str] | None = None,
     evenness: float = 0.3,
     block_chars: int = 100_000,
     period: int = 1000,
@@ -62,13 +63,13 @@ def mix_sources(
     Without it a source weighs its size to the power ``1 - evenness``. Sources are
     few (the schedule holds one row for each and for each slot of a period).
 
-    Needs ``doc_id``, ``text`` and ``source`` and keeps all columns of ``docs``
-    except ones named like the three new ones, which are replaced. A null source
-    is a source of its own; a null or empty text takes one character; a document
+    Needs ``doc_id``, ``text`` and ``source`` and keeps ``columns`` of ``docs``, all
+    if none are given (leaving out ``text`` spares moving it), except ones named
+    like the three new ones, which are replaced. A null source is a source of its own; a null or empty text takes one character; a document
     longer than a block leaves the source's next slots empty. Repeated rows are
     all kept. An empty table gives an empty result.
     """
-    kept = [c for c in docs.columns if c.lower() not in {"slot", "place", "epoch"}]
+    kept = [c for c in columns or docs.columns if c.lower() not in {"slot", "place", "epoch"}]
     row = docs.select(
         F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"),
         F.col("source").alias("from"),

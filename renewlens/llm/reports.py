@@ -88,7 +88,7 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Place of every document in a mix in which large sources weigh less than their size."""
-    return mix_sources(_documents(spark, folder)).select("doc_id", "source", "slot", "place", "epoch")
+    return mix_sources(_documents(spark, folder), columns=["doc_id", "source"])
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
