@@ -148,7 +148,9 @@ def churn_after_cancellation(clean: DataFrame) -> DataFrame:
 
 
 def _expiry_status(clean: DataFrame, settings: Settings) -> DataFrame:
-    """Each membership spell with its user, rows, expiry month and renewal status.
+    """Each membership spell with its user, expiry month and renewal status.
+
+    Cancellations neither start nor renew a membership, so spells are made of the other rows.
 
     A membership is open while its window of ``churn_window_days`` after its end
     passes the last billing day of the data, whether or not the user is back
@@ -166,8 +168,8 @@ def _expiry_status(clean: DataFrame, settings: Settings) -> DataFrame:
         .when(F.datediff(next_start, F.col("spell_end")) <= window, F.lit("renewed"))
         .otherwise(F.lit("churned"))
     )
-    return membership_spells(clean).select(
-        "msno", "transactions", month_start("spell_end").alias("expire_month"), status.alias("_status")
+    return membership_spells(clean.where("is_cancel IS DISTINCT FROM 1")).select(
+        "msno", month_start("spell_end").alias("expire_month"), status.alias("_status")
     )
 
 
@@ -196,13 +198,11 @@ def expiry_churn_by_month(clean: DataFrame, settings: Settings = DEFAULTS) -> Da
 def expiry_churn_by_segment(clean: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Churn at membership expiry within each lifetime-frequency segment.
 
-    A user's frequency is the sum of their spells' rows, a window over the
-    user's own spells (the same partitioning as the spells), so segments
-    cost no extra shuffle.
+    Spells and frequencies are both partitioned by user, so on a table
+    bucketed by user their join needs no shuffle.
     """
-    marked = _expiry_status(clean, settings).withColumn(
-        "frequency", F.sum("transactions").over(Window.partitionBy("msno"))
-    )
+    frequency = clean.groupBy("msno").agg(F.count(F.lit(1)).alias("frequency"))
+    marked = _expiry_status(clean, settings).join(frequency, "msno")
     per_segment = marked.groupBy(segment_label("frequency", settings).alias("customer_segment")).agg(
         *_status_counts()
     )
@@ -334,13 +334,12 @@ SELECT cancel_month, count(*) AS cancelling_users, count(*) FILTER (WHERE churne
        """ + pct_sql("count(*) FILTER (WHERE churned)", "count(*)") + """ AS churn_rate_pct
 FROM m GROUP BY 1 ORDER BY 1"""
 
-EXPIRY_STATUS_CTE_SQL = SPELLS_CTE_SQL + """,
-s AS (SELECT msno, spell_no, min(tran_date) AS spell_start, max(expire_date) AS spell_end,
-             count(*) AS transactions
+EXPIRY_STATUS_CTE_SQL = SPELLS_CTE_SQL.replace("    FROM clean\n", "    FROM clean WHERE is_cancel IS DISTINCT FROM 1\n") + """,
+s AS (SELECT msno, spell_no, min(tran_date) AS spell_start, max(expire_date) AS spell_end
       FROM spelled GROUP BY msno, spell_no),
 n AS (SELECT *, lead(spell_start) OVER (PARTITION BY msno ORDER BY spell_no) AS next_start FROM s),
 k AS (
-    SELECT msno, transactions, CAST(date_trunc('month', spell_end) AS DATE) AS expire_month,
+    SELECT msno, CAST(date_trunc('month', spell_end) AS DATE) AS expire_month,
            CASE WHEN CAST(spell_end + INTERVAL 30 DAY AS DATE) > (SELECT max(tran_date) FROM clean) THEN 'open'
                 WHEN date_diff('day', spell_end, next_start) <= 30 THEN 'renewed'
                 ELSE 'churned' END AS status
@@ -358,7 +357,7 @@ SELECT expire_month, """ + EXPIRY_STATUS_COUNTS_SQL + """
 FROM k GROUP BY 1 ORDER BY 1"""
 
 EXPIRY_CHURN_BY_SEGMENT_SQL = "WITH " + EXPIRY_STATUS_CTE_SQL + """,
-f AS (SELECT msno, sum(transactions) AS frequency FROM k GROUP BY msno)
+f AS (SELECT msno, count(*) AS frequency FROM clean GROUP BY msno)
 SELECT """ + SEGMENT_SQL.format(f="f.frequency") + """ AS customer_segment, """ + EXPIRY_STATUS_COUNTS_SQL + """
 FROM k JOIN f USING (msno) GROUP BY 1 ORDER BY 1"""
 

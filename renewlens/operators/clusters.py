@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from renewlens.operators.profiles import rfm_profile
+from renewlens.sources.store import checkpoint_dir
 
 FEATURES = ("log_recency", "log_frequency", "log_monetary")
 
@@ -32,7 +33,8 @@ def rfm_features(clean: DataFrame) -> DataFrame:
 
 def rfm_clusters(clean: DataFrame, k: int = 4, seed: int = 7, max_iter: int = 30) -> DataFrame:
     """Every user with recency, frequency, spend and a learned cluster id 0..k-1."""
-    users = rfm_features(clean)
+    checkpoint_dir(clean.sparkSession)
+    users = rfm_features(clean).checkpoint()  # every iteration reads it
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="_raw").transform(users)
     scaler = StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True).fit(vectors)
     scaled = scaler.transform(vectors)

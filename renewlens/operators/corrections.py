@@ -82,6 +82,21 @@ def refresh_customer_features(features: DataFrame, new_clean: DataFrame, correct
     return kept.unionByName(fresh)
 
 
+def restated_retention(published: DataFrame, restated: DataFrame) -> DataFrame:
+    """Segment retention figures before and after corrections, side by side.
+
+    Every (segment, cohort, month) of either report gives a row; the figures of
+    the report that lacks it are null.
+    """
+    keys = ["customer_segment", "cohort_month", "activity_month"]
+    figures = ["active_users", "initial_users", "retention_rate_pct"]
+    old, new = (
+        report.select(*keys, *[F.col(c).alias(f"{side}_{c}") for c in figures])
+        for side, report in (("old", published), ("new", restated))
+    )
+    return old.join(new, keys, "full_outer").orderBy(*keys)
+
+
 # --- Reference SQL (DuckDB) ---------------------------------------------------
 # Views payment_log, payment_log_v2 and payment_log_late hold the raw logs.
 

@@ -4,10 +4,17 @@ Derived tables are stored in a :class:`~renewlens.sources.TableStore`
 dedicated to the delivery's input files, so every job of a run reads the
 same stored merged log and clean table instead of recomputing them, and a
 changed input file leads to fresh tables.
+
+The late corrections are merged into the same clean table, as its next
+version. Each version carries a note of the logs it holds: reports over the
+main and second log read the newest version of these two, reports over the
+corrected table the one that also holds the late log. Tables derived from a
+clean table note its version, so both kinds keep their own.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +23,7 @@ from renewlens.operators import audit, cleaning, profiles
 from renewlens.schema import CLEAN_COLUMNS
 from renewlens.settings import DEFAULTS, Settings
 from renewlens.sources import LogPaths, TableStore, read_late_log, read_log
-from renewlens.sources.store import Bucketing
+from renewlens.sources.store import Bucketing, HadoopFiles
 
 MERGED = "merged_log"
 CLEAN = "clean_transactions"
@@ -36,6 +43,11 @@ def clean_layout(spark: SparkSession, settings: Settings = DEFAULTS) -> Bucketin
     return Bucketing(buckets, ("msno",), ("msno", "tran_date"))
 
 
+def made_from(clean_version: int) -> str:
+    """Note of tables derived from a version of the clean table."""
+    return f"clean version {clean_version}"
+
+
 class Delivery:
     """The main and second logs of a folder, with their stored derived tables."""
 
@@ -50,12 +62,6 @@ class Delivery:
     def store(self) -> TableStore:
         return TableStore.for_inputs(self.spark, [self.paths.main, self.paths.second], self._root, self.settings)
 
-    @cached_property
-    def corrected_store(self) -> TableStore:
-        """Store of the tables that also take the late corrections into account."""
-        inputs = [self.paths.main, self.paths.second, self.paths.late]
-        return TableStore.for_inputs(self.spark, inputs, self._root, self.settings)
-
     # -- raw inputs ---------------------------------------------------------
 
     def raw_logs(self) -> list[DataFrame]:
@@ -81,39 +87,56 @@ class Delivery:
     def write_clean(self) -> DataFrame:
         return self.store.write(self._build_clean(), CLEAN, bucketing=self.clean_layout())
 
+    def clean_version(self) -> int:
+        """Version of the clean table of the main and second log, built if there is none."""
+        version = self.store.latest_version(CLEAN, note="")
+        if version is None:
+            self.write_clean()
+            version = self.store.latest_version(CLEAN, note="")
+        return version
+
+    def corrected_version(self) -> int:
+        """Version of the clean table that also holds the late log, merged and stored if there is none.
+
+        The merge starts from the two-log version and is noted with that version
+        and the late log's state, so the same corrections are applied once, and a
+        changed late log or a rebuilt clean table leads to a new merge.
+        """
+        base = self.clean_version()
+        note = f"clean version {base} and {HadoopFiles(self.spark).signature(self.paths.late)}"
+        version = self.store.latest_version(CLEAN, note)
+        if version is None:
+            merged = cleaning.merge_corrections(self.store.read(CLEAN, base), self.late_log(), self.settings)
+            with cleaning.co_partition_on_user(self.spark):
+                self.store.write(merged, CLEAN, bucketing=self.clean_layout(), note=note)
+            version = self.store.latest_version(CLEAN, note)
+        return version
+
+    def clean_at(self, version: int) -> DataFrame:
+        return self.store.read(CLEAN, version).select(*CLEAN_COLUMNS)
+
     def stored_clean(self) -> DataFrame:
-        """The stored clean table including the expiry as billed."""
-        if self.store.has(CLEAN):
-            return self.store.read(CLEAN)
-        return self.write_clean()
+        """The clean table of the main and second log, including the expiry as billed."""
+        return self.store.read(CLEAN, self.clean_version())
 
     def clean(self) -> DataFrame:
-        return self.stored_clean().select(*CLEAN_COLUMNS)
+        return self.clean_at(self.clean_version())
 
-    def segments(self) -> DataFrame:
-        return self.store.read_or_build(SEGMENTS, lambda: profiles.user_segments(self.clean(), self.settings))
-
-    def features(self) -> DataFrame:
-        return self.store.read_or_build(FEATURES, lambda: profiles.customer_features(self.clean()))
+    def corrected_clean(self) -> DataFrame:
+        return self.clean_at(self.corrected_version())
 
-    # -- with late corrections ----------------------------------------------
+    def latest_clean(self) -> DataFrame:
+        """The clean table as last stored, with the corrections once they are merged."""
+        return self.clean_at(self.store.latest_version(CLEAN) or self.clean_version())
 
-    def write_corrected_clean(self) -> DataFrame:
-        """Merge the late log into the clean table and store the result.
+    def derived(self, name: str, clean_version: int, build: Callable[[], DataFrame]) -> DataFrame:
+        """The stored table ``name`` made from one version of the clean table, built if there is none."""
+        return self.store.read_or_build(name, build, note=made_from(clean_version))
 
-        The stored table of the corrected store is the starting point when
-        it exists (so corrections land on the latest table), else the clean
-        table of the main logs.
-        """
-        current = (self.corrected_store.read(CLEAN) if self.corrected_store.has(CLEAN)
-                   else self.stored_clean())
-        merged = cleaning.merge_corrections(current, self.late_log(), self.settings)
-        with cleaning.co_partition_on_user(self.spark):
-            return self.corrected_store.write(merged, CLEAN, bucketing=self.clean_layout())
+    def segments(self) -> DataFrame:
+        return self.derived(
+            SEGMENTS, self.clean_version(), lambda: profiles.user_segments(self.clean(), self.settings)
+        )
 
-    def corrected_clean(self) -> DataFrame:
-        if self.corrected_store.has(CLEAN):
-            stored = self.corrected_store.read(CLEAN)
-        else:
-            stored = self.write_corrected_clean()
-        return stored.select(*CLEAN_COLUMNS)
+    def features(self) -> DataFrame:
+        return self.derived(FEATURES, self.clean_version(), lambda: profiles.customer_features(self.clean()))

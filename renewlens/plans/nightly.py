@@ -21,10 +21,12 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from renewlens.operators import audit, cleaning, pathways, profiles, retention
+from renewlens.operators import audit, cleaning, corrections, pathways, profiles, retention
 from renewlens.operators.cleaning import CLEAN_TABLE_SQL
-from renewlens.plans.delivery import CLEAN, FEATURES, MERGED, QUARANTINE, SEGMENTS, Delivery
-from renewlens.settings import SEGMENT_AT_RISK, SEGMENT_REGULAR, SEGMENT_VIP
+from renewlens.plans.delivery import FEATURES, MERGED, QUARANTINE, SEGMENTS, Delivery
+from renewlens.settings import DEFAULTS, SEGMENT_AT_RISK, SEGMENT_REGULAR, SEGMENT_VIP, Settings
+
+SEGMENT_RETENTION = "report_segment_cohort_retention"
 
 SUMMARY_COLUMNS = (
     "merged_rows", "quarantined_rows", "clean_rows", "users", "vip_users", "regular_users", "at_risk_users",
@@ -38,9 +40,41 @@ def _together(steps: dict[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]
         return {name: f.result() for name, f in futures.items()}
 
 
-def nightly_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+def store_analyses(d: Delivery, version: int) -> dict[str, DataFrame]:
+    """Features, segments and reports made from one version of the clean table.
+
+    Those that are stored already are read, the others built and stored.
+    """
+    s, clean = d.settings, d.clean_at(version)
+
+    def step(name: str, build: Callable[[], DataFrame]) -> tuple[str, Callable[[], DataFrame]]:
+        return name, lambda: d.derived(name, version, build)
+
+    tables = _together(dict([
+        step(FEATURES, lambda: profiles.customer_features(clean)),
+        step(SEGMENTS, lambda: profiles.user_segments(clean, s)),
+    ]))
+    journey = pathways.journey_pivot(clean, s)
+    return tables | _together(dict([
+        step("report_cohort_retention", lambda: retention.cohort_retention(clean)),
+        step(SEGMENT_RETENTION, lambda: retention.segment_cohort_retention(clean, tables[SEGMENTS], s)),
+        step("report_retention_by_frequency", lambda: retention.retention_by_frequency(clean, s)),
+        step("report_pathway_distribution", lambda: pathways.pathway_distribution(journey)),
+        step("report_third_payment_comparison", lambda: pathways.third_payment_comparison(journey)),
+    ]))
+
+
+def restate_reports(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Rebuild segments and reports on the corrected clean table; compare segment retention before and after."""
+    d = Delivery(spark, source_dir, settings)
+    published = store_analyses(d, d.clean_version())
+    restated = store_analyses(d, d.corrected_version())
+    return corrections.restated_retention(published[SEGMENT_RETENTION], restated[SEGMENT_RETENTION])
+
+
+def nightly_refresh(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Run the whole chain for one delivery and return a one-row run summary."""
-    d = Delivery(spark, source_dir)
+    d = Delivery(spark, source_dir, settings)
     s = d.settings
     store = d.store
 
@@ -53,36 +87,13 @@ def nightly_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
         QUARANTINE: step(QUARANTINE, lambda: cleaning.quarantine_invalid_rows(merged, s)),
     })
     quarantined = first[QUARANTINE]
-    clean = d.clean()
+    version = d.clean_version()
+    clean = d.clean_at(version)
     validation = store.write(cleaning.clean_table_validation(clean, s), "clean_validation")
     failures = cleaning.validation_failures(validation.first())
     if failures:
         raise ValueError(f"clean table breaks its promises: {', '.join(failures)}; analyses not run")
-    source = f"clean version {store.latest_version(CLEAN)}"
-
-    def analysis(name: str, build: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
-        def run() -> DataFrame:
-            if store.note(name) == source:
-                return store.read(name)
-            result = store.write(build(), name)
-            store.set_note(name, source)
-            return result
-        return run
-
-    second = _together({
-        FEATURES: analysis(FEATURES, lambda: profiles.customer_features(clean)),
-        SEGMENTS: analysis(SEGMENTS, lambda: profiles.user_segments(clean, s)),
-    })
-    segments = second[SEGMENTS]
-    journey = pathways.journey_pivot(clean, s)
-    _together({
-        "cohort": analysis("report_cohort_retention", lambda: retention.cohort_retention(clean)),
-        "segment_cohort": analysis("report_segment_cohort_retention",
-                               lambda: retention.segment_cohort_retention(clean, segments, s)),
-        "frequency": analysis("report_retention_by_frequency", lambda: retention.retention_by_frequency(clean, s)),
-        "pathways": analysis("report_pathway_distribution", lambda: pathways.pathway_distribution(journey)),
-        "third": analysis("report_third_payment_comparison", lambda: pathways.third_payment_comparison(journey)),
-    })
+    segments = store_analyses(d, version)[SEGMENTS]
 
     seg = F.col("customer_segment")
     summary = segments.agg(

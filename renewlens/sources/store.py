@@ -150,13 +150,12 @@ class TableStore:
         key = repr((LAYOUT_VERSION, sorted(inputs)))
         return cls(spark, f"{storage_root(spark)}/streams/{hashlib.sha256(key.encode()).hexdigest()[:16]}")
 
-    def note(self, name: str) -> str | None:
-        """What :meth:`set_note` last said about the newest finished version of ``name``."""
-        version = self.latest_version(name)
-        return None if version is None else self._fs.read_text(f"{self.path(name, version)}/_NOTE")
+    def _note_path(self, name: str, version: int) -> str:
+        return f"{self.root}/{name}/_note-{version:06d}"
 
-    def set_note(self, name: str, text: str) -> None:
-        self._fs.write_text(f"{self.path(name, self.latest_version(name))}/_NOTE", text)
+    def note(self, name: str, version: int) -> str:
+        """What :meth:`write` was told that a version is made from; empty if nothing."""
+        return self._fs.read_text(self._note_path(name, version)) or ""
 
     def path(self, name: str, version: int) -> str:
         return f"{self.root}/{name}/{_VERSION_PREFIX}{version:06d}"
@@ -178,9 +177,12 @@ class TableStore:
         """Versions of ``name`` whose write finished, oldest first."""
         return [v for v in self._versions(name) if self.is_complete(name, v)]
 
-    def latest_version(self, name: str) -> int | None:
-        done = self.finished_versions(name)
-        return done[-1] if done else None
+    def latest_version(self, name: str, note: str | None = None) -> int | None:
+        """Newest finished version of ``name``, of those with this ``note`` if one is given."""
+        newest_first = reversed(self._versions(name))
+        return next(
+            (v for v in newest_first if self.is_complete(name, v) and note in (None, self.note(name, v))), None
+        )
 
     def has(self, name: str) -> bool:
         return self.latest_version(name) is not None
@@ -222,9 +224,12 @@ class TableStore:
         return self.spark.table(table)
 
     def write(self, df: DataFrame, name: str, version: int | None = None,
-              partition_by: tuple[str, ...] = (), bucketing: Bucketing | None = None) -> DataFrame:
+              partition_by: tuple[str, ...] = (), bucketing: Bucketing | None = None, note: str = "") -> DataFrame:
         """Store ``df`` as a new version (or as the given version) and read it back.
 
+        ``note`` says what the version is made from, where a table has versions
+        of several kinds. It is written first, so no finished version lacks it.
+
         Writing an explicit version that is already finished is a no-op, which
         makes replays of the same step (for example a streaming micro-batch
         with the same id) idempotent. With ``bucketing`` the files are
@@ -236,6 +241,8 @@ class TableStore:
         elif self.is_complete(name, version):
             return self.read(name, version)
         path = self.path(name, version)
+        if note or self._fs.exists(self._note_path(name, version)):
+            self._fs.write_text(self._note_path(name, version), note)
         if bucketing is not None:
             # Hash partitioning by the bucket key into as many partitions as
             # buckets puts each bucket in one task, so every bucket is one
@@ -257,8 +264,7 @@ class TableStore:
         self._fs.write_text(f"{path}/{_BUCKET_MARKER}", json.dumps(spec))
         return self.read(name, version)
 
-    def read_or_build(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """The stored table if it has a finished version, else build and store it."""
-        if self.has(name):
-            return self.read(name)
-        return self.write(build(), name)
+    def read_or_build(self, name: str, build: Callable[[], DataFrame], note: str = "") -> DataFrame:
+        """The newest finished version with this ``note``, else build and store it."""
+        version = self.latest_version(name, note)
+        return self.write(build(), name, note=note) if version is None else self.read(name, version)

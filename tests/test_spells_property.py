@@ -21,10 +21,11 @@ SCHEMA = ("msno string, payment_method_id int, payment_plan_days int, plan_list_
 
 
 def brute_force_expiry_churn(rows, window=30):
-    last_day = max(t for _, t, _ in rows)
+    last_day = max(t for _, t, _, _ in rows)
     per_user = {}
-    for user, t, e in rows:
-        per_user.setdefault(user, []).append((t, e))
+    for user, t, e, cancels in rows:
+        if not cancels:
+            per_user.setdefault(user, []).append((t, e))
     counts = {}
     for days in per_user.values():
         days.sort()
@@ -55,7 +56,7 @@ def brute_force_expiry_churn(rows, window=30):
 
 USER_ROWS = st.tuples(
     st.sampled_from(["u1", "u2", "u3", "u4"]),
-    st.lists(st.tuples(st.integers(0, 150), st.sampled_from([-5, 0, 7, 30, 31, 45, 90])), min_size=1, max_size=6),
+    st.lists(st.tuples(st.integers(0, 150), st.sampled_from([-5, 0, 7, 30, 31, 45, 90]), st.sampled_from([0, 0, 1])), min_size=1, max_size=6),
 )
 
 
@@ -64,12 +65,12 @@ USER_ROWS = st.tuples(
 def test_expiry_churn_matches_brute_force(spark, users):
     rows = {}
     for user, payments in users:
-        for offset, term in payments:
+        for offset, term, cancels in payments:
             t = START + dt.timedelta(days=offset)
-            rows[(user, t)] = (user, t, t + dt.timedelta(days=term))
-    triples = list(rows.values())
+            rows[(user, t)] = (user, t, t + dt.timedelta(days=term), cancels)
+    known = list(rows.values())
     clean = spark.createDataFrame(
-        [(u, 41, 30, 99, 99, 1, 0, t, e) for u, t, e in triples], SCHEMA
+        [(u, 41, 30, 99, 99, 1, cancels, t, e) for u, t, e, cancels in known], SCHEMA
     ).select(*CLEAN_COLUMNS)
     got = [tuple(r) for r in activity.expiry_churn_by_month(clean).collect()]
-    assert got == brute_force_expiry_churn(triples)
+    assert got == brute_force_expiry_churn(known)
