@@ -18,21 +18,33 @@ from renewlens.llm.pieces import encode_texts
 from renewlens.llm.private_data import learn_tagger, mask_private_data
 from renewlens.llm.reports import piece_model
 from renewlens.llm.simhash import near_duplicates
+from renewlens.llm.storage import checkpointed
 from renewlens.sources.store import checkpoint_dir
 
 
+#: Number of each row, written with the first stage's result, as ids may be missing or repeated.
+ROW = "_row"
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a letter, or with no language on a third of their words; label those without ``lang``."""
+    """Drop documents without a letter, or with no language on a third of their words; label those without ``lang``.
+
+    Adds the column ``_row``, by which the next stage tells rows apart.
+    """
     judged = identify_languages(docs, learn_languages(docs))
     kept = judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") > 1 / 3))
-    return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    labelled = kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    return labelled.withColumn(ROW, F.monotonically_increasing_id())
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates; rows with a null id all stay."""
-    groups = near_duplicates(docs.where("doc_id IS NOT NULL"), shingle_words=3, max_bits=2)
-    dropped = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "anti").select(docs.columns)
+    """Keep exactly one row of each group of near duplicates: the one with the smallest id, if any has one."""
+    if ROW not in docs.columns:
+        docs = checkpointed(docs.withColumn(ROW, F.monotonically_increasing_id()))
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col(ROW).alias("row"))
+    groups = near_duplicates(docs.select(key.alias("doc_id"), "text"), shingle_words=3, max_bits=2)
+    kept = groups.where("doc_id.row = component_id.row").select(F.col("doc_id.row").alias(ROW))
+    return docs.join(kept, ROW, "semi").drop(ROW)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
