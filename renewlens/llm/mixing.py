@@ -2,42 +2,58 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Mapping
+from array import array
+from collections.abc import Iterator, Mapping
+from heapq import heappop, heappush
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def fair_schedule(shares: Mapping[str | None, int]) -> list[tuple[str | None, int]]:
-    """One period of the proportionate-fair schedule, a (source, n-th block) for each slot.
+#: Weights become whole numbers that add up to about this, too fine for the rounding to show in any mix.
+UNITS = 1 << 60
+#: Slots up to which every task gets the whole timetable, of 8 bytes a slot.
+BROADCAST_SLOTS = 10_000_000
 
-    A source with ``a`` of the period's ``q`` slots has its n-th block released at
-    floor(n q / a) and due at ceil((n + 1) q / a); each slot takes the released
-    block that is due first. Every deadline is met, so after any number of slots a
-    source is less than one block from its exact share.
+
+def fair_schedule(
+    shares: Mapping[str | None, int], blocks: Mapping[str | None, int] | None = None
+) -> Iterator[tuple[str | None, int]]:
+    """The proportionate-fair schedule, a (source, n-th block) for each slot, until every source has had its ``blocks``.
+
+    A source with ``a`` of ``q`` shares has its n-th block released at floor(n q / a)
+    and due at ceil((n + 1) q / a); each slot takes the released block that is due
+    first. Every deadline is met, so after any number of slots a source is less
+    than one block from its exact share. Without ``blocks`` each source gets as many as it has shares.
     """
-    slots = sum(shares.values())
+    total = sum(shares.values())
     names = sorted(shares, key=lambda s: (s is None, s or ""))
-    done = dict.fromkeys(names, 0)
-    order = []
-    for slot in range(slots):
-        ready = [s for s in names if done[s] < shares[s] and done[s] * slots // shares[s] <= slot]
-        chosen = min(ready, key=lambda s: -(-(done[s] + 1) * slots // shares[s]))
-        order.append((chosen, done[chosen]))
-        done[chosen] += 1
-    return order
-
-
-def slot_shares(weights: Mapping[str | None, float], slots: int) -> dict[str | None, int]:
-    """Whole slots of a period for each source, by largest remainder; every source gets one at least."""
+    share = [shares[s] for s in names]
+    wanted = [(blocks or shares)[s] for s in names]
+    done = [0] * len(names)
+    waiting, ready = [(0, i) for i, a in enumerate(share) if a], []
+    short = sum(n > 0 for n in wanted)
+    slot = 0
+    while short:
+        while waiting and waiting[0][0] <= slot:
+            i = heappop(waiting)[1]
+            heappush(ready, (-(-(done[i] + 1) * total // share[i]), i))
+        i = heappop(ready)[1]
+        yield names[i], done[i]
+        done[i] += 1
+        short -= done[i] == wanted[i]
+        heappush(waiting, (done[i] * total // share[i], i))
+        slot += 1
+
+
+def whole_shares(weights: Mapping[str | None, float], blocks: Mapping[str | None, int]) -> dict[str | None, int]:
+    """The weights as whole numbers, with at least one block in the whole mix for each source.
+
+    Without that least share, a source of a few characters would come so late that all others repeat until then.
+    """
     total = sum(weights.values())
-    exact = {s: w / total * slots for s, w in weights.items()}
-    shares = {s: max(1, math.floor(x)) for s, x in exact.items()}
-    by_rest = sorted(exact, key=lambda s: (math.floor(exact[s]) - exact[s], s is None, s or ""))
-    for s in by_rest[: max(0, slots - sum(shares.values()))]:
-        shares[s] += 1
-    return shares
+    length = max(len(weights), *((blocks[s] - 1) * total / w for s, w in weights.items()))
+    return {s: max(1, round(max(w / total, 1 / length) * UNITS)) for s, w in weights.items()}
 
 
 def mix_sources(
@@ -53,15 +69,17 @@ def mix_sources(
     """Order ``docs`` so that sources alternate by weight; adds ``slot``, ``place`` and ``epoch``.
 
     Each source's documents, shuffled by a hash of their id, are cut into blocks
-    of ``block_chars`` characters, and blocks take the slots of a fair schedule
-    that repeats every ``period`` slots. The mix ends when every source has been
+    of ``block_chars`` characters, and blocks take the slots of one fair schedule,
+    which keeps every source within a block of its exact weight from the first
+    slot to the last. The mix ends when every source has been
     emitted whole; sources that are short for their weight repeat until then,
     counted by ``epoch`` from 0. Sort by ``slot, place`` to read the mix in order.
 
     ``weights`` maps each source to its target share of the text; sources it
     leaves out get no share and are refused with a ValueError, since rows are never dropped.
-    Without it a source weighs its size to the power ``1 - evenness``. Sources are
-    few (the schedule holds one row for each and for each slot of a period).
+    Without it a source weighs its size to the power ``1 - evenness``. A source whose
+    weight is worth less than one block of the mix gets one. The schedule is made
+    on the driver, 8 bytes for each slot, and handed out in rows of ``period`` slots of a source.
 
     Needs ``doc_id``, ``text`` and ``source`` and keeps ``columns`` of ``docs``, all
     if none are given (leaving out ``text`` spares moving it), except ones named
@@ -84,21 +102,17 @@ def mix_sources(
         weights = {s: n ** (1 - evenness) for s, n in sizes.items()}
     if missing := [s for s in sizes if not weights.get(s, 0) > 0]:
         raise ValueError(f"no weight for source {missing[0]!r}")
-    shares = slot_shares({s: weights[s] for s in sizes}, max(period, 10 * len(sizes)))
-    order = fair_schedule(shares)
-    slots = len(order)
-    place_of = {key: slot for slot, key in enumerate(order)}
     blocks = {s: -(-n // block_chars) for s, n in sizes.items()}
-    last = {s: (b - 1) // shares[s] * slots + place_of[s, (b - 1) % shares[s]] for s, b in blocks.items()}
-    full, rest = divmod(max(last.values()) + 1, slots)
-    partly = dict.fromkeys(sizes, 0)
-    for s, _ in order[:rest]:
-        partly[s] += 1
-    plan = spark.createDataFrame(
-        [(s, shares[s], blocks[s], full * shares[s] + partly[s]) for s in sizes],
-        "`from` string, share long, blocks long, emitted long",
+    slots = {s: array("q") for s in sizes}
+    for slot, (s, _) in enumerate(fair_schedule(whole_shares({s: weights[s] for s in sizes}, blocks), blocks)):
+        slots[s].append(slot)
+    plan = spark.createDataFrame([(s, blocks[s], len(slots[s])) for s in sizes], "`from` string, blocks long, emitted long")
+    timetable = spark.createDataFrame(
+        [(s, n // period, at[n : n + period].tolist()) for s, at in slots.items() for n in range(0, len(at), period)],
+        "`from` string, part long, at array<long>",
     )
-    timetable = spark.createDataFrame([(s, n, slot) for (s, n), slot in place_of.items()], "`from` string, nth long, at long")
+    if sum(map(len, slots.values())) <= BROADCAST_SLOTS:
+        timetable = F.broadcast(timetable)
 
     buckets = max(1, -(-max(sizes.values()) // bucket_chars))
     row = row.withColumn("bucket", F.pmod("spot", F.lit(buckets)))
@@ -115,12 +129,12 @@ def mix_sources(
         .withColumn("block", F.expr(f"place div {block_chars}"))
         .drop("s", "k")
     )
-    p, t = F.broadcast(plan).alias("p"), F.broadcast(timetable).alias("t")
+    p, t = F.broadcast(plan).alias("p"), timetable.alias("t")
     emitted = (
         placed.alias("d").join(p, F.col("d.from").eqNullSafe(F.col("p.from")))
         .withColumn("epoch", F.explode(F.expr("sequence(0L, (emitted - 1 - block) div blocks)")))
-        .withColumn("nth_block", F.expr("block + epoch * blocks"))
+        .withColumn("nth", F.expr("block + epoch * blocks"))
     )
     return emitted.join(
-        t, F.col("d.from").eqNullSafe(F.col("t.from")) & (F.expr("nth_block % share") == F.col("t.nth"))
-    ).select("row.*", F.expr(f"nth_block div share * {slots} + at").alias("slot"), "place", "epoch")
+        t, F.col("d.from").eqNullSafe(F.col("t.from")) & (F.expr(f"nth div {period}") == F.col("t.part"))
+    ).select("row.*", F.expr(f"at[int(nth % {period})]").alias("slot"), "place", "epoch")

@@ -63,6 +63,25 @@ def test_schedule_stays_within_a_block():
     assert done == shares
 
 
+def test_long_mix_stays_within_a_block_of_the_weights(spark):
+    # Sizes of 6000, 37 and 1 blocks; no weight is a whole number of thousandths.
+    rows = [(i, "x" * 10, "big") for i in range(6000)] + [(i, "x" * 10, "small") for i in range(37)] + [(0, "x" * 10, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    weights = {"big": 0.98765, "small": 0.01189, None: 0.00046}
+    mixed = mix_sources(docs, weights, block_chars=10).select("slot", "source").orderBy("slot").collect()
+    assert [r["slot"] for r in mixed] == list(range(len(mixed)))
+    done = Counter()
+    for slot, row in enumerate(mixed, 1):
+        done[row["source"]] += 1
+        assert all(abs(done[s] - slot * w) < 1 for s, w in weights.items())
+
+
+def test_tiny_source_does_not_prolong_the_mix(spark):
+    rows = [(i, "x" * 100, "big") for i in range(500)] + [(0, "x", "tiny")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert mix_sources(docs, {"big": 1.0, "tiny": 1e-6}, block_chars=100).count() <= 502
+
+
 def test_mix_follows_weights_and_loses_nothing(spark):
     rows = [(i, "x" * 10, "big" if i % 3 else None) for i in range(600)] + [(None, None, "odd"), (None, None, "odd"), (7, "", "odd")]
     docs = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, source string, slot int")
