@@ -7,12 +7,14 @@ digits and at signs, of which every kind of personal data here has one.
 
 from __future__ import annotations
 
+import itertools
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -302,34 +304,36 @@ def find_spans(texts: list[str], tagger: Tagger | None) -> list[tuple[list[Span]
     return result
 
 
-def learn_tagger(docs: DataFrame, sample_docs: int = 600, windows: int = 500) -> Tagger | None:
-    """Train a tagger on a bounded sample of ``docs`` that the patterns label; None if they find nothing there.
+def learn_tagger(docs: DataFrame, per_kind: int = 600, windows: int = 500) -> Tagger | None:
+    """Train a tagger on what the patterns find in ``docs``; None if they find nothing in any text.
 
-    The sample are the ``sample_docs`` texts with a digit or at sign that come first
-    by a hash of ``doc_id``; each gives up to four spans of a kind and four plain excerpts.
+    All texts are searched. Of each kind, and of plain excerpts, up to ``per_kind``
+    different ones chosen by their hash are taken, so that a rare kind is learned too.
     """
-    marked = docs.where(F.col("text").rlike("[0-9@]") & F.col("doc_id").isNotNull())
-    order = F.xxhash64("doc_id")
-    chosen = marked.select("doc_id").orderBy(order, "doc_id").limit(sample_docs)
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first: dict[tuple[str, int], tuple[int, str]] = {}
         for batch in batches:
-            rows = [row for text in batch.column("text").to_pylist() for row in _examples(text)]
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in zip(*rows)] or [pa.array([], pa.string())] * 2, ["kind", "text"])
+            for text in batch.column("text").to_pylist():
+                for kind, example in _examples(text or ""):
+                    order, place = divmod(xxhash.xxh32_intdigest(example.encode("utf-8", "replace")), per_kind)
+                    first[kind, place] = min(first.get((kind, place), (order, example)), (order, example))
+        rows = [(kind, place, order, example) for (kind, place), (order, example) in first.items()]
+        yield pa.RecordBatch.from_pylist([dict(zip(found.names, r)) for r in rows], found)
 
-    found = marked.join(F.broadcast(chosen), "doc_id", "semi").select("text").mapInArrow(examples, "kind string, text string")
-    rows = sorted({(r["kind"], r["text"]) for r in found.collect()})
-    return train_tagger(rows, windows)
+    found = pa.schema([("kind", pa.string()), ("place", pa.int64()), ("order", pa.int64()), ("text", pa.string())])
+    spans = docs.select("text").mapInArrow(examples, "kind string, place long, order long, text string")
+    chosen = spans.groupBy("kind", "place").agg(F.min_by("text", F.struct("order", "text")).alias("text"))
+    return train_tagger(sorted((r["kind"], r["text"]) for r in chosen.collect()), windows)
 
 
 def _examples(text: str) -> list[tuple[str, str]]:
-    """Some of a text's labelled spans, and plain excerpts around digits that belong to none."""
-    spans = pattern_spans(text)
-    rows = [(kind, text[start:end]) for k in KINDS for kind, start, end in [s for s in spans if s[0] == k][:4]]
-    places = [m.start() for m in MARK.finditer(text)]
-    for place in [0, *places[:: max(1, len(places) // 3)]][:4]:
-        excerpt = text[max(place - 30, 0) : place + 50]
-        if not re.search(r"@|\+[0-9]|[0-9][0-9 .-]{5,}[0-9]|[0-9]\)", excerpt):
+    """A text's labelled spans, and plain excerpts from its beginning, middle and around digits that belong to none."""
+    rows = [(kind, text[start:end]) for kind, start, end in pattern_spans(text)]
+    marks = [m.start() for m in itertools.islice(MARK.finditer(text), 3)]
+    for place in [0, len(text) // 2, *marks]:
+        excerpt = text[max(place - 30, 0) : place + 90]
+        if excerpt and not re.search(r"@|\+[0-9]|[0-9][0-9 .-]{5,}[0-9]|[0-9]\)", excerpt):
             rows.append(("plain", excerpt))
     return rows
 

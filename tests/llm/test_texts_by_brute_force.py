@@ -148,3 +148,9 @@ def test_tagger_separates_what_runs_together(spark):
     assert [(s["kind"], text[s["start"] : s["end"]]) for s in row["spans"]] == [
         ("card", "4111111111111111"), ("phone", "+1 (555) 555-0100")
     ]
+
+
+def test_tagger_learns_from_the_only_text_with_personal_data(spark):
+    # Texts made up for the test: many with plain numbers, one with a phone number.
+    rows = [(i, f"page {i} of 9000") for i in range(6000)] + [(None, "call +1 (555) 555-0100 now")]
+    assert learn_tagger(spark.createDataFrame(rows, "doc_id long, text string"), windows=32) is not None
