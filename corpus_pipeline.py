@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from renewlens.llm.languages import UNDETERMINED, identify_languages, learn_languages
+from renewlens.llm.languages import identify_languages, learn_languages
 from renewlens.llm.mixing import mix_sources
 from renewlens.llm.pieces import encode_texts
 from renewlens.llm.private_data import learn_tagger, mask_private_data
@@ -27,12 +27,15 @@ ROW = "_row"
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a letter, or with no language on a third of their words; label those without ``lang``.
+    """Drop documents without a letter, and unlabelled ones of which no word fits a known language; label the others.
 
+    If no document has a label, no language is known and all with a letter stay, labelled ``und``.
     Adds the column ``_row``, by which the next stage tells rows apart.
     """
-    judged = identify_languages(docs, learn_languages(docs))
-    kept = judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") > 1 / 3))
+    model = learn_languages(docs)
+    kept = identify_languages(docs.where(F.col("text").rlike(r"\p{L}")), model, fit=True)
+    if model.languages:
+        kept = kept.where("lang IS NOT NULL OR fit > 0")
     labelled = kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
     return labelled.withColumn(ROW, F.monotonically_increasing_id())
 

@@ -77,6 +77,12 @@ class Words:
         ]
         return np.stack(total, axis=1)
 
+    def fitting(self, weights: np.ndarray) -> np.ndarray:
+        """Whether over half of what describes a word has occurred in a known language."""
+        seen = weights.any(1)
+        count = np.bincount(self.gram_word, minlength=len(self.text)) + 3
+        return 2 * (np.bincount(self.gram_word, seen[self.grams], minlength=len(self.text)) + seen[self.fixed].sum(1)) > count
+
 
 def posteriors(scores: np.ndarray, switch: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Probability of every label for each word, and the expected number of each pair of labels in a row.
@@ -209,16 +215,18 @@ def learn_languages(docs: DataFrame, per_language: int = 300, excerpt_words: int
     return LanguageModel.learn([(r["lang"], r["excerpt"]) for r in rows.collect()])
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageModel, *, fit: bool = False) -> DataFrame:
     """Add ``lang_pred``, ``score`` and ``runs`` to every row of ``docs``, judged by ``text`` alone.
 
     ``runs`` lists the text's stretches of one language in order, each with its
     number of words. ``lang_pred`` is the language with the largest expected share
     of the words and ``score`` that share, 0 to 1. A text that is null or has no
     letter is ``und`` with score 0, as is every text if the model knows no
-    language. All other columns are kept; ones named like the new ones are replaced.
+    language. With ``fit``, a column of that name has the share of words that look like
+    any known language, which stays high where a text switches between them.
+    All other columns are kept; ones named like the new ones are replaced.
     """
-    new = {"lang_pred", "score", "runs"}
+    new = {"lang_pred", "score", "runs"} | ({"fit"} if fit else set())
     docs = docs.select(*[f"`{c}`" for c in docs.columns if c.lower() not in new])
     names = np.array([*model.languages, UNDETERMINED])
 
@@ -247,13 +255,17 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 pa.array(np.where(known, np.minimum(score, 1.0), 0.0)),
                 pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), runs),
             ]
-            yield pa.RecordBatch.from_arrays([*block.columns, *added], [*block.schema.names, "lang_pred", "score", "runs"])
+            if fit:
+                fitting = np.bincount(words.text, words.fitting(model.weights), minlength=len(texts)) if model.languages else count * 0.0
+                added.append(pa.array(fitting / np.maximum(count, 1)))
+            yield pa.RecordBatch.from_arrays([*block.columns, *added], [*block.schema.names, "lang_pred", "score", "runs", "fit"][: len(block.columns) + len(added)])
 
     schema = docs.withColumns(
         {
             "lang_pred": F.lit(None).cast("string"),
             "score": F.lit(None).cast("double"),
             "runs": F.lit(None).cast("array<struct<lang: string, words: long>>"),
+            **({"fit": F.lit(None).cast("double")} if fit else {}),
         }
     ).schema
     return docs.mapInArrow(judge, schema)

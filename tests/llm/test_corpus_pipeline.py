@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -15,3 +17,15 @@ def test_one_row_of_each_group_stays(spark):
     kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "")
     assert kept.columns == docs.columns
     assert Counter((r["doc_id"], r["source"]) for r in kept.collect()) == Counter([(1, "apple"), (None, "pear"), (2, "plum"), (3, "fig")])
+
+
+def test_texts_in_several_or_unlabelled_languages_stay(spark):
+    # Languages made up for the test.
+    words = {"aa": "aba bab abba", "bb": "oxo xoo oxox", "cc": "pipi ipip piip", "dd": "mumu umum muum"}
+    rows = [(i, f"{text} " * 5, lang) for i, (lang, text) in enumerate([*words.items()] * 5)]
+    rows += [(100, " ".join(words.values()), None), (101, "12 -- !", None), (102, None, None), (103, "где же кот", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = {r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()}
+    assert kept == {*range(20), 100}
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert {r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, unlabelled, "").collect()} == {*range(20), 100, 103}
