@@ -1,8 +1,7 @@
 """Personal data in texts: fixed patterns, and a character tagger for what runs together or is written loosely.
 
 The tagger is a bidirectional LSTM under a conditional random field, trained in
-numpy on spans that the patterns label. It reads overlapping windows around
-digits and at signs, of which every kind of personal data here has one.
+numpy on spans that the patterns label, as they are and written loosely. It reads whole texts.
 """
 
 from __future__ import annotations
@@ -31,6 +30,13 @@ IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 MARK = re.compile(r"[0-9@]")
+LOOSE_EMAIL = re.compile(
+    r"[^\s@]+\s?(?:@|[(\[]?\bat\b[)\]]?)\s?[\w-]+(?:\s?(?:\.|[(\[]?\bdot\b[)\]]?)\s?[\w-]+)+", re.IGNORECASE
+)
+DATES = re.compile(
+    r"(?:1[0-9]|20)[0-9]{2}([./-])[0-9]{1,2}\1[0-9]{1,2}|[0-9]{1,2}([./-])[0-9]{1,2}\2(?:1[0-9]|20)[0-9]{2}"
+    r"|(?:1[0-9]|20)[0-9]{2} ?[/-] ?(?:1[0-9]|20)[0-9]{2}"
+)
 
 
 def _passes_luhn(digits: str) -> bool:
@@ -75,25 +81,35 @@ def pattern_spans(text: str) -> list[Span]:
     return found
 
 
-def _is_plausible(kind: str, found: str) -> bool:
-    """What a tagged span must hold to count."""
+def _checked(text: str, span: Span) -> Span | None:
+    """A span that the tagger is sure of, an email with its exact bounds; None if it can't be of its kind, however written."""
+    kind, start, end = span
+    found = text[start:end]
     if kind == "email":
-        return next(_emails(found), None) == ("email", 0, len(found))
+        near = max(start - 40, 0)  # the tagger may miss the first or last letters
+        emails = (m.span() for m in LOOSE_EMAIL.finditer(text[near : end + 40]))
+        return next(((kind, near + a, near + b) for a, b in emails if near + a < end and near + b > start), None)
+    return span if _is_plausible(kind, found) else None
+
+
+def _is_plausible(kind: str, found: str) -> bool:
+    numbers = re.findall("[0-9]+", found)
     if kind == "ip":
-        return IP.fullmatch(found) is not None and _is_ip(found)
+        return len(numbers) == 4 and _is_ip(".".join(numbers))
     if kind == "card":
-        return CARD.fullmatch(found) is not None and _is_card(found)
-    return re.fullmatch(r"[+(]?[0-9][ ().0-9-]+[0-9]", found) is not None and 10 <= len(_digits(found)) <= 15 and not found.isdigit()
+        return _is_card(found)
+    return re.fullmatch(r"[+(]*[0-9][ ()./0-9-]+[0-9]", found) is not None and 8 <= len(_digits(found)) <= 15 and not DATES.fullmatch(found)
 
 
 # The tagger. Tag 0 is outside; then each kind has one tag for its first character and one for the others.
 TAGS = 1 + 2 * len(KINDS)
-#: Characters that the tagger tells apart; others count as digit, capital, small letter, space or the rest.
-SIGNS = "@.-+()_%:/,=\"'#\n"
+#: Characters that the tagger tells apart, among them the letters of "at" and "dot", small or not;
+#: others count as digit, capital, small letter, space or the rest.
+SIGNS = "@.-+()_%:/,=\"'#\n[]atdo"
 CLASSES = len(SIGNS) + 5
-WINDOW = 128
-STRIDE = 64
-REACH = 48  # characters read on both sides of a digit or at sign
+WINDOW = 512
+OVERLAP = 96
+SURE = 0.5  # probability from which a tagged span counts
 
 
 def _class_table() -> np.ndarray:
@@ -103,7 +119,8 @@ def _class_table() -> np.ndarray:
     table[65:91] = CLASSES - 4
     table[97:123] = CLASSES - 3
     table[32] = CLASSES - 2
-    table[[ord(c) for c in SIGNS]] = np.arange(len(SIGNS))
+    for change in (str.upper, str.lower):
+        table[[ord(change(c)) for c in SIGNS]] = np.arange(len(SIGNS))
     return table
 
 
@@ -127,6 +144,20 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * np.tanh(0.5 * x) + 0.5
 
 
+def _marginals(own: np.ndarray, follow: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Probability of every tag for each character, and the weights from before and from behind it."""
+    ahead, behind = np.empty_like(own), np.ones_like(own)
+    ahead[0] = own[0] / own[0].sum(1, keepdims=True)
+    for i in range(1, len(own)):
+        ahead[i] = (ahead[i - 1] @ follow) * own[i]
+        ahead[i] /= ahead[i].sum(1, keepdims=True)
+    for i in range(len(own) - 2, -1, -1):
+        behind[i] = (behind[i + 1] * own[i + 1]) @ follow.T
+        behind[i] /= behind[i].sum(1, keepdims=True)
+    found = ahead * behind
+    return found / found.sum(2, keepdims=True), ahead, behind
+
+
 class Tagger:
     """Character-level bidirectional LSTM with conditional-random-field transitions."""
 
@@ -174,16 +205,7 @@ class Tagger:
         own = np.exp(np.clip(self.emissions(classes, keep), -30, 30).astype(np.float64))
         follow = np.exp(self.transitions().astype(np.float64))
         steps, windows = classes.shape
-        ahead, behind = np.empty_like(own), np.ones_like(own)
-        ahead[0] = own[0] / own[0].sum(1, keepdims=True)
-        for i in range(1, steps):
-            ahead[i] = (ahead[i - 1] @ follow) * own[i]
-            ahead[i] /= ahead[i].sum(1, keepdims=True)
-        for i in range(steps - 2, -1, -1):
-            behind[i] = (behind[i + 1] * own[i + 1]) @ follow.T
-            behind[i] /= behind[i].sum(1, keepdims=True)
-        found = ahead * behind
-        found /= found.sum(2, keepdims=True)
+        found, ahead, behind = _marginals(own, follow)
         truth = np.eye(TAGS)[tags]
         after = (behind * own)[1:]
         after /= ((ahead[:-1] @ follow) * after).sum(2, keepdims=True)
@@ -232,28 +254,44 @@ class Tagger:
                     rate = 0.03 * (1 - epoch / epochs) * (1 - 0.99**time) ** 0.5 / (1 - 0.9**time)
                     self.p[k] = (self.p[k] + rate * mean[k] / (np.sqrt(square[k]) + 1e-6)).astype(np.float32)
 
-    def best_tags(self, classes: np.ndarray) -> np.ndarray:
-        """The likeliest tags of each window as a whole."""
-        own, follow = self.emissions(classes), self.transitions()
-        score, back = own[0] + np.where(np.arange(TAGS) % 2 == 0, [0.0, *[-30.0] * (TAGS - 1)], 0.0), []
-        for row in own[1:]:
-            total = score[:, :, None] + follow
-            back.append(total.argmax(1))
-            score = total.max(1) + row
-        tags = [score.argmax(1)]
-        for step in reversed(back):
-            tags.append(step[np.arange(len(step)), tags[-1]])
-        return np.array(tags[::-1])
-
-
-def _windows(text: str) -> list[int]:
-    """Starts of overlapping windows that cover everything within reach of a digit or at sign."""
-    starts: list[int] = []
-    for mark in MARK.finditer(text):
-        place = mark.start()
-        if not starts or place + REACH > starts[-1] + WINDOW:
-            starts.append(max(place - REACH, 0) if not starts else max(place - REACH, starts[-1] + STRIDE))
-    return starts
+    def _states(self, classes: np.ndarray, side: str) -> np.ndarray:
+        """As ``_read``, faster: steps first, then units, then windows."""
+        n, (steps, windows) = self.units, classes.shape
+        halved = np.repeat(np.float32([0.5, 1]), [3 * n, n])  # a gate is half of tanh(x / 2), and a half
+        inputs, recurrent = (np.ascontiguousarray((self.p[f"{side}_{k}"] * halved).T) for k in ("in", "state"))
+        states = np.empty((steps, n, windows), np.float32)
+        state, cell, shown = (np.zeros((n, windows), np.float32) for _ in range(3))
+        total, read = (np.empty((4 * n, windows), np.float32) for _ in range(2))
+        for step in range(steps) if side == "l" else range(steps - 1, -1, -1):
+            np.matmul(recurrent, state, out=total)
+            total += np.take(inputs, classes[step], axis=1, out=read, mode="clip")
+            np.tanh(total, out=total)
+            total[: 3 * n] *= 0.5
+            total[: 3 * n] += 0.5
+            cell *= total[n : 2 * n]
+            cell += np.multiply(total[:n], total[3 * n :], out=shown)
+            np.tanh(cell, out=shown)
+            state = np.multiply(total[2 * n : 3 * n], shown, out=states[step])
+        return states
+
+    def decode(self, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Which windows hold a span, their likeliest tags as a whole and how probable each of these is."""
+        left, right = (np.ascontiguousarray(part.T) for part in np.split(self.p["out"], 2))
+        own = left @ self._states(classes, "l") + right @ self._states(classes, "r") + self.p["bias"][:, None]
+        follow = self.transitions()
+        scores = own.copy()
+        scores[0, 2::2] -= 30.0  # no text begins inside a span
+        for i in range(1, len(own)):
+            scores[i] += (scores[i - 1][:, None] + follow[:, :, None]).max(0)
+        tags = np.empty(classes.shape, np.int64)
+        tags[-1] = scores[-1].argmax(0)
+        for i in range(len(own) - 1, 0, -1):
+            tags[i - 1] = (scores[i - 1] + follow[:, tags[i]]).argmax(0)
+        some = np.flatnonzero(tags.any(0))
+        tags = tags[:, some]
+        weights = np.exp(np.clip(own[:, :, some].swapaxes(1, 2), -30, 30).astype(np.float64))
+        sure, _, _ = _marginals(weights, np.exp(follow.astype(np.float64)))
+        return some, tags, np.take_along_axis(sure, tags[:, :, None], 2)[:, :, 0]
 
 
 def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[Span]]:
@@ -262,33 +300,35 @@ def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[Span]]:
     Windows are decoded side by side. Where they disagree, the span that lies
     further inside its window wins, over the whole text.
     """
-    places = [(i, start) for i, text in enumerate(texts) for start in _windows(text)]
+    codes = [_classes(text) for text in texts]
+    places = [(min(len(c) - start, WINDOW), i, start) for i, c in enumerate(codes) if len(c) for start in range(0, max(len(c) - OVERLAP, 1), WINDOW - OVERLAP)]
+    places.sort()  # windows of about one length side by side
     found: list[list[tuple[int, Span]]] = [[] for _ in texts]
-    for first in range(0, len(places), 1024):
-        some = places[first : first + 1024]
-        classes = np.full((WINDOW, len(some)), CLASSES - 2, np.uint8)
-        for column, (i, start) in enumerate(some):
-            row = _classes(texts[i][start : start + WINDOW])
-            classes[: len(row), column] = row
-        tags = tagger.best_tags(classes).T
-        begins = np.argwhere(tags % 2 == 1)
-        for column, begin in begins.tolist():
-            i, start = some[column]
-            row = tags[column]
+    for first in range(0, len(places), 256):
+        some = places[first : first + 256]
+        classes = np.full((some[-1][0], len(some)), CLASSES - 2, np.uint8)
+        for column, (length, i, start) in enumerate(some):
+            classes[:length, column] = codes[i][start : start + length]
+        columns, tags, sure = tagger.decode(classes)
+        for begin, column in np.argwhere(tags % 2 == 1).tolist():
+            length, i, start = some[columns[column]]
+            row = tags[:length, column]
             end = begin + 1
-            while end < WINDOW and row[end] == row[begin] + 1:
+            while end < length and row[end] == row[begin] + 1:
                 end += 1
-            kind = KINDS[row[begin] // 2]
-            inside = min(begin if start else WINDOW, WINDOW - end)
-            found[i].append((inside, (kind, start + begin, start + end)))
+            if begin < length and sure[begin:end, column].mean() >= SURE:
+                last = start + length == len(codes[i])
+                inside = min(begin if start else WINDOW, WINDOW if last else length - end)
+                found[i].append((inside, (KINDS[row[begin] // 2], start + begin, start + end)))
     chosen = []
     for text, spans in zip(texts, found):
         kept: list[Span] = []
         taken: set[int] = set()
-        for _, (kind, start, end) in sorted(spans, key=lambda s: (-s[0], s[1])):
-            if taken.isdisjoint(range(start, end)) and _is_plausible(kind, text[start:end]):
-                kept.append((kind, start, end))
-                taken.update(range(start, end))
+        for _, tagged in sorted(spans, key=lambda s: (-s[0], s[1])):
+            span = _checked(text, tagged)
+            if span and taken.isdisjoint(range(*span[1:])):
+                kept.append(span)
+                taken.update(range(*span[1:]))
         chosen.append(sorted(kept, key=lambda s: s[1]))
     return chosen
 
@@ -304,7 +344,7 @@ def find_spans(texts: list[str], tagger: Tagger | None) -> list[tuple[list[Span]
     return result
 
 
-def learn_tagger(docs: DataFrame, per_kind: int = 600, windows: int = 500) -> Tagger | None:
+def learn_tagger(docs: DataFrame, per_kind: int = 600, windows: int = 2000) -> Tagger | None:
     """Train a tagger on what the patterns find in ``docs``; None if they find nothing in any text.
 
     All texts are searched. Of each kind, and of plain excerpts, up to ``per_kind``
@@ -338,7 +378,30 @@ def _examples(text: str) -> list[tuple[str, str]]:
     return rows
 
 
-def train_tagger(rows: list[tuple[str, str]], windows: int = 500, length: int = 80, seed: int = 11) -> Tagger | None:
+def _loosened(kind: str, span: str, rng: np.random.Generator) -> str:
+    """The span as people also write it: other or no separators, no country code, signs as words."""
+
+    def one_of(*forms: str) -> str:
+        return forms[rng.integers(len(forms))]
+
+    if kind == "email":
+        at, dot = one_of((" at ", " dot "), (" at ", " dot "), ("(at)", "(dot)"), (" [at] ", " [dot] "), (" @ ", "."), (" at ", "."), ("[at]", "."))
+        local, _, domain = span.partition("@")
+        if rng.random() < 0.5:  # a short name at a short domain
+            local, domain = re.split("[._%+-]", local)[0][: int(rng.integers(2, 9))] or local, ".".join(domain.split(".")[-2:])
+        return local + at + domain.replace(".", dot)
+    if kind == "ip":
+        return span.replace(".", one_of(" . ", " dot ", "-", "[.]"))
+    if kind == "card":
+        digits, gap = _digits(span), one_of(".", "/", "  ", " - ", "")
+        return gap.join(digits[i : i + 4] for i in range(0, len(digits), 4))
+    local = _digits(re.sub(r"^\+[0-9]{1,2}[ .-]+", "", span))[-int(rng.integers(8, 11)) :]
+    size, gap = rng.integers(2, 4), one_of(" ", " ", "-", ".", "", "")
+    head = one_of("", "0", "0", f"{rng.integers(1, 10)}{gap}")
+    return head + gap.join(local[i : i + size] for i in range(0, len(local) - 1, size) if len(local) - i > 1)
+
+
+def train_tagger(rows: list[tuple[str, str]], windows: int = 2000, length: int = 100, seed: int = 11) -> Tagger | None:
     """Fit a tagger to windows composed of labelled spans, alone or in a row, between plain excerpts."""
     spans = {k: [text for kind, text in rows if kind == k and len(text) < length // 2] for k in KINDS}
     kinds = [k for k in KINDS if spans[k]]
@@ -352,10 +415,10 @@ def train_tagger(rows: list[tuple[str, str]], windows: int = 500, length: int =
         text = text[len(text) - int(rng.integers(len(text) + 1)) :].rstrip(" ") + " " if rng.random() < 0.9 else ""
         labels = [0] * len(text)
         for _ in range(rng.choice([0, 1, 2, 3], p=[0.15, 0.4, 0.3, 0.15])):
-            kind = kinds[rng.integers(len(kinds))]
+            kind = (kinds + kinds[:1])[rng.integers(len(kinds) + 1)]  # emails, the most varied, twice as often
             span = spans[kind][rng.integers(len(spans[kind]))]
-            if kind == "phone" and rng.random() < 0.3:
-                span = re.sub(r"^\+[0-9]{1,2}[ .-]+", "", span)  # also without the country's code
+            if rng.random() < 0.5:
+                span = _loosened(kind, span, rng)
             tag = 1 + 2 * KINDS.index(kind)
             gap = (" ", " ", ", ", ". ", "\n")[rng.integers(5)]
             text += span + gap

@@ -12,7 +12,7 @@ import xxhash
 
 from renewlens.llm import reports
 from renewlens.llm.pieces import encode_texts
-from renewlens.llm.private_data import find_private_data, learn_tagger, mask_private_data
+from renewlens.llm.private_data import find_private_data, find_spans, learn_tagger, mask_private_data
 from renewlens.llm.quality import judge_quality, text_counts
 from renewlens.llm.simhash import near_duplicates
 from tests.conftest import data_dir
@@ -154,3 +154,19 @@ def test_tagger_learns_from_the_only_text_with_personal_data(spark):
     # Texts made up for the test: many with plain numbers, one with a phone number.
     rows = [(i, f"page {i} of 9000") for i in range(6000)] + [(None, "call +1 (555) 555-0100 now")]
     assert learn_tagger(spark.createDataFrame(rows, "doc_id long, text string"), windows=32) is not None
+
+
+def test_tagger_finds_what_is_written_loosely(spark):
+    docs = spark.read.parquet(os.path.join(data_dir("sf0.01"), "documents.parquet"))
+    tagger = learn_tagger(docs)
+    # Numbers and addresses made up for the test.
+    texts = {
+        "call me on 612 345 678 tomorrow": ("phone", "612 345 678"),
+        "or on 6 12 34 56 78 now": ("phone", "6 12 34 56 78"),
+        "the number 0612345678 is mine": ("phone", "0612345678"),
+        "you can write to jo at mail dot com for more": ("email", "jo at mail dot com"),
+    }
+    for text, (_, added) in zip(texts, find_spans(list(texts), tagger)):
+        assert [(kind, text[start:end]) for kind, start, end in added] == [texts[text]]
+    plain = ["In 1984 there were 12,000 people", "look at page 12 of 2024-05-06", "she was at home and the dot was red"]
+    assert [added for _, added in find_spans(plain, tagger)] == [[], [], []]
