@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from renewlens.llm.languages import identify_languages, learn_languages
-from renewlens.llm.mixing import mix_sources
+from renewlens.llm.mixing import mixed_in_order
 from renewlens.llm.pieces import encode_texts
 from renewlens.llm.private_data import learn_tagger, mask_private_data
 from renewlens.llm.reports import piece_model
@@ -58,8 +58,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def mix_by_weight(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Put the documents in the order of the mix, short sources repeated as their weight asks."""
-    mixed = mix_sources(docs)
-    return mixed.repartitionByRange("slot", "place").sortWithinPartitions("slot", "place").select(docs.columns)
+    return mixed_in_order(docs).select(docs.columns)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

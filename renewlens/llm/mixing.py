@@ -138,3 +138,8 @@ def mix_sources(
     return emitted.join(
         t, F.col("d.from").eqNullSafe(F.col("t.from")) & (F.expr(f"nth div {period}") == F.col("t.part"))
     ).select("row.*", F.expr(f"at[int(nth % {period})]").alias("slot"), "place", "epoch")
+
+
+def mixed_in_order(docs: DataFrame) -> DataFrame:
+    """``mix_sources`` with its rows in the order of the mix, within and across partitions."""
+    return mix_sources(docs).repartitionByRange("slot", "place").sortWithinPartitions("slot", "place")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from renewlens.llm.languages import identify_languages, learn_languages
-from renewlens.llm.mixing import mix_sources
+from renewlens.llm.mixing import mixed_in_order
 from renewlens.llm.pieces import encode_texts
 from renewlens.llm.private_data import KINDS, find_private_data, learn_tagger
 from renewlens.llm.quality import judge_quality
@@ -87,8 +87,8 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """Place of every document in a mix in which large sources weigh less than their size."""
-    return mix_sources(_documents(spark, folder), columns=["doc_id", "source"])
+    """The documents in the order of a mix in which large sources weigh less than their size."""
+    return mixed_in_order(_documents(spark, folder))
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:

@@ -99,6 +99,14 @@ def test_mix_follows_weights_and_loses_nothing(spark):
         mix_sources(docs, {"big": 1.0})
 
 
+def test_source_mix_returns_whole_documents_in_order(spark):
+    folder = data_dir("sf0.001")
+    texts = {r["doc_id"]: r["text"] for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
+    rows = reports.source_mix(spark, folder).collect()
+    assert {r["doc_id"]: r["text"] for r in rows} == texts
+    assert [(r["slot"], r["place"]) for r in rows] == sorted((r["slot"], r["place"]) for r in rows)
+
+
 def test_page_rules(spark):
     rules = spark.createDataFrame(reports.ADDRESS_RULES, "host string, path string, verdict string")
     pages = [
