@@ -31,7 +31,7 @@ CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 MARK = re.compile(r"[0-9@]")
 LOOSE_EMAIL = re.compile(
-    r"[^\s@]+\s?(?:@|[(\[]?\bat\b[)\]]?)\s?[\w-]+(?:\s?(?:\.|[(\[]?\bdot\b[)\]]?)\s?[\w-]+)+", re.IGNORECASE
+    r"[^\s@]+\s?(?:@|[(\[]?\bat\b[)\]]?)\s?[\w-]+(?:(?:\.|\s?[(\[]?\bdot\b[)\]]?\s?)[\w-]+)+", re.IGNORECASE
 )
 DATES = re.compile(
     r"(?:1[0-9]|20)[0-9]{2}([./-])[0-9]{1,2}\1[0-9]{1,2}|[0-9]{1,2}([./-])[0-9]{1,2}\2(?:1[0-9]|20)[0-9]{2}"

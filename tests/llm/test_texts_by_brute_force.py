@@ -12,7 +12,7 @@ import xxhash
 
 from renewlens.llm import reports
 from renewlens.llm.pieces import encode_texts
-from renewlens.llm.private_data import find_private_data, find_spans, learn_tagger, mask_private_data
+from renewlens.llm.private_data import LOOSE_EMAIL, find_private_data, find_spans, learn_tagger, mask_private_data
 from renewlens.llm.quality import judge_quality, text_counts
 from renewlens.llm.simhash import near_duplicates
 from tests.conftest import data_dir
@@ -170,3 +170,9 @@ def test_tagger_finds_what_is_written_loosely(spark):
         assert [(kind, text[start:end]) for kind, start, end in added] == [texts[text]]
     plain = ["In 1984 there were 12,000 people", "look at page 12 of 2024-05-06", "she was at home and the dot was red"]
     assert [added for _, added in find_spans(plain, tagger)] == [[], [], []]
+
+
+def test_end_of_a_sentence_is_no_loose_email():
+    assert LOOSE_EMAIL.search("they looked at home. A dog barked") is None
+    for email in ("jo at mail dot com", "ann.lee(at)example.org", "ann[at]example[dot]org", "ann @ example.org"):
+        assert LOOSE_EMAIL.fullmatch(email)
