@@ -7,14 +7,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from renewlens.llm.centroids import cluster_vectors
 from renewlens.llm.languages import identify_languages, learn_languages
 from renewlens.llm.mixing import mixed_in_order
+from renewlens.llm.packing import cut_pieces, pack_pieces
 from renewlens.llm.pieces import encode_texts
 from renewlens.llm.private_data import KINDS, find_private_data, learn_tagger
 from renewlens.llm.quality import judge_quality
 from renewlens.llm.repeats import remove_repeats
 from renewlens.llm.simhash import near_duplicates
 from renewlens.llm.url_filter import filter_urls
+from renewlens.llm.whitening import learn_whitening, whiten
 
 #: Standing address rules: host, beginning of the path, verdict.
 ADDRESS_RULES = (
@@ -105,3 +108,35 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     return find_private_data(docs, learn_tagger(docs)).select(
         "doc_id", *map(count, KINDS), F.sha2(as_text(fixed).cast("binary"), 256).alias("base_sha256"), as_text("spans").alias("spans")
     )
+
+
+def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Place of every document's tokens in training sequences of 4096."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return pack_pieces(cut_pieces(_documents(spark, folder), tokenizer, ids=False))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every vector of 64 components after ten rounds with eight centroids."""
+    found = cluster_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ",").cast("binary"), 256)
+    return found.withColumn("centroid_sha256", digest).drop("centroid")
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's whitened components, up to 32, a row for each."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet").select("vec_id", "embedding")
+    fitted = learn_whitening(vectors)
+    if fitted is None:
+        columns = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+        return spark.createDataFrame([], columns)
+    explained = F.array(*[F.lit(float(v)) for v in fitted.variances / fitted.trace]) if fitted.trace else F.lit(None).cast("array<double>")
+    return whiten(vectors, fitted).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(fitted.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, F.col("place")).alias("explained"),
+        F.lit(fitted.identity_error).alias("identity_error"),
+    )
