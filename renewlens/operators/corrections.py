@@ -7,13 +7,14 @@ module measures them and keeps per-user features in step.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from renewlens.functions import month_start, parse_yyyymmdd, segment_label, utc_day
 from renewlens.operators.audit import ALL_LOGS, MAIN_LOGS
 from renewlens.operators.cleaning import CLEAN_TABLE_SQL, clean_table_sql
 from renewlens.operators.profiles import CUSTOMER_FEATURES_SQL, SEGMENT_SQL, customer_features
+from renewlens.schema import RAW_COLUMNS
 from renewlens.settings import DEFAULTS, Settings
 
 
@@ -97,6 +98,25 @@ def restated_retention(published: DataFrame, restated: DataFrame) -> DataFrame:
     return old.join(new, keys, "full_outer").orderBy(*keys)
 
 
+def plan_before_correction(late: DataFrame, clean: DataFrame) -> DataFrame:
+    """Every distinct late record beside the user's latest clean row up to its billing day.
+
+    ``clean`` is the table without the corrections. The days asked about take their place among
+    each user's clean rows, and carry the last one before them along. Both hold at most one row per user and
+    day, so a user with very many corrections makes no large window; the records themselves only join the answers.
+    """
+    known = {"known_tran_date": "tran_date", "known_plan_days": "payment_plan_days",
+             "known_amount_paid": "actual_amount_paid", "known_expire_date": "expire_date"}
+    records = late.select(*RAW_COLUMNS).distinct()
+    asked = records.where("msno IS NOT NULL AND transaction_date IS NOT NULL").select("msno", "transaction_date").distinct()
+    rows = clean.select("msno", F.col("tran_date").alias("day"), F.struct(*[F.col(c).alias(k) for k, c in known.items()]).alias("known"))
+    both = rows.unionByName(asked.withColumn("day", parse_yyyymmdd("transaction_date")), allowMissingColumns=True)
+    # A row of the day itself counts, so it comes first.
+    before = Window.partitionBy("msno").orderBy("day", F.col("transaction_date").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    answers = both.withColumn("known", F.last("known", ignorenulls=True).over(before)).where("transaction_date IS NOT NULL").drop("day")
+    return records.join(answers, ["msno", "transaction_date"], "left").select(*RAW_COLUMNS, *[f"known.{k}" for k in known])
+
+
 # --- Reference SQL (DuckDB) ---------------------------------------------------
 # Views payment_log, payment_log_v2 and payment_log_late hold the raw logs.
 

@@ -30,6 +30,7 @@ CLEAN = "clean_transactions"
 SEGMENTS = "user_segments"
 FEATURES = "customer_features"
 QUARANTINE = "quarantined_rows"
+PAYER_SKETCHES = "monthly_payer_sketches"
 
 
 def clean_layout(spark: SparkSession, settings: Settings = DEFAULTS) -> Bucketing:

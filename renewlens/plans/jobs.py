@@ -18,13 +18,17 @@ from renewlens.operators import (
     cleaning,
     clusters,
     corrections,
+    forecasts,
+    habits,
     ledger,
     pathways,
     profiles,
+    renewals,
     retention,
     survival,
+    uncertainty,
 )
-from renewlens.plans.delivery import FEATURES, QUARANTINE, SEGMENTS, Delivery, made_from
+from renewlens.plans.delivery import FEATURES, PAYER_SKETCHES, QUARANTINE, SEGMENTS, Delivery, made_from
 from renewlens.schema import CLEAN_COLUMNS
 from renewlens.settings import DEFAULTS, Settings
 
@@ -400,3 +404,49 @@ def membership_survival(spark: SparkSession, source_dir: str, settings: Settings
 def churn_prediction(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Score the members whose membership expires next, and those of a known period as a test."""
     return churn_model.churn_prediction(Delivery(spark, source_dir, settings).clean(), settings)
+
+
+# -- renewals, habits and forecasts -------------------------------------------------
+
+def renewal_by_payment_number(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    return renewals.renewal_by_payment_number(Delivery(spark, source_dir, settings).clean(), settings)
+
+
+def expected_payments_before_churn(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    return renewals.expected_payments_before_churn(Delivery(spark, source_dir, settings).clean(), settings)
+
+
+def matched_price_effect(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    return renewals.matched_price_effect(Delivery(spark, source_dir, settings).clean(), settings)
+
+
+def habits_before_churn(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    return habits.habits_before_churn(Delivery(spark, source_dir, settings).clean(), settings)
+
+
+def retention_projection(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    return forecasts.retention_projection(Delivery(spark, source_dir, settings).clean())
+
+
+def future_purchase_value(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    return forecasts.future_purchase_value(Delivery(spark, source_dir, settings).clean())
+
+
+def retention_intervals(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    return uncertainty.retention_intervals(Delivery(spark, source_dir, settings).clean(), settings)
+
+
+def unusual_billing_days(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    return uncertainty.unusual_billing_days(Delivery(spark, source_dir, settings).merged())
+
+
+def payments_over_any_months(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Answer from the stored monthly sketches, which are made once for a version of the clean table."""
+    d = Delivery(spark, source_dir, settings)
+    version = d.clean_version()
+    return approx.payments_over_any_months(d.derived(PAYER_SKETCHES, version, lambda: approx.monthly_payer_sketches(d.clean_at(version))))
+
+
+def plan_before_correction(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    d = Delivery(spark, source_dir, settings)
+    return corrections.plan_before_correction(d.late_log(), d.clean())
