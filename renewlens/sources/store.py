@@ -173,13 +173,13 @@ class TableStore:
     def is_complete(self, name: str, version: int) -> bool:
         return self._fs.exists(self.path(name, version) + "/_SUCCESS")
 
-    def finished_versions(self, name: str) -> list[int]:
-        """Versions of ``name`` whose write finished, oldest first."""
-        return [v for v in self._versions(name) if self.is_complete(name, v)]
+    def finished_versions(self, name: str, after: int = 0, upto: int | None = None) -> list[int]:
+        """Versions of ``name`` whose write finished, oldest first; only those in the range are looked at."""
+        return [v for v in self._versions(name) if after < v and (upto is None or v <= upto) and self.is_complete(name, v)]
 
-    def latest_version(self, name: str, note: str | None = None) -> int | None:
-        """Newest finished version of ``name``, of those with this ``note`` if one is given."""
-        newest_first = reversed(self._versions(name))
+    def latest_version(self, name: str, note: str | None = None, upto: int | None = None) -> int | None:
+        """Newest finished version of ``name`` up to ``upto``, of those with this ``note`` if one is given."""
+        newest_first = (v for v in reversed(self._versions(name)) if upto is None or v <= upto)
         return next(
             (v for v in newest_first if self.is_complete(name, v) and note in (None, self.note(name, v))), None
         )

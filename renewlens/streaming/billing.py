@@ -17,6 +17,8 @@ own rows, not to the table.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,8 +38,9 @@ from renewlens.sources.store import HadoopFiles
 STREAM_CLEAN = "stream_clean_transactions"
 STREAM_CLEAN_BATCHES = "stream_clean_batches"
 STREAM_COHORT_GRID = "stream_cohort_grid"
-STREAM_DAY_RECORDS = "stream_day_records"
-STREAM_DAY_USERS = "stream_day_users"
+STREAM_DAY_TOTALS = "stream_day_totals"
+STREAM_MEMBERS = "stream_members"
+STREAM_ALERTS = "stream_expiry_alerts"
 STREAM_COHORTS = "stream_cohort_retention"
 
 
@@ -80,10 +83,8 @@ def current_clean(store: TableStore, upto: int | None = None, settings: Settings
     finished batch counts.
     """
     spark = store.spark
-    bases = [v for v in store.finished_versions(STREAM_CLEAN) if upto is None or v <= upto]
-    base_v = bases[-1] if bases else 0
-    parts = [v for v in store.finished_versions(STREAM_CLEAN_BATCHES)
-             if v > base_v and (upto is None or v <= upto)]
+    base_v = store.latest_version(STREAM_CLEAN, upto=upto) or 0
+    parts = store.finished_versions(STREAM_CLEAN_BATCHES, base_v, upto)
     base = store.read(STREAM_CLEAN, base_v) if base_v else None
     if not parts:
         return base if base is not None else spark.createDataFrame([], _stored_clean_schema())
@@ -108,7 +109,7 @@ def _record_batch(store: TableStore, batch: DataFrame, version: int, settings: S
 def compact_clean(store: TableStore, upto: int | None = None, settings: Settings = DEFAULTS) -> DataFrame:
     """Write the streamed clean table after batch ``upto`` (default: the latest) as a new base."""
     if upto is None:
-        upto = max(store.finished_versions(STREAM_CLEAN_BATCHES), default=0)
+        upto = store.latest_version(STREAM_CLEAN_BATCHES) or 0
     if store.is_complete(STREAM_CLEAN, upto):
         return store.read(STREAM_CLEAN, upto)
     merged = current_clean(store, upto, settings)
@@ -116,6 +117,12 @@ def compact_clean(store: TableStore, upto: int | None = None, settings: Settings
         return store.write(merged, STREAM_CLEAN, upto, bucketing=clean_layout(store.spark, settings))
 
 
+def _start(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Run ``stream`` into ``sink``: what has arrived so far, or a micro-batch a minute."""
+    writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
+
+
 def start_clean_stream(stream: DataFrame, store: TableStore, checkpoint: str,
                        settings: Settings = DEFAULTS, available_now: bool = True) -> StreamingQuery:
     """Keep the clean table of all streamed records current in ``store``.
@@ -125,27 +132,23 @@ def start_clean_stream(stream: DataFrame, store: TableStore, checkpoint: str,
     def sink(batch: DataFrame, epoch: int) -> None:
         _record_batch(store, batch, epoch + 1, settings)
 
-    writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return _start(stream, sink, checkpoint, available_now)
 
 
-def _grid_delta(store: TableStore, grid: DataFrame | None, since: int, upto: int, settings: Settings) -> DataFrame:
-    """The cohort grid after batch ``upto`` from the grid after batch ``since``.
+def _grid_delta(store: TableStore, grid: DataFrame | None, version: int, settings: Settings) -> DataFrame:
+    """The cohort grid after batch ``version`` from the ``grid`` before it.
 
-    Only users with a valid row in the batches in between can change cohort
+    Only users with a valid row in the batch can change cohort
     or active months, so their counts under the old table are taken away
     and their counts under the new one added; user counts of disjoint user
     sets add up. The touched users are a per-user key set joined (semi) on
-    the user, never broadcast, as it grows with the batches.
+    the user, never broadcast, as it grows with the batch.
     """
-    parts = [v for v in store.finished_versions(STREAM_CLEAN_BATCHES) if since < v <= upto]
-    touched = reduce(DataFrame.unionByName, [store.read(STREAM_CLEAN_BATCHES, v).select("msno") for v in parts])
-    touched = touched.distinct()
-    new = retention.cohort_grid(current_clean(store, upto, settings).join(touched, "msno", "left_semi"))
+    touched = store.read(STREAM_CLEAN_BATCHES, version).select("msno").distinct()
+    new = retention.cohort_grid(current_clean(store, version, settings).join(touched, "msno", "left_semi"))
     if grid is None:
         return new
-    old = retention.cohort_grid(current_clean(store, since, settings).join(touched, "msno", "left_semi"))
+    old = retention.cohort_grid(current_clean(store, version - 1, settings).join(touched, "msno", "left_semi"))
     keys = ["cohort_month", "activity_month"]
     changes = grid.unionByName(old.withColumn("active_users", -F.col("active_users"))).unionByName(new)
     summed = changes.groupBy(*keys).agg(F.sum("active_users").alias("active_users"))
@@ -164,17 +167,12 @@ def start_cohort_stream(stream: DataFrame, store: TableStore, checkpoint: str,
     def sink(batch: DataFrame, epoch: int) -> None:
         version = epoch + 1
         _record_batch(store, batch, version, settings)
-        if store.is_complete(STREAM_COHORT_GRID, version):
-            return
-        earlier = [v for v in store.finished_versions(STREAM_COHORT_GRID) if v < version]
-        since = earlier[-1] if earlier else 0
-        grid = store.read(STREAM_COHORT_GRID, since) if since else None
-        grid = store.write(_grid_delta(store, grid, since, version, settings), STREAM_COHORT_GRID, version)
-        store.write(retention.retention_from_grid(grid), STREAM_COHORTS, version)
+        if not store.is_complete(STREAM_COHORT_GRID, version):
+            before = store.read(STREAM_COHORT_GRID, version - 1) if version > 1 else None
+            store.write(_grid_delta(store, before, version, settings), STREAM_COHORT_GRID, version)
+        store.write(retention.retention_from_grid(store.read(STREAM_COHORT_GRID, version)), STREAM_COHORTS, version)
 
-    writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return _start(stream, sink, checkpoint, available_now)
 
 
 def daily_totals(records: DataFrame) -> DataFrame:
@@ -186,67 +184,96 @@ def daily_totals(records: DataFrame) -> DataFrame:
     )
 
 
-def _fold(store: TableStore, name: str, increment: DataFrame, version: int, sums: list[str]) -> None:
-    """Add a per-day increment to the stored per-day table as version ``version``."""
-    if store.is_complete(name, version):
-        return
-    if store.has(name):
-        both = store.read(name).unionByName(increment)
-        increment = both.groupBy("transaction_date").agg(*[F.sum(c).alias(c) for c in sums])
-    store.write(increment, name, version)
-
-
 def start_daily_billing_stream(stream: DataFrame, store: TableStore, checkpoint: str,
-                               available_now: bool = True) -> list[StreamingQuery]:
-    """Keep per-day billing totals current in ``store``; returns the two queries.
-
-    Records and (day, user) pairs are each deduplicated by ``dropDuplicates``,
-    whose state store remembers everything seen, so a micro-batch holds only
-    first sightings. Counts and sums of first sightings are then plain
-    increments: each sink folds a per-day increment (at most one row per
-    day) into its small per-day table. No record is stored twice and nothing
-    is recomputed from history.
+                               available_now: bool = True) -> StreamingQuery:
+    """Keep per-day billing totals current in ``store``; read them with :func:`read_daily_billing`.
+
+    Every record enters once as itself and once as its day and user alone. One ``dropDuplicates`` over both
+    passes on first sightings only, so records, amounts and users of a batch are plain
+    increments, which its sink adds to the totals of the batch before. What was seen lies in a RocksDB state
+    store, on disk instead of in the executors' memory.
     """
-    dated = stream.where(F.col("transaction_date").isNotNull())
+    record = {c: F.col(c) for c in RAW_COLUMNS}
+    user = {c: F.col(c) if c in ("msno", "transaction_date") else F.lit(None).cast("int") for c in RAW_COLUMNS}
+    sighting = F.explode(F.array(*[
+        F.struct(F.lit(is_user).alias("is_user"), *[v.alias(c) for c, v in of.items()]) for is_user, of in ((False, record), (True, user))
+    ]))
+    first = stream.where("transaction_date IS NOT NULL").select(sighting.alias("s")).select("s.*").dropDuplicates()
 
-    def records_sink(batch: DataFrame, epoch: int) -> None:
-        inc = batch.groupBy("transaction_date").agg(
-            F.count(F.lit(1)).alias("records"),
+    def sink(batch: DataFrame, epoch: int) -> None:
+        version = epoch + 1
+        if store.is_complete(STREAM_DAY_TOTALS, version):
+            return
+        totals = batch.groupBy("transaction_date").agg(
+            F.count_if(F.expr("NOT is_user")).alias("records"),
+            F.count_if(F.expr("is_user AND msno IS NOT NULL")).alias("users"),
             F.sum("actual_amount_paid").alias("amount_paid"),
-            F.count("actual_amount_paid").alias("paid_rows"),
         )
-        _fold(store, STREAM_DAY_RECORDS, inc, epoch + 1, ["records", "amount_paid", "paid_rows"])
+        if version > 1:
+            both = store.read(STREAM_DAY_TOTALS, version - 1).unionByName(totals)
+            totals = both.groupBy("transaction_date").agg(*[F.sum(c).alias(c) for c in ("records", "users", "amount_paid")])
+        store.write(totals, STREAM_DAY_TOTALS, version)
 
-    def users_sink(batch: DataFrame, epoch: int) -> None:
-        inc = batch.groupBy("transaction_date").agg(F.count(F.lit(1)).alias("users"))
-        _fold(store, STREAM_DAY_USERS, inc, epoch + 1, ["users"])
+    with _state_on_disk(store.spark):
+        return _start(first, sink, checkpoint, available_now)
 
-    queries = []
-    for frame, sink, tag in (
-        (dated.dropDuplicates(), records_sink, "records"),
-        (dated.where(F.col("msno").isNotNull()).select("transaction_date", "msno").dropDuplicates(),
-         users_sink, "users"),
-    ):
-        writer = frame.writeStream.foreachBatch(sink).option("checkpointLocation", f"{checkpoint}/{tag}")
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-        queries.append(writer.start())
-    return queries
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep their state in RocksDB; one that resumes keeps the store it began with."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
 
 
 def read_daily_billing(store: TableStore) -> DataFrame:
-    """Current per-day totals from the two per-day tables the stream maintains."""
-    records = store.read(STREAM_DAY_RECORDS)
-    users = store.read(STREAM_DAY_USERS) if store.has(STREAM_DAY_USERS) else None
-    out = records if users is None else records.join(users, "transaction_date", "left")
-    users_col = F.coalesce(F.col("users"), F.lit(0)) if users is not None else F.lit(0)
-    return out.select(
-        "transaction_date",
-        F.col("records").cast("long").alias("records"),
-        users_col.cast("long").alias("users"),
-        F.when(F.col("paid_rows") > 0, F.col("amount_paid")).cast("long").alias("amount_paid"),
+    """The per-day totals as of the latest finished batch."""
+    return store.read(STREAM_DAY_TOTALS)
+
+
+def member_expiries(clean: DataFrame) -> DataFrame:
+    """Each user's latest expiry, and the day and amount of their latest clean row."""
+    return clean.groupBy("msno").agg(
+        F.max("expire_date").alias("expiry_date"),
+        F.max("tran_date").alias("last_tran_date"),
+        F.max_by("actual_amount_paid", "tran_date").alias("last_amount_paid"),
     )
 
 
+def lapsed_members(members: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Members whose latest expiry lies more than ``churn_window_days`` before the latest billing day of all."""
+    known_until = members.select(F.date_sub(F.max("last_tran_date"), settings.churn_window_days)).scalar()
+    return members.where(F.col("expiry_date") < known_until)
+
+
+def start_alert_stream(stream: DataFrame, store: TableStore, checkpoint: str,
+                       settings: Settings = DEFAULTS, available_now: bool = True) -> StreamingQuery:
+    """Keep the list of lapsed members current in ``store``, one alert each.
+
+    A record can move a member's expiry either way, as it may replace a rival of its day. So each
+    batch works out the members it touches anew from the clean table and replaces their rows among all
+    members. Alerts are then those who have lapsed by the latest billing day, which
+    also rises for members without new records. An alert disappears once its member's
+    membership goes on.
+    """
+    def sink(batch: DataFrame, epoch: int) -> None:
+        version = epoch + 1
+        _record_batch(store, batch, version, settings)
+        if not store.is_complete(STREAM_MEMBERS, version):
+            touched = store.read(STREAM_CLEAN_BATCHES, version).select("msno").distinct()
+            members = member_expiries(current_clean(store, version, settings).join(touched, "msno", "left_semi"))
+            if version > 1:
+                members = store.read(STREAM_MEMBERS, version - 1).join(touched, "msno", "left_anti").unionByName(members)
+            store.write(members, STREAM_MEMBERS, version)
+        store.write(lapsed_members(store.read(STREAM_MEMBERS, version), settings), STREAM_ALERTS, version)
+
+    return _start(stream, sink, checkpoint, available_now)
+
+
 # -- jobs over one delivery folder ---------------------------------------------
 
 def _stream_store(spark: SparkSession, source_dir: str) -> tuple[TableStore, list[str]]:
@@ -266,11 +293,20 @@ def streaming_clean_transactions(spark: SparkSession, source_dir: str) -> DataFr
 def streaming_daily_billing(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream all three logs into per-day billing totals and return them once caught up."""
     store, inputs = _stream_store(spark, source_dir)
-    for query in start_daily_billing_stream(billing_stream(spark, inputs), store, store.root + "/_checkpoints/daily"):
-        query.awaitTermination()
+    query = start_daily_billing_stream(billing_stream(spark, inputs), store, store.root + "/_checkpoints/day_totals")
+    query.awaitTermination()
     return read_daily_billing(store)
 
 
+def expiry_alert_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream all three logs into the list of lapsed members and return it once caught up."""
+    store, inputs = _stream_store(spark, source_dir)
+    alert_store = TableStore(spark, store.root + "/alerts")
+    query = start_alert_stream(billing_stream(spark, inputs), alert_store, store.root + "/_checkpoints/alerts")
+    query.awaitTermination()
+    return alert_store.read(STREAM_ALERTS)
+
+
 def streaming_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream all three logs into cohort retention and return it once caught up."""
     store, inputs = _stream_store(spark, source_dir)
@@ -291,3 +327,9 @@ SELECT transaction_date, count(*) AS records, count(DISTINCT msno) AS users,
 FROM merged WHERE transaction_date IS NOT NULL GROUP BY transaction_date"""
 
 STREAMING_COHORT_RETENTION_SQL = COHORT_RETENTION_SQL.replace(CLEAN_TABLE_SQL, clean_table_sql(ALL_LOGS))
+
+EXPIRY_ALERTS_SQL = "WITH " + clean_table_sql(ALL_LOGS) + """
+SELECT msno, max(expire_date) AS expiry_date, max(tran_date) AS last_tran_date,
+       arg_max(actual_amount_paid, tran_date) AS last_amount_paid
+FROM clean GROUP BY msno
+HAVING max(expire_date) < (SELECT max(tran_date) FROM clean) - 30"""

@@ -77,6 +77,7 @@ CASES = [
     (nightly.nightly_refresh, nightly.NIGHTLY_SUMMARY_SQL),
     (billing.streaming_clean_transactions, billing.STREAMING_CLEAN_TRANSACTIONS_SQL),
     (billing.streaming_daily_billing, billing.STREAMING_DAILY_BILLING_SQL),
+    (billing.expiry_alert_stream, billing.EXPIRY_ALERTS_SQL),
     (billing.streaming_cohort_retention, billing.STREAMING_COHORT_RETENTION_SQL),
 ]
 

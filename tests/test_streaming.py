@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 import tempfile
@@ -91,8 +92,7 @@ def test_daily_billing_stream_counts_repeats_once(spark):
     paths = [lp.late, lp.main, lp.second]
     store = _fresh_store(spark)
     stream = billing.billing_stream(spark, [_one_folder(paths)], max_files_per_trigger=1)
-    for q in billing.start_daily_billing_stream(stream, store, store.root + "/_ck"):
-        q.awaitTermination()
+    billing.start_daily_billing_stream(stream, store, store.root + "/_ck").awaitTermination()
     merged = audit.merge_logs(*[read_log(spark, p) for p in paths])
     expected = rowset(billing.daily_totals(merged))
     assert rowset(billing.read_daily_billing(store)) == expected
@@ -137,3 +137,52 @@ def test_cohort_stream_restart_changes_nothing(spark):
     run()
     assert store.finished_versions(billing.STREAM_COHORT_GRID) == grids
     assert rowset(store.read(billing.STREAM_COHORTS)) == first
+
+
+@pytest.mark.parametrize("name,order", [("odd", (0, 1, 2)), ("odd", (2, 1, 0)), ("sf0.001", (1, 2, 0))])
+def test_alerts_are_those_of_the_whole_table(spark, name, order):
+    lp = LogPaths.in_folder(data_dir(name))
+    paths = [(lp.main, lp.second, lp.late)[i] for i in order]
+    store = _fresh_store(spark)
+    stream = billing.billing_stream(spark, [_one_folder(paths)], max_files_per_trigger=1)
+    billing.start_alert_stream(stream, store, store.root + "/_ck", Settings(stream_compact_every=2)).awaitTermination()
+    users = {}
+    for r in _batch_clean(spark, paths).collect():
+        expiry, last, amount = users.get(r.msno, (r.expire_date, r.tran_date, r.actual_amount_paid))
+        latest = max((last, amount), (r.tran_date, r.actual_amount_paid), key=lambda day: day[0])
+        users[r.msno] = (max(expiry, r.expire_date), *latest)
+    known_until = max(last for _, last, _ in users.values()) - dt.timedelta(30)
+    expected = sorted((u, *v) for u, v in users.items() if v[0] < known_until)
+    assert [tuple(r) for r in sorted(store.read(billing.STREAM_ALERTS).collect())] == expected
+
+
+@pytest.mark.parametrize("start,table", [
+    (billing.start_alert_stream, billing.STREAM_ALERTS),
+    (billing.start_cohort_stream, billing.STREAM_COHORTS),
+    (billing.start_daily_billing_stream, billing.STREAM_DAY_TOTALS),
+])
+def test_a_batch_stopped_between_its_writes_resumes(spark, monkeypatch, start, table):
+    lp = LogPaths.in_folder(data_dir("sf0.001"))
+    folder = _one_folder([lp.second, lp.late, lp.main])
+
+    def run(store):
+        stream = billing.billing_stream(spark, [folder], max_files_per_trigger=1)
+        start(stream, store, store.root + "/_ck").awaitTermination()
+
+    whole, broken = _fresh_store(spark), _fresh_store(spark)
+    run(whole)
+    write, stops = TableStore.write, {(table, 2), (table, 3)}
+
+    def fragile(self, df, name, version=None, **options):
+        if (name, version) in stops:
+            stops.remove((name, version))
+            raise OSError("storage went away")
+        return write(self, df, name, version, **options)
+
+    monkeypatch.setattr(TableStore, "write", fragile)
+    for _ in range(2):
+        with pytest.raises(Exception, match="went away"):
+            run(broken)
+    run(broken)
+    assert rowset(broken.read(table)) == rowset(whole.read(table))
+    assert broken.finished_versions(table) == whole.finished_versions(table)
