@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from renewlens.llm import reports
 from renewlens.llm.languages import LanguageModel, identify_languages, posteriors
-from renewlens.llm.mixing import fair_schedule, mix_sources
+from renewlens.llm.mixing import fair_schedule, mix_sources, whole_shares
 from renewlens.llm.preferences import format_preferences
 from renewlens.llm.url_filter import filter_urls
 from tests.conftest import data_dir
@@ -86,7 +88,7 @@ def test_mix_follows_weights_and_loses_nothing(spark):
     rows = [(i, "x" * 10, "big" if i % 3 else None) for i in range(600)] + [(None, None, "odd"), (None, None, "odd"), (7, "", "odd")]
     docs = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, source string, slot int")
     weights = {"big": 2.0, None: 1.0, "odd": 0.1}
-    mixed = mix_sources(docs, weights, block_chars=50, period=31, bucket_chars=900).orderBy("slot", "place").collect()
+    mixed = mix_sources(docs, weights, block_chars=50, bucket_chars=900).orderBy("slot", "place").collect()
     first = [r for r in mixed if r["epoch"] == 0]
     assert Counter((r["doc_id"], r["text"], r["source"]) for r in first) == Counter(rows)
     slots = defaultdict(set)
@@ -107,6 +109,34 @@ def test_source_mix_returns_whole_documents_in_order(spark):
     assert [(r["slot"], r["place"]) for r in rows] == sorted((r["slot"], r["place"]) for r in rows)
 
 
+def test_mix_equals_a_plain_walk_through_the_schedule(spark):
+    # Texts made up for the test, of very different lengths, with rows that share an id or have none.
+    rng = random.Random(3)
+    rows = [(rng.choice([None, 5, i]), "y" * rng.choice([0, 1, 7, 40, 400]), rng.choice(["a", "a", "a", "b", None])) for i in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(7)
+    docs = spark.createDataFrame(docs.toArrow())
+    for weights in ({"a": 1, "b": 1, None: 1}, {"a": 0.2, "b": 0.7, None: 0.1}, None):
+        mixed = mix_sources(docs, weights, block_chars=100, bucket_chars=500, in_order=True, partition_chars=3000)
+        found = mixed.withColumn("part", F.spark_partition_id()).collect()
+        assert [(r["slot"], r["place"]) for r in found] == sorted((r["slot"], r["place"]) for r in found)
+        assert len({r["part"] for r in found}) > 3
+        order = {s: sorted({(r["place"], len(r["text"]) or 1) for r in found if r["source"] == s}) for s in ("a", "b", None)}
+        blocks, ends = {}, {}
+        for s, texts in order.items():
+            start = 0
+            for place, size in texts:
+                blocks[s, place] = start // 100
+                start += size
+            ends[s] = -(-start // 100)
+        held = {s: sum(size for _, size in texts) for s, texts in order.items()}
+        shares = whole_shares(weights or {s: n**0.7 for s, n in held.items()}, ends)
+        expected = []
+        for slot, (s, nth) in enumerate(fair_schedule(shares, ends)):
+            expected += [(slot, place, nth // ends[s], s) for place, _ in order[s] if blocks[s, place] == nth % ends[s]]
+        assert [(r["slot"], r["place"], r["epoch"], r["source"]) for r in found] == expected
+        assert Counter((r["doc_id"], r["text"], r["source"]) for r in found if r["epoch"] == 0) == Counter(rows)
+
+
 def test_page_rules(spark):
     rules = spark.createDataFrame(reports.ADDRESS_RULES, "host string, path string, verdict string")
     pages = [
