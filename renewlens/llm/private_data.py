@@ -107,7 +107,7 @@ TAGS = 1 + 2 * len(KINDS)
 #: others count as digit, capital, small letter, space or the rest.
 SIGNS = "@.-+()_%:/,=\"'#\n[]atdo"
 CLASSES = len(SIGNS) + 5
-WINDOW = 512
+WINDOW = 1024
 OVERLAP = 96
 SURE = 0.5  # probability from which a tagged span counts
 
@@ -258,32 +258,59 @@ class Tagger:
         """As ``_read``, faster: steps first, then units, then windows."""
         n, (steps, windows) = self.units, classes.shape
         halved = np.repeat(np.float32([0.5, 1]), [3 * n, n])  # a gate is half of tanh(x / 2), and a half
-        inputs, recurrent = (np.ascontiguousarray((self.p[f"{side}_{k}"] * halved).T) for k in ("in", "state"))
+        weights = np.ascontiguousarray((np.concatenate([self.p[f"{side}_state"], self.p[f"{side}_in"]]) * halved).T)
         states = np.empty((steps, n, windows), np.float32)
-        state, cell, shown = (np.zeros((n, windows), np.float32) for _ in range(3))
-        total, read = (np.empty((4 * n, windows), np.float32) for _ in range(2))
+        known = np.zeros((n + CLASSES, windows), np.float32)  # the state, then a 1 for the character's class
+        cell, shown = (np.zeros((n, windows), np.float32) for _ in range(2))
+        total = np.empty((4 * n, windows), np.float32)
+        place = (n + classes.astype(np.intp)) * windows + np.arange(windows)
+        flat = known.reshape(-1)
         for step in range(steps) if side == "l" else range(steps - 1, -1, -1):
-            np.matmul(recurrent, state, out=total)
-            total += np.take(inputs, classes[step], axis=1, out=read, mode="clip")
+            flat[place[step]] = 1
+            np.matmul(weights, known, out=total)
+            flat[place[step]] = 0
             np.tanh(total, out=total)
             total[: 3 * n] *= 0.5
             total[: 3 * n] += 0.5
             cell *= total[n : 2 * n]
             cell += np.multiply(total[:n], total[3 * n :], out=shown)
             np.tanh(cell, out=shown)
-            state = np.multiply(total[2 * n : 3 * n], shown, out=states[step])
+            known[:n] = np.multiply(total[2 * n : 3 * n], shown, out=states[step])
         return states
 
-    def decode(self, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Which windows hold a span, their likeliest tags as a whole and how probable each of these is."""
+    @staticmethod
+    def _most_added(own: np.ndarray, follow: np.ndarray) -> np.ndarray:
+        """The most that any single span could add to each window's score without spans.
+
+        Below 0, no set of spans can win, and the search for the likeliest tags can be spared. A step from
+        one span straight into the next counts as leaving and entering.
+        """
+        begin, inner = np.arange(1, TAGS, 2), np.arange(2, TAGS, 2)
+        enter = (follow[:, begin] - follow[:, :1]).max(0)[:, None]
+        stay = np.maximum(follow[begin, inner], follow[inner, inner])[:, None] - follow[0, 0]
+        leave = np.maximum(follow[begin, 0], follow[inner, 0])[:, None] - follow[0, 0]
+        first = own[:, begin] - own[:, :1] + enter
+        first[0] -= np.minimum(enter, 0)  # the text's edges are free
+        inside = np.cumsum(own[:, inner] - own[:, :1] + stay, axis=0)
+        best = inside + np.maximum.accumulate(first - inside, axis=0) + leave
+        best[-1] -= np.minimum(leave, 0)
+        return best.max((0, 1))
+
+    def promising(self, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which windows may hold a span, and their weights of every tag: steps first, then tags, then windows."""
         left, right = (np.ascontiguousarray(part.T) for part in np.split(self.p["out"], 2))
         own = left @ self._states(classes, "l") + right @ self._states(classes, "r") + self.p["bias"][:, None]
+        some = np.flatnonzero(self._most_added(own, self.transitions()) >= -0.1)
+        return some, own[:, :, some]
+
+    def decode(self, own: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Which windows hold a span, their likeliest tags as a whole and how probable each of these is."""
         follow = self.transitions()
         scores = own.copy()
         scores[0, 2::2] -= 30.0  # no text begins inside a span
         for i in range(1, len(own)):
             scores[i] += (scores[i - 1][:, None] + follow[:, :, None]).max(0)
-        tags = np.empty(classes.shape, np.int64)
+        tags = np.empty((len(own), own.shape[2]), np.int64)
         tags[-1] = scores[-1].argmax(0)
         for i in range(len(own) - 1, 0, -1):
             tags[i - 1] = (scores[i - 1] + follow[:, tags[i]]).argmax(0)
@@ -294,6 +321,29 @@ class Tagger:
         return some, tags, np.take_along_axis(sure, tags[:, :, None], 2)[:, :, 0]
 
 
+def _collect_spans(
+    windows: list[tuple[tuple[int, int, int], np.ndarray]], tagger: Tagger, codes: list[np.ndarray], found: list[list[tuple[int, Span]]]
+) -> None:
+    """Add to ``found`` the spans of windows (length, text, start), each with how far inside its window it lies."""
+    if not windows:
+        return
+    own = np.zeros((max(w[0][0] for w in windows), TAGS, len(windows)), np.float32)
+    own[:, 0] = 30.0  # nothing follows a shorter window
+    for column, ((length, _, _), weights) in enumerate(windows):
+        own[:length, :, column] = weights
+    columns, tags, sure = tagger.decode(own)
+    for begin, column in np.argwhere(tags % 2 == 1).tolist():
+        length, i, start = windows[columns[column]][0]
+        row = tags[:length, column]
+        end = begin + 1
+        while end < length and row[end] == row[begin] + 1:
+            end += 1
+        if begin < length and sure[begin:end, column].mean() >= SURE:
+            last = start + length == len(codes[i])
+            inside = min(begin if start else WINDOW, WINDOW if last else length - end)
+            found[i].append((inside, (KINDS[row[begin] // 2], start + begin, start + end)))
+
+
 def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[Span]]:
     """What the tagger finds in each text.
 
@@ -304,22 +354,17 @@ def tagged_spans(texts: list[str], tagger: Tagger) -> list[list[Span]]:
     places = [(min(len(c) - start, WINDOW), i, start) for i, c in enumerate(codes) if len(c) for start in range(0, max(len(c) - OVERLAP, 1), WINDOW - OVERLAP)]
     places.sort()  # windows of about one length side by side
     found: list[list[tuple[int, Span]]] = [[] for _ in texts]
+    waiting: list[tuple[tuple[int, int, int], np.ndarray]] = []
     for first in range(0, len(places), 256):
         some = places[first : first + 256]
         classes = np.full((some[-1][0], len(some)), CLASSES - 2, np.uint8)
         for column, (length, i, start) in enumerate(some):
             classes[:length, column] = codes[i][start : start + length]
-        columns, tags, sure = tagger.decode(classes)
-        for begin, column in np.argwhere(tags % 2 == 1).tolist():
-            length, i, start = some[columns[column]]
-            row = tags[:length, column]
-            end = begin + 1
-            while end < length and row[end] == row[begin] + 1:
-                end += 1
-            if begin < length and sure[begin:end, column].mean() >= SURE:
-                last = start + length == len(codes[i])
-                inside = min(begin if start else WINDOW, WINDOW if last else length - end)
-                found[i].append((inside, (KINDS[row[begin] // 2], start + begin, start + end)))
+        columns, own = tagger.promising(classes)
+        waiting += [(some[c], own[: some[c][0], :, k]) for k, c in enumerate(columns)]
+        if len(waiting) >= 256 or first + 256 >= len(places):
+            _collect_spans(waiting, tagger, codes, found)
+            waiting = []
     chosen = []
     for text, spans in zip(texts, found):
         kept: list[Span] = []
