@@ -4,9 +4,13 @@ from __future__ import annotations
 
 from collections import Counter
 
+import sentencepiece
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from renewlens.llm.private_data import KINDS
+from renewlens.llm.reports import piece_model
+from tests.conftest import data_dir
 
 
 def test_one_row_of_each_group_stays(spark):
@@ -29,3 +33,17 @@ def test_texts_in_several_or_unlabelled_languages_stay(spark):
     assert kept == {*range(20), 100}
     unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
     assert {r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, unlabelled, "").collect()} == {*range(20), 100, 103}
+
+
+def test_the_whole_pipeline(spark):
+    docs = {r["doc_id"]: r for r in spark.read.parquet(f"{data_dir('sf0.001')}/documents.parquet").collect()}
+    found = corpus_pipeline.run(spark, data_dir("sf0.001")).collect()
+    kept = {r["doc_id"] for r in found}
+    assert len(found) >= len(kept) and kept <= set(docs)
+    # Most of the sample's texts are clean and differ, so most stay, each once per round of its source.
+    assert len({docs[i]["text"] for i in kept}) == len(kept) > 0.9 * len(docs)
+    decode = sentencepiece.SentencePieceProcessor(model_file=piece_model()).decode
+    for row in found:
+        text = decode(row["ids"])
+        assert text == docs[row["doc_id"]]["text"] or any(f"[{kind.upper()}]" in text for kind in KINDS)
+        assert row["n_tokens"] == len(row["ids"]) > 0 and row["source"] == docs[row["doc_id"]]["source"]
