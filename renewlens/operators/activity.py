@@ -122,28 +122,30 @@ def cancellation_rate_by_month(clean: DataFrame) -> DataFrame:
     ).orderBy("activity_month")
 
 
-def churn_after_cancellation(clean: DataFrame) -> DataFrame:
+def churn_after_cancellation(clean: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Per month of cancellation: cancelling users and the share who never paid again.
 
-    A user counts in a month when one of their clean rows in it cancels; they
-    churned there when none of their rows on a later day than their last
-    cancellation of the month paid more than zero. Both inputs are partial
+    A user counts in a month when one of their clean rows in it cancels. Their case is open
+    while ``retention_horizon_days`` after the last cancellation of the month pass the last billing day
+    of the data, as most who return haven't had the time yet. In a decided case they churned
+    when none of their rows on a later day than that cancellation paid more than zero. Both inputs are partial
     per-user aggregates (last cancel day per user and month, last paid day per
     user), so no group holds more than a user's months, whatever the skew.
     """
+    known_until = clean.select(F.date_sub(F.max("tran_date"), settings.retention_horizon_days)).scalar()
     cancels = clean.where(F.col("is_cancel") == 1).groupBy(
         "msno", month_start("tran_date").alias("cancel_month")
     ).agg(F.max("tran_date").alias("_last_cancel"))
     paid = clean.where(F.col("actual_amount_paid") > 0).groupBy("msno").agg(
         F.max("tran_date").alias("_last_paid")
     )
-    churned = F.col("_last_paid").isNull() | (F.col("_last_paid") <= F.col("_last_cancel"))
-    per_month = cancels.join(paid, "msno", "left").groupBy("cancel_month").agg(
+    per_month = cancels.join(paid, "msno", "left").withColumn("_open", F.col("_last_cancel") > known_until).groupBy("cancel_month").agg(
         F.count(F.lit(1)).alias("cancelling_users"),
-        F.count_if(churned).alias("churned_users"),
+        F.count_if(F.expr("NOT _open AND (_last_paid IS NULL OR _last_paid <= _last_cancel)")).alias("churned_users"),
+        F.count_if("_open").alias("open_users"),
     )
     return per_month.withColumn(
-        "churn_rate_pct", pct("churned_users", "cancelling_users")
+        "churn_rate_pct", pct("churned_users", "cancelling_users - open_users")
     ).orderBy("cancel_month")
 
 
@@ -325,13 +327,14 @@ c AS (
     FROM clean WHERE is_cancel = 1 GROUP BY 1, 2
 ),
 m AS (
-    SELECT c.cancel_month,
+    SELECT c.cancel_month, last_cancel > (SELECT max(tran_date) FROM clean) - 90 AS is_open,
            NOT EXISTS (SELECT 1 FROM clean x WHERE x.msno = c.msno AND x.tran_date > c.last_cancel
                        AND x.actual_amount_paid > 0) AS churned
     FROM c
 )
-SELECT cancel_month, count(*) AS cancelling_users, count(*) FILTER (WHERE churned) AS churned_users,
-       """ + pct_sql("count(*) FILTER (WHERE churned)", "count(*)") + """ AS churn_rate_pct
+SELECT cancel_month, count(*) AS cancelling_users, count(*) FILTER (WHERE churned AND NOT is_open) AS churned_users,
+       count(*) FILTER (WHERE is_open) AS open_users,
+       """ + pct_sql("count(*) FILTER (WHERE churned AND NOT is_open)", "count(*) FILTER (WHERE NOT is_open)") + """ AS churn_rate_pct
 FROM m GROUP BY 1 ORDER BY 1"""
 
 EXPIRY_STATUS_CTE_SQL = SPELLS_CTE_SQL.replace("    FROM clean\n", "    FROM clean WHERE is_cancel IS DISTINCT FROM 1\n") + """,

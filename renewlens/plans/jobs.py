@@ -319,7 +319,7 @@ def expiry_churn_by_segment(spark: SparkSession, source_dir: str, settings: Sett
 
 
 def churn_after_cancellation(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    return activity.churn_after_cancellation(Delivery(spark, source_dir, settings).clean())
+    return activity.churn_after_cancellation(Delivery(spark, source_dir, settings).clean(), settings)
 
 
 def monthly_revenue(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

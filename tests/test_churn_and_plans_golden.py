@@ -43,8 +43,12 @@ CHURN_ROWS = [
 
 
 def test_churn_after_cancellation(raw):
-    rows = [tuple(r) for r in activity.churn_after_cancellation(_clean(raw, CHURN_ROWS)).collect()]
-    assert rows == [(dt.date(2016, 1, 1), 4, 3, 75.0), (dt.date(2016, 2, 1), 2, 2, 100.0)]
+    def churn(last_day):
+        rows = [*CHURN_ROWS, _row("u6", last_day, 99)]
+        return [tuple(r)[1:] for r in activity.churn_after_cancellation(_clean(raw, rows)).collect()]
+
+    assert churn("2016-07-01") == [(4, 3, 0, 75.0), (2, 2, 0, 100.0)]
+    assert churn("2016-04-24") == [(4, 2, 1, 66.67), (2, 0, 2, None)]  # u4 cancelled less than 90 days before
 
 
 PLAN_ROWS = [
