@@ -199,7 +199,8 @@ def learn_languages(docs: DataFrame, per_language: int = 300, excerpt_words: int
     """Fit a model on a bounded sample of labelled rows.
 
     Of each non-null ``lang``, up to ``per_language`` documents chosen by a hash of
-    ``doc_id`` each give ``excerpt_words`` words in a row, from a hashed place on.
+    ``doc_id`` each give ``excerpt_words`` words in a row, from a hashed place on. Rows
+    that share a chosen ``doc_id`` and a language give one excerpt, the first by text.
     """
     order = F.xxhash64("doc_id")
     labelled = docs.where("lang IS NOT NULL AND doc_id IS NOT NULL AND text IS NOT NULL")
@@ -210,7 +211,9 @@ def learn_languages(docs: DataFrame, per_language: int = 300, excerpt_words: int
     rows = (
         labelled.join(F.broadcast(chosen), "doc_id", "semi")  # per_language rows for each language
         .withColumn("words", words)
-        .select("lang", F.array_join(F.slice("words", start.cast("int"), F.lit(excerpt_words)), " ").alias("excerpt"))
+        .select("doc_id", "lang", F.array_join(F.slice("words", start.cast("int"), F.lit(excerpt_words)), " ").alias("excerpt"))
+        .groupBy("doc_id", "lang")
+        .agg(F.min("excerpt").alias("excerpt"))
     )
     return LanguageModel.learn([(r["lang"], r["excerpt"]) for r in rows.collect()])
 

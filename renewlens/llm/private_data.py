@@ -110,6 +110,7 @@ CLASSES = len(SIGNS) + 5
 WINDOW = 1024
 OVERLAP = 96
 SURE = 0.5  # probability from which a tagged span counts
+EXAMPLE = 50  # characters from which a labelled span is too long to learn from
 
 
 def _class_table() -> np.ndarray:
@@ -413,8 +414,8 @@ def learn_tagger(docs: DataFrame, per_kind: int = 600, windows: int = 2000) -> T
 
 
 def _examples(text: str) -> list[tuple[str, str]]:
-    """A text's labelled spans, and plain excerpts from its beginning, middle and around digits that belong to none."""
-    rows = [(kind, text[start:end]) for kind, start, end in pattern_spans(text)]
+    """A text's labelled spans of usual length, and plain excerpts from its beginning, middle and around digits that belong to none."""
+    rows = [(kind, text[start:end]) for kind, start, end in pattern_spans(text) if end - start < EXAMPLE]
     marks = [m.start() for m in itertools.islice(MARK.finditer(text), 3)]
     for place in [0, len(text) // 2, *marks]:
         excerpt = text[max(place - 30, 0) : place + 90]
@@ -448,7 +449,7 @@ def _loosened(kind: str, span: str, rng: np.random.Generator) -> str:
 
 def train_tagger(rows: list[tuple[str, str]], windows: int = 2000, length: int = 100, seed: int = 11) -> Tagger | None:
     """Fit a tagger to windows composed of labelled spans, alone or in a row, between plain excerpts."""
-    spans = {k: [text for kind, text in rows if kind == k and len(text) < length // 2] for k in KINDS}
+    spans = {k: [text for kind, text in rows if kind == k] for k in KINDS}
     kinds = [k for k in KINDS if spans[k]]
     plain = [text for kind, text in rows if kind == "plain"] or [" "]
     if not kinds:

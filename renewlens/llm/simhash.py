@@ -132,7 +132,9 @@ def close_fingerprints(prints: DataFrame, max_bits: int = 2) -> DataFrame:
     """
     if not 0 <= max_bits <= GOLAY_RADIUS:
         raise ValueError("max_bits must be 0 to 3")
-    spread = _anchored(prints.select("simhash").distinct(), max_bits)
+    # Small rows that become many: a fixed number of partitions keeps them from being merged into a few tasks.
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = _anchored(prints.select("simhash").repartition(tasks, "simhash").distinct(), max_bits)
     homes = spread.where("home").select("anchor", F.col("simhash").alias("a"))
     visits = spread.select("anchor", F.col("simhash").alias("b"))
     return homes.join(visits, "anchor").where(f"a < b AND bit_count(a ^ b) <= {max_bits}").select("a", "b")
