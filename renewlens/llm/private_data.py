@@ -145,6 +145,13 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * np.tanh(0.5 * x) + 0.5
 
 
+# Tables of both curves from -8 to 8, beyond which they hardly change.
+CURVE_SCALE = np.float32(1024)
+CURVE_MIDDLE = np.float32(8 * 1024)
+_PLACES = (np.arange(16 * 1024, dtype=np.float32) + np.float32(0.5) - CURVE_MIDDLE) / CURVE_SCALE
+_SIGMOID, _TANH = _sigmoid(_PLACES), np.tanh(_PLACES)
+
+
 def _marginals(own: np.ndarray, follow: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Probability of every tag for each character, and the weights from before and from behind it."""
     ahead, behind = np.empty_like(own), np.ones_like(own)
@@ -255,29 +262,37 @@ class Tagger:
                     rate = 0.03 * (1 - epoch / epochs) * (1 - 0.99**time) ** 0.5 / (1 - 0.9**time)
                     self.p[k] = (self.p[k] + rate * mean[k] / (np.sqrt(square[k]) + 1e-6)).astype(np.float32)
 
-    def _states(self, classes: np.ndarray, side: str) -> np.ndarray:
-        """As ``_read``, faster: steps first, then units, then windows."""
+    def _fill_states(self, classes: np.ndarray, side: str, states: np.ndarray) -> None:
+        """As ``_read``, faster, into ``states``: steps first, then units, then windows, and curves looked up in tables.
+
+        The weights are scaled so that a sum is already a place in the tables, which are
+        exact to 0.0005.
+        """
         n, (steps, windows) = self.units, classes.shape
-        halved = np.repeat(np.float32([0.5, 1]), [3 * n, n])  # a gate is half of tanh(x / 2), and a half
-        weights = np.ascontiguousarray((np.concatenate([self.p[f"{side}_state"], self.p[f"{side}_in"]]) * halved).T)
-        states = np.empty((steps, n, windows), np.float32)
+        weights = np.concatenate([self.p[f"{side}_state"], self.p[f"{side}_in"]]) * CURVE_SCALE
+        weights[n:] += CURVE_MIDDLE  # exactly one class is added to each sum
+        weights = np.ascontiguousarray(weights.T)
         known = np.zeros((n + CLASSES, windows), np.float32)  # the state, then a 1 for the character's class
         cell, shown = (np.zeros((n, windows), np.float32) for _ in range(2))
         total = np.empty((4 * n, windows), np.float32)
+        at, cell_at = np.empty(total.shape, np.intp), np.empty(cell.shape, np.intp)
+        gates, new = total[: 3 * n], total[3 * n :]
         place = (n + classes.astype(np.intp)) * windows + np.arange(windows)
         flat = known.reshape(-1)
         for step in range(steps) if side == "l" else range(steps - 1, -1, -1):
             flat[place[step]] = 1
             np.matmul(weights, known, out=total)
             flat[place[step]] = 0
-            np.tanh(total, out=total)
-            total[: 3 * n] *= 0.5
-            total[: 3 * n] += 0.5
-            cell *= total[n : 2 * n]
-            cell += np.multiply(total[:n], total[3 * n :], out=shown)
-            np.tanh(cell, out=shown)
-            known[:n] = np.multiply(total[2 * n : 3 * n], shown, out=states[step])
-        return states
+            np.copyto(at, total, casting="unsafe")
+            _SIGMOID.take(at[: 3 * n], out=gates, mode="clip")
+            _TANH.take(at[3 * n :], out=new, mode="clip")
+            cell *= gates[n : 2 * n]
+            cell += np.multiply(gates[:n], new, out=shown)
+            np.multiply(cell, CURVE_SCALE, out=shown)
+            shown += CURVE_MIDDLE
+            np.copyto(cell_at, shown, casting="unsafe")
+            _TANH.take(cell_at, out=shown, mode="clip")
+            known[:n] = np.multiply(gates[2 * n :], shown, out=states[step])
 
     @staticmethod
     def _most_added(own: np.ndarray, follow: np.ndarray) -> np.ndarray:
@@ -299,8 +314,11 @@ class Tagger:
 
     def promising(self, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which windows may hold a span, and their weights of every tag: steps first, then tags, then windows."""
-        left, right = (np.ascontiguousarray(part.T) for part in np.split(self.p["out"], 2))
-        own = left @ self._states(classes, "l") + right @ self._states(classes, "r") + self.p["bias"][:, None]
+        states = np.empty((len(classes), 2 * self.units, classes.shape[1]), np.float32)
+        self._fill_states(classes, "l", states[:, : self.units])
+        self._fill_states(classes, "r", states[:, self.units :])
+        own = np.ascontiguousarray(self.p["out"].T) @ states
+        own += self.p["bias"][:, None]
         some = np.flatnonzero(self._most_added(own, self.transitions()) >= -0.1)
         return some, own[:, :, some]
 
