@@ -14,7 +14,7 @@ from renewlens.llm import reports
 from renewlens.llm.pieces import encode_texts
 from renewlens.llm.private_data import LOOSE_EMAIL, find_private_data, find_spans, learn_tagger, mask_private_data
 from renewlens.llm.quality import judge_quality, text_counts
-from renewlens.llm.simhash import near_duplicates
+from renewlens.llm.simhash import close_fingerprints, near_duplicates
 from tests.conftest import data_dir
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -78,6 +78,12 @@ def test_near_duplicates(spark, folder, documents, odd):
     assert {r["doc_id"]: r["component_id"] for r in near_duplicates(odd).collect()} == expected
 
 
+def test_fingerprints_to_compare_are_never_broadcast(spark):
+    # Each becomes dozens of rows, so a small table of them says nothing about what the join holds.
+    pairs = close_fingerprints(spark.range(100).withColumnRenamed("id", "simhash"))
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 def quality_counts(text):
     text = text or ""
     words = WORD.findall(text)
