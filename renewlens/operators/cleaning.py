@@ -185,7 +185,8 @@ def stored_clean_from_merged(merged: DataFrame, settings: Settings = DEFAULTS) -
     """The clean table plus the expiry as billed, as it is stored.
 
     Keeping the billed expiry lets later corrections be ranked against the
-    stored winner of a day exactly as against the original rows.
+    stored winner of a day exactly as against the original rows. As in
+    :func:`clean_from_merged`, ``merged`` may be the plain union of raw logs.
     """
     return stored_layout(dedup_closest_term(filter_valid(merged, settings), settings))
 

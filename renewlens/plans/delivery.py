@@ -15,7 +15,7 @@ clean table note its version, so both kinds keep their own.
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -83,7 +83,8 @@ class Delivery:
         return clean_layout(self.spark, self.settings)
 
     def _build_clean(self) -> DataFrame:
-        return cleaning.stored_clean_from_merged(self.merged(), self.settings)
+        """Made from the raw logs: repeats cannot win a day, so the merged log need not be shuffled and stored first."""
+        return cleaning.stored_clean_from_merged(reduce(DataFrame.unionByName, self.raw_logs()), self.settings)
 
     def write_clean(self) -> DataFrame:
         return self.store.write(self._build_clean(), CLEAN, bucketing=self.clean_layout())

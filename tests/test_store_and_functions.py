@@ -10,8 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from renewlens.functions import parse_yyyymmdd, pct, ratio_2dp, utc_day
+from renewlens.operators.cleaning import clean_from_merged
 from renewlens.operators.ranking import equal_groups, with_global_rank
-from renewlens.plans.delivery import Delivery
+from renewlens.plans.delivery import MERGED, Delivery
 from renewlens.settings import DEFAULTS
 from renewlens.sources import TableStore, storage_root
 from tests.conftest import data_dir
@@ -123,3 +124,11 @@ def test_replaced_input_is_noticed(spark, tmp_path):
     spark.range(30).write.mode("overwrite").parquet(path)
     assert TableStore.for_inputs(spark, [path]).root != first
     assert TableStore.for_stream(spark, [path]).root == TableStore.for_stream(spark, [path]).root
+
+
+def test_clean_table_comes_from_raw_logs(spark, tmp_path):
+    delivery = Delivery(spark, data_dir("sf0.001"), root=str(tmp_path))
+    assert delivery.clean().count() > 0
+    assert not delivery.store.has(MERGED)  # no shuffle and copy of all records on the way
+    assert delivery.clean().exceptAll(clean_from_merged(delivery.merged())).isEmpty()
+    assert clean_from_merged(delivery.merged()).exceptAll(delivery.clean()).isEmpty()
