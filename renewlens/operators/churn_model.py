@@ -33,7 +33,8 @@ def member_snapshots(clean: DataFrame, days_back: list[int], settings: Settings
     rows = clean.withColumn("last_day", last_day).select("*", days.alias("on")).select("*", "on.*").drop("on", "last_day")
     known = rows.where(F.col("tran_date") <= F.date_add("as_of", 2 * window)).withColumn("known", F.expr("tran_date <= as_of"))
     seen = F.expr("CASE WHEN known THEN tran_date END")
-    latest = F.struct("tran_date", "is_cancel", "is_auto_renew", "payment_plan_days", "actual_amount_paid")
+    latest = ["tran_date", "is_cancel", "is_auto_renew", "payment_plan_days", "actual_amount_paid"]
+    # A user has one row a day, so all come from the same row. One by one they fit a hash aggregate; a struct needs a sort.
     users = known.groupBy("days_back", "as_of", "msno").agg(
         F.max(F.expr("CASE WHEN known THEN expire_date END")).alias("expiry_date"),
         F.min(F.expr("CASE WHEN NOT known AND is_cancel IS DISTINCT FROM 1 THEN tran_date END")).alias("next_payment"),
@@ -42,22 +43,22 @@ def member_snapshots(clean: DataFrame, days_back: list[int], settings: Settings
         F.count_if(F.expr("known AND is_cancel = 1")).alias("cancellations"),
         F.count_if(F.expr("known AND is_auto_renew = 1")).alias("self_renewals"),
         F.min(seen).alias("first_day"),
-        F.max_by(latest, seen).alias("last"),
+        *[F.max_by(c, seen).alias(f"last_{c}") for c in latest],
     )
     expiring = users.where(f"expiry_date > as_of AND expiry_date <= date_add(as_of, {window})")
     features = {
         "log_payments": "log1p(payments)",
         "log_recent_payments": "log1p(recent_payments)",
-        "log_days_since_payment": "log1p(datediff(as_of, last.tran_date))",
+        "log_days_since_payment": "log1p(datediff(as_of, last_tran_date))",
         "days_to_expiry": "datediff(expiry_date, as_of)",
         "log_days_a_member": "log1p(datediff(as_of, first_day))",
-        "cancelled": "coalesce(last.is_cancel, 0)",
+        "cancelled": "coalesce(last_is_cancel, 0)",
         "ever_cancelled": "int(cancellations > 0)",
-        "renews_itself": "coalesce(last.is_auto_renew, 0)",
+        "renews_itself": "coalesce(last_is_auto_renew, 0)",
         "self_renewing_share": "self_renewals / payments",
-        "log_plan_days": "log1p(greatest(coalesce(last.payment_plan_days, 0), 0))",
-        "log_paid": "log1p(last.actual_amount_paid)",
-        "pays_nothing": "int(last.actual_amount_paid = 0)",
+        "log_plan_days": "log1p(greatest(coalesce(last_payment_plan_days, 0), 0))",
+        "log_paid": "log1p(last_actual_amount_paid)",
+        "pays_nothing": "int(last_actual_amount_paid = 0)",
     }
     churned = F.expr(f"int(next_payment IS NULL OR next_payment > date_add(expiry_date, {window}))")
     return expiring.select(

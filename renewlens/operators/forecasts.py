@@ -84,9 +84,9 @@ SPENDING_SIGNS = {
     "latest_month": "latest_month",
     "usual": "ahead * spent_so_far / (datediff(as_of, first_day) + ahead)",
     "running": "if(expiry >= as_of, monthly, 0)",
-    "renewing": "if(expiry >= as_of AND last.is_auto_renew = 1 AND last.is_cancel IS DISTINCT FROM 1, monthly, 0)",
-    "cancelled": "if(last.is_cancel = 1, monthly, 0)",
-    "fading": "monthly * exp(-datediff(as_of, last.tran_date) / 30)",
+    "renewing": "if(expiry >= as_of AND last_is_auto_renew = 1 AND last_is_cancel IS DISTINCT FROM 1, monthly, 0)",
+    "cancelled": "if(last_is_cancel = 1, monthly, 0)",
+    "fading": "monthly * exp(-datediff(as_of, last_tran_date) / 30)",
 }
 
 
@@ -103,17 +103,18 @@ def spending_snapshots(clean: DataFrame, days_back: list[int], ahead: int) -> Da
         return F.sum(F.expr(f"CASE WHEN {condition} THEN bigint(actual_amount_paid) ELSE 0 END"))
 
     known = F.expr("CASE WHEN tran_date <= as_of THEN tran_date END")
-    latest = F.struct("tran_date", "is_cancel", "is_auto_renew", "payment_plan_days", "actual_amount_paid")
+    latest = ["tran_date", "is_cancel", "is_auto_renew", "payment_plan_days", "actual_amount_paid"]
+    # A user has one row a day, so all come from the same row. One by one they fit a hash aggregate; a struct needs a sort.
     users = rows.groupBy("days_back", "as_of", "msno").agg(
         spent("tran_date <= as_of").alias("spent_so_far"),
         spent("tran_date > as_of").alias("spent_ahead"),
         spent(f"tran_date <= as_of AND tran_date > date_sub(as_of, {ahead})").alias("recent"),
         spent("tran_date <= as_of AND tran_date > date_sub(as_of, 30)").alias("latest_month"),
         F.min(known).alias("first_day"),
-        F.max_by(latest, known).alias("last"),
+        *[F.max_by(c, known).alias(f"last_{c}") for c in latest],
         F.max(F.expr("CASE WHEN tran_date <= as_of THEN expire_date END")).alias("expiry"),
     ).where("first_day IS NOT NULL")
-    monthly = F.expr("30 * last.actual_amount_paid / greatest(coalesce(last.payment_plan_days, 30), 30)")
+    monthly = F.expr("30 * last_actual_amount_paid / greatest(coalesce(last_payment_plan_days, 30), 30)")
     users = users.withColumns({"monthly": monthly, "ahead": F.lit(ahead)})
     signs = [F.expr(sign).cast("double").alias(f"sign_{name}") for name, sign in SPENDING_SIGNS.items()]
     return users.select("days_back", "as_of", "msno", "spent_so_far", "spent_ahead", *signs)

@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from renewlens.operators import audit, cleaning, pathways, profiles, retention
+from renewlens.operators.churn_model import member_snapshots
+from renewlens.operators.forecasts import spending_snapshots
 from renewlens.plans import jobs
 from renewlens.plans.delivery import Delivery
 from renewlens.sources import LogPaths, read_log
@@ -105,3 +107,11 @@ def test_corrections_merge_writes_buckets_without_shuffling_the_stored_table(spa
     # The bucketing repartition is satisfied by the union itself: no exchange above it.
     top = [ln.strip() for ln in plan.splitlines()[1:3]]
     assert top[0].startswith("+- Union"), plan
+
+
+@pytest.mark.parametrize("snapshots", [lambda clean: member_snapshots(clean, [0, 60]), lambda clean: spending_snapshots(clean, [0, 90], 90)],
+                         ids=["members", "spending"])
+def test_snapshots_of_users_need_no_sort(spark, snapshots):
+    # Each row counts for several days, so sorting them would take many times the table's size.
+    plan = _plan(snapshots(Delivery(spark, data_dir("sf0.001")).clean()))
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
