@@ -8,6 +8,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from renewlens.llm import simhash
 from renewlens.llm.private_data import KINDS
 from renewlens.llm.reports import piece_model
 from tests.conftest import data_dir
@@ -23,6 +24,20 @@ def test_one_row_of_each_group_stays(spark):
     assert Counter((r["doc_id"], r["source"]) for r in kept.collect()) == Counter([(1, "apple"), (None, "pear"), (2, "plum"), (3, "fig")])
 
 
+def test_near_duplicate_removal_never_broadcasts_the_fingerprints_to_compare(spark, monkeypatch):
+    # Each becomes dozens of rows, so however small their table is, the join may not fit the driver.
+    plans, components = [], simhash.connected_components
+
+    def watched(links):
+        plans.append(links._jdf.queryExecution().executedPlan().toString())
+        return components(links)
+
+    monkeypatch.setattr(simhash, "connected_components", watched)
+    docs = spark.read.parquet(f"{data_dir('sf0.001')}/documents.parquet")
+    assert 0 < corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "").count() <= docs.count()
+    assert len(plans) == 1 and "SortMergeJoin" in plans[0] and "Broadcast" not in plans[0]
+
+
 def test_texts_in_several_or_unlabelled_languages_stay(spark):
     # Languages made up for the test.
     words = {"aa": "aba bab abba", "bb": "oxo xoo oxox", "cc": "pipi ipip piip", "dd": "mumu umum muum"}
